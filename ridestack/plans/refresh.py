@@ -217,7 +217,8 @@ def incremental_refresh(
     Gold write that failed in an earlier run.
     """
     batches = incremental_silver(wh, gate, at)
-    rebuild_gold(wh, at, tables)
+    # Batch numbers grow within a feed, so this run's last batch is Silver's last.
+    rebuild_gold(wh, at, tables, absorbed_batch=max(batches) if batches else None)
     return batches
 
 
@@ -225,20 +226,28 @@ def daily_summary_upsert(wh: Warehouse, at: datetime | None = None) -> bool:
     """Recompute the daily summary only for the dates that Silver rows new to it touch.
 
     The new rows are those of feed batches after the last one the daily table
-    includes, read by partition filter.  Rows of untouched dates are kept as
+    includes, read by partition filter.  Silver rows of the touched dates are
+    found by an equi-join on the date folder, which Spark turns into dynamic
+    partition pruning, so untouched dates are never read; the undated folder is
+    read only when a new row has no date.  Rows of untouched dates are kept as
     they are.  Returns False, and writes nothing, when there is nothing new.
     """
     daily = wh.require(DAILY)
     absorbed = FULL_BUILD_BATCH if daily.absorbed_batch is None else daily.absorbed_batch
-    stored = wh.read_stored(SILVER)
-    new_rows = stored.where(F.col(FEED_BATCH) > F.lit(absorbed))
-    latest = new_rows.agg(F.max(FEED_BATCH)).first()[0]
+    new_rows = wh.read_stored(SILVER).where(F.col(FEED_BATCH) > F.lit(absorbed))
+    latest, undated = new_rows.agg(F.max(FEED_BATCH), F.count_if(F.col("trip_date").isNull())).first()
     if latest is None:
         return False
-    touched = new_rows.select(F.col("trip_date").alias("touched_date")).distinct()
-    in_touched = F.col("trip_date").eqNullSafe(F.col("touched_date"))
-    recomputed = summaries.daily_summary(wh.read(SILVER).join(touched, in_touched, "left_semi"), at)
-    kept = wh.read(DAILY).join(touched, in_touched, "left_anti")
+    touched = new_rows.where(F.col("trip_date").isNotNull()).select(F.col("trip_date").alias("touched_date")).distinct()
+    silver = wh.read(SILVER)
+    affected = silver.join(touched, F.col("trip_date") == F.col("touched_date"), "left_semi")
+    if undated:
+        affected = affected.unionByName(silver.where(F.col("trip_date").isNull()))
+    recomputed = summaries.daily_summary(affected, at)
+    current = wh.read(DAILY)
+    kept = current.join(touched, F.col("trip_date") == F.col("touched_date"), "left_anti")
+    if undated:
+        kept = kept.where(F.col("trip_date").isNotNull())
     wh.publish(DAILY, kept.unionByName(recomputed), absorbed_batch=int(latest))
     return True
 
