@@ -238,3 +238,25 @@ def gold_freshness(gold_tables: Iterable[tuple[str, DataFrame]], silver: DataFra
             "is_stale"
         ),
     )
+
+
+def late_arrivals(loads: DataFrame, grace_days: int = 1) -> DataFrame:
+    """Per load (_ingested_at, _source): how many rides arrived late, and how late.
+
+    A dated ride is late when its trip date is more than ``grace_days`` before
+    the day of its load (days in the session time zone).  Late rides change
+    the counts of dates whose summaries were already published, which is why
+    the daily summary is recomputed per touched date rather than appended to.
+    """
+    lateness = F.datediff(F.to_date("_ingested_at"), F.col("date"))
+    late = lateness > F.lit(grace_days)
+    return (
+        loads.groupBy("_ingested_at", "_source")
+        .agg(
+            _rows().alias("rows"),
+            F.count_if(late).alias("late_rows"),
+            F.count_distinct(F.when(late, F.col("date"))).alias("late_dates"),
+            F.max(lateness).alias("max_lateness_days"),
+        )
+        .orderBy("_ingested_at", "_source")
+    )

@@ -12,7 +12,7 @@ own group, exactly as the stored summaries require.
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridestack.functions import day_type_label, rounded_mean, rounded_percentage, timestamp_value
@@ -162,3 +162,37 @@ def range_weekday_counts(silver: DataFrame, start: str | date, end: str | date)
         .agg(F.count(F.lit(1)).alias("total_trips"))
         .orderBy(F.col("total_trips").desc(), F.col("day_of_week").asc_nulls_last())
     )
+
+
+def _first_by(value: str, *ordering: Column) -> Column:
+    """The ``value`` of the row with the smallest ordering tuple among rows with a weekday label."""
+    return F.min_by(F.col(value), F.when(F.col("day_of_week").isNotNull(), F.struct(*ordering)))
+
+
+def key_insights(daily: DataFrame) -> DataFrame:
+    """One row of headline findings from the daily summary.
+
+    Total trips and the date range, the busiest and quietest weekday label by
+    total trips, and the label with the highest average trips per daily row.
+    Ties go to the label first in alphabetical order; rows without a weekday
+    label count in the total but are never named.  Two small aggregations: per
+    label, then over the labels.
+    """
+    per_label = daily.groupBy("day_of_week").agg(
+        F.sum("total_trips").alias("trips"),
+        F.avg("total_trips").alias("average"),
+        F.min("trip_date").alias("first_date"),
+        F.max("trip_date").alias("last_date"),
+    )
+    named = F.col("day_of_week").isNotNull()
+    return per_label.agg(
+        F.sum("trips").cast("bigint").alias("total_trips"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        _first_by("day_of_week", -F.col("trips"), F.col("day_of_week")).alias("busiest_day_of_week"),
+        F.max(F.when(named, F.col("trips"))).cast("bigint").alias("busiest_day_trips"),
+        _first_by("day_of_week", F.col("trips"), F.col("day_of_week")).alias("quietest_day_of_week"),
+        F.min(F.when(named, F.col("trips"))).cast("bigint").alias("quietest_day_trips"),
+        _first_by("day_of_week", -F.col("average"), F.col("day_of_week")).alias("top_average_day_of_week"),
+        F.max(F.when(named, F.col("average"))).cast("double").alias("top_average_trips_per_day"),
+    )

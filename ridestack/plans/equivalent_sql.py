@@ -291,3 +291,24 @@ LEFT JOIN names tn ON tn.duck = t.data_type
 LEFT JOIN names inn ON inn.duck = i.data_type"""
 
 BRONZE_CHANGE_FEED_SQL = "SELECT * FROM ride_appends"
+
+KEY_INSIGHTS_SQL = f"""WITH per_label AS (
+    SELECT day_of_week, sum(total_trips) AS trips, avg(total_trips) AS average,
+        min(trip_date) AS first_date, max(trip_date) AS last_date
+    FROM ({DAILY_SUMMARY_SQL}) AS daily GROUP BY day_of_week),
+named AS (SELECT * FROM per_label WHERE day_of_week IS NOT NULL)
+SELECT CAST((SELECT sum(trips) FROM per_label) AS BIGINT) AS total_trips,
+    (SELECT min(first_date) FROM per_label) AS first_date,
+    (SELECT max(last_date) FROM per_label) AS last_date,
+    (SELECT day_of_week FROM named ORDER BY trips DESC, day_of_week LIMIT 1) AS busiest_day_of_week,
+    CAST((SELECT max(trips) FROM named) AS BIGINT) AS busiest_day_trips,
+    (SELECT day_of_week FROM named ORDER BY trips, day_of_week LIMIT 1) AS quietest_day_of_week,
+    CAST((SELECT min(trips) FROM named) AS BIGINT) AS quietest_day_trips,
+    (SELECT day_of_week FROM named ORDER BY average DESC, day_of_week LIMIT 1) AS top_average_day_of_week,
+    CAST((SELECT max(average) FROM named) AS DOUBLE) AS top_average_trips_per_day"""
+
+LATE_ARRIVALS_SQL = """SELECT _ingested_at, _source, CAST(count(*) AS BIGINT) AS rows,
+    CAST(count(*) FILTER (WHERE date_diff('day', date, CAST(_ingested_at AS DATE)) > 1) AS BIGINT) AS late_rows,
+    CAST(count(DISTINCT date) FILTER (WHERE date_diff('day', date, CAST(_ingested_at AS DATE)) > 1) AS BIGINT) AS late_dates,
+    CAST(max(date_diff('day', date, CAST(_ingested_at AS DATE))) AS INTEGER) AS max_lateness_days
+FROM ride_appends GROUP BY _ingested_at, _source"""

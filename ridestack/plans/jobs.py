@@ -108,6 +108,11 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.load_history(read_appends(spark, data_dir))
 
 
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per appended load: rides whose trip date is more than a day before the load, and the worst delay."""
+    return audits.late_arrivals(read_appends(spark, data_dir))
+
+
 # -- Bronze ------------------------------------------------------------------
 
 
@@ -248,6 +253,11 @@ def weekday_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.weekday_ranking(_gold(spark, data_dir, DAILY))
 
 
+def key_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline findings from the stored daily Gold table: totals, busiest, quietest, top average."""
+    return summaries.key_insights(_gold(spark, data_dir, DAILY))
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every layer from the source; row count of each stored table."""
     wh = Warehouse.create(spark)

@@ -47,6 +47,8 @@ CASES = {
     "date_range_filter": (jobs.date_range_filter, sql.DATE_RANGE_FILTER_SQL),
     "silver_rebuild": (jobs.silver_rebuild, sql.SILVER_REBUILD_SQL),
     "layer_row_counts": (jobs.layer_row_counts, sql.LAYER_ROW_COUNTS_SQL),
+    "key_insights": (jobs.key_insights, sql.KEY_INSIGHTS_SQL),
+    "late_arrivals": (jobs.late_arrivals, sql.LATE_ARRIVALS_SQL),
 }
 
 TABLE_SETS = ["sf0.001", "odd"]
