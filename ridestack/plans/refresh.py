@@ -59,10 +59,16 @@ _GOLD_BUILDERS = {
 # -- Bronze ------------------------------------------------------------------
 
 
+def _write_bronze(wh: Warehouse, bronze: DataFrame) -> TableVersion:
+    rows = bronze.withColumn(LOAD_ID, F.lit(FULL_LOAD).cast("bigint"))
+    return wh.write_version(BRONZE, rows, (LOAD_ID,), last_load=FULL_LOAD)
+
+
 def publish_bronze(wh: Warehouse, bronze: DataFrame) -> TableVersion:
     """Replace Bronze with ``bronze`` as load 0.  A narrow copy: no shuffle."""
-    rows = bronze.withColumn(LOAD_ID, F.lit(FULL_LOAD).cast("bigint"))
-    return wh.publish(BRONZE, rows, (LOAD_ID,), last_load=FULL_LOAD)
+    entry = _write_bronze(wh, bronze)
+    wh.record(entry)
+    return entry
 
 
 def append_schema_check(spark, target, incoming) -> DataFrame:
@@ -132,12 +138,20 @@ def append_to_bronze(wh: Warehouse, batch: DataFrame) -> int:
 # -- Silver ------------------------------------------------------------------
 
 
-def publish_silver(wh: Warehouse, silver: DataFrame, feed_start_load: int) -> TableVersion:
-    """Replace Silver with full-build rows and start a new change-feed position after ``feed_start_load``."""
+def _write_silver(wh: Warehouse, silver: DataFrame, feed_start_load: int) -> TableVersion:
     version, _ = wh.new_version_path(SILVER)
     checkpoint = f"{wh.root}/_checkpoints/silver-feed-v{version:06d}"
     rows = silver.withColumn(FEED_BATCH, F.lit(FULL_BUILD_BATCH).cast("bigint")).hint("rebalance", "trip_date")
-    return wh.publish(SILVER, rows, SILVER_PARTITIONS, feed_start_load=feed_start_load, feed_checkpoint=checkpoint)
+    return wh.write_version(
+        SILVER, rows, SILVER_PARTITIONS, feed_start_load=feed_start_load, feed_checkpoint=checkpoint
+    )
+
+
+def publish_silver(wh: Warehouse, silver: DataFrame, feed_start_load: int) -> TableVersion:
+    """Replace Silver with full-build rows and start a new change-feed position after ``feed_start_load``."""
+    entry = _write_silver(wh, silver, feed_start_load)
+    wh.record(entry)
+    return entry
 
 
 def incremental_silver(wh: Warehouse, gate: bool = False, at: datetime | None = None) -> list[int]:
@@ -186,6 +200,22 @@ def _last_feed_batch(stored_silver: DataFrame) -> int:
     return FULL_BUILD_BATCH if value is None else int(value)
 
 
+def _write_gold(
+    wh: Warehouse, stored_silver: DataFrame, at: datetime | None, tables: list[str], absorbed_batch: int | None
+) -> list[TableVersion]:
+    if DAILY in tables and absorbed_batch is None:
+        absorbed_batch = _last_feed_batch(stored_silver)
+    if len(tables) > 1:
+        source = summaries.trip_counts(stored_silver).checkpoint(eager=True)
+    else:
+        source = stored_silver.drop(FEED_BATCH)
+    entries = []
+    for table in tables:
+        extra = {"absorbed_batch": absorbed_batch} if table == DAILY else {}
+        entries.append(wh.write_version(table, _GOLD_BUILDERS[table](source, at), **extra))
+    return entries
+
+
 def rebuild_gold(
     wh: Warehouse, at: datetime | None, tables: Iterable[str] = GOLD_TABLES, absorbed_batch: int | None = None
 ) -> None:
@@ -196,16 +226,8 @@ def rebuild_gold(
     every table is derived from it.  ``absorbed_batch`` is the last feed batch
     in Silver when the caller knows it; otherwise it is read from Silver.
     """
-    tables = [t for t in GOLD_TABLES if t in set(tables)]
-    stored = wh.read_stored(SILVER)
-    if DAILY in tables and absorbed_batch is None:
-        absorbed_batch = _last_feed_batch(stored)
-    source = summaries.trip_counts(stored).checkpoint(eager=True) if len(tables) > 1 else wh.read(SILVER)
-    entries = []
-    for table in tables:
-        extra = {"absorbed_batch": absorbed_batch} if table == DAILY else {}
-        entries.append(wh.write_version(table, _GOLD_BUILDERS[table](source, at), **extra))
-    wh.record(*entries)
+    chosen = [t for t in GOLD_TABLES if t in set(tables)]
+    wh.record(*_write_gold(wh, wh.read_stored(SILVER), at, chosen, absorbed_batch))
 
 
 def incremental_refresh(
@@ -276,12 +298,15 @@ def full_refresh(wh: Warehouse, source: DataFrame, at: datetime | None, source_l
     """Replace Bronze, Silver and the three Gold tables from ``source``; return each table's row count.
 
     Bronze holds the stamped source as load 0; Silver is built from the stored
-    Bronze and its change feed starts after load 0.  Running it twice with the
-    same ``at`` gives the same tables.
+    Bronze and its change feed starts after load 0.  All five new versions are
+    written first and switched in one catalog write, so a failed refresh leaves
+    the previous tables current.  Running it twice with the same ``at`` gives
+    the same tables.
     """
-    publish_bronze(wh, refine.bronze_ingest(source, at, source_label))
-    publish_silver(wh, refine.silver_build(wh.read(BRONZE), at), FULL_LOAD)
-    rebuild_gold(wh, at, absorbed_batch=FULL_BUILD_BATCH)
+    bronze = _write_bronze(wh, refine.bronze_ingest(source, at, source_label))
+    silver = _write_silver(wh, refine.silver_build(wh.read_version(bronze), at), FULL_LOAD)
+    gold = _write_gold(wh, wh.read_version(silver, stored=True), at, list(GOLD_TABLES), FULL_BUILD_BATCH)
+    wh.record(bronze, silver, *gold)
     return layer_row_counts(wh)
 
 

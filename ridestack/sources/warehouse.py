@@ -199,15 +199,20 @@ class Warehouse:
 
     # -- reading -----------------------------------------------------------
 
+    def read_version(self, entry: TableVersion, stored: bool = False) -> DataFrame:
+        """One version of a table, recorded or not; with ``stored`` its storage columns too."""
+        schema = _STORED[entry.table_name]
+        df = self.spark.read.schema(schema).parquet(entry.path)
+        columns = column_names(schema if stored else _PUBLIC[entry.table_name])
+        return df.select(*columns)
+
     def read_stored(self, table: str) -> DataFrame:
         """The current version with its storage columns (load and feed-batch numbers)."""
-        entry = self.require(table)
-        schema = _STORED[table]
-        return self.spark.read.schema(schema).parquet(entry.path).select(*column_names(schema))
+        return self.read_version(self.require(table), stored=True)
 
     def read(self, table: str) -> DataFrame:
         """The current version of ``table`` in its public column order."""
-        return self.read_stored(table).select(*column_names(_PUBLIC[table]))
+        return self.read_version(self.require(table))
 
     def last_load(self) -> int | None:
         """The number of the latest load in the current Bronze version."""
