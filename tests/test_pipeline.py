@@ -153,3 +153,23 @@ def test_silver_rebuild_restarts_the_feed(spark, edge_source):
     assert wh.read(SILVER).count() == 14
     refresh.incremental_silver(wh, gate=False, at=LATER)
     assert wh.read(SILVER).count() == 14
+
+
+def test_empty_source(spark):
+    from ridestack.schemas import SOURCE_SCHEMA
+
+    empty = spark.createDataFrame([], SOURCE_SCHEMA)
+    wh = Warehouse.create(spark, "test")
+    counts = {(r.layer, r.table_name): r.nb_rows for r in refresh.full_refresh(wh, empty, AT, "EVENTS").collect()}
+    assert len(counts) == 5 and set(counts.values()) == {0}
+    assert tuple(audits.row_count(empty).first()) == (0,)
+    assert tuple(audits.ingest_audit(wh.read(BRONZE)).first()) == (0, None, None)
+    assert tuple(audits.null_audit(wh.read(BRONZE)).first()) == (0, 0, 0, 0, 0, 0, 0)
+    assert tuple(audits.silver_profile(wh.read(SILVER)).first()) == (0, 0, None, None, 0, 0)
+    assert summaries.range_weekday_counts(wh.read(SILVER), "2015-12-01", "2015-12-07").count() == 0
+    assert summaries.weekday_ranking(wh.read(DAILY)).count() == 0
+    assert {r.nb_rows for r in refresh.gold_row_counts(wh).collect()} == {0}
+    refresh.append_to_bronze(wh, as_load(spark, INCREMENT_RIDES))
+    refresh.incremental_refresh(wh, gate=True, at=LATER)
+    assert wh.read(SILVER).count() == 3
+    assert wh.read(DAILY).count() == 2
