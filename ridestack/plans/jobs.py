@@ -155,17 +155,18 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everything the change feed delivers when a load is appended after the full load.
+    """Everything the change feed delivers after the full load, across a stop and a restart.
 
-    The feed runs once before the append (delivering nothing) and resumes from
-    its checkpoint after it.
+    The feed starts right after the full load (delivering nothing), the
+    appended rows then land in Bronze as one load per distinct ingestion
+    stamp, and the feed resumes from its checkpoint.
     """
     wh = _with_bronze(spark, data_dir)
     output = wh.scratch_path("change-feed")
     checkpoint = wh.scratch_path("change-feed-checkpoint")
     bronze_path = wh.require(BRONZE).path
     deliver_change_feed(spark, bronze_path, refresh.FULL_LOAD, output, checkpoint)
-    refresh.append_to_bronze(wh, read_appends(spark, data_dir))
+    refresh.append_to_bronze(wh, read_appends(spark, data_dir), load_column="_ingested_at")
     deliver_change_feed(spark, bronze_path, refresh.FULL_LOAD, output, checkpoint)
     return spark.read.schema(BRONZE_SCHEMA).parquet(output)
 

@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridestack.operators import audits, layout, refine, summaries
@@ -116,23 +116,46 @@ def check_append(target, incoming) -> None:
         raise ValueError("batch does not match the Bronze schema: " + "; ".join(problems))
 
 
-def append_to_bronze(wh: Warehouse, batch: DataFrame) -> int:
-    """Append ``batch`` to Bronze as a new load, columns matched by position; returns the load number.
+def append_to_bronze(wh: Warehouse, batch: DataFrame, load_column: str | None = None) -> int:
+    """Append ``batch`` to Bronze, columns matched by position; returns the last load number used.
 
-    Nothing is deduplicated: appending the same batch twice stores it twice.
+    By default the batch is one new load.  With ``load_column`` (for a backlog
+    of several loads delivered together, such as ``_ingested_at``) each
+    distinct value becomes its own load, numbered in value order, all in one
+    write.  Nothing is deduplicated: appending the same batch twice stores it
+    twice.
     """
     check_append(BRONZE_SCHEMA, batch.schema)
     entry = wh.require(BRONZE)
-    load_id = (wh.last_load() if wh.last_load() is not None else FULL_LOAD) + 1
+    first = (wh.last_load() if wh.last_load() is not None else FULL_LOAD) + 1
     aligned = batch.toDF(*[f.name for f in BRONZE_SCHEMA.fields])
-    (
-        aligned.withColumn(LOAD_ID, F.lit(load_id).cast("bigint"))
-        .write.mode("append")
-        .partitionBy(LOAD_ID)
-        .parquet(entry.path)
-    )
-    wh.update(BRONZE, last_load=load_id)
-    return load_id
+    if load_column is None:
+        numbered, last = aligned.withColumn(LOAD_ID, F.lit(first).cast("bigint")), first
+    else:
+        numbered, last = _number_loads(aligned, load_column, first)
+    numbered.write.mode("append").partitionBy(LOAD_ID).parquet(entry.path)
+    wh.update(BRONZE, last_load=last)
+    return last
+
+
+def _number_loads(batch: DataFrame, load_column: str, first: int) -> tuple[DataFrame, int]:
+    """Number the loads of a backlog: one number per distinct ``load_column`` value, in value order.
+
+    The window runs over the distinct load values only (one row per load), and
+    the numbers reach the rows through a join that adaptive execution
+    broadcasts once it has seen how few loads there are.
+    """
+    loads = batch.select(F.col(load_column).alias("_load_value")).distinct()
+    numbered_loads = loads.select(
+        "_load_value",
+        (F.row_number().over(Window.orderBy(F.col("_load_value").asc_nulls_first())) + F.lit(first - 1))
+        .cast("bigint")
+        .alias(LOAD_ID),
+    ).checkpoint(eager=True)
+    last = numbered_loads.agg(F.max(LOAD_ID)).first()[0]
+    same_load = F.col(load_column).eqNullSafe(F.col("_load_value"))
+    rows = batch.join(numbered_loads, same_load).drop("_load_value")
+    return rows, first - 1 if last is None else int(last)
 
 
 # -- Silver ------------------------------------------------------------------

@@ -60,3 +60,24 @@ def test_percentage_matches_decimal_arithmetic(spark, pairs):
     got = [r[0] for r in df.select(rounded_percentage(F.col("n"), F.col("d"))).collect()]
     want = [float((Decimal(100 * n) / Decimal(d)).quantize(Decimal("0.01"), ROUND_HALF_UP)) for n, d in pairs]
     assert got == want
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["MONDAY", "SUNDAY", None]), st.sampled_from(["MORNING", "NIGHT", None]), st.integers(0, 50)),
+        min_size=1,
+        max_size=30,
+    )
+)
+def test_share_of_group_equals_its_join_form(spark, rows):
+    from ridestack.operators.summaries import share_of_group
+
+    rows = list({(d, p): (d, p, n) for d, p, n in rows}.values())
+    df = spark.createDataFrame(rows, "day_of_week string, part_of_day string, total_trips long")
+    windowed = {(r.day_of_week, r.part_of_day): r.pct_of_day for r in share_of_group(df, "day_of_week", "total_trips").collect()}
+    totals = df.groupBy("day_of_week").agg(F.sum("total_trips").alias("day_total"))
+    joined = df.join(totals, "day_of_week").select(
+        "day_of_week", "part_of_day", rounded_percentage(F.col("total_trips"), F.col("day_total")).alias("pct")
+    )
+    assert windowed == {(r.day_of_week, r.part_of_day): r.pct for r in joined.collect()}

@@ -90,3 +90,22 @@ def test_gated_increments_equal_a_rebuild_for_any_split(spark, seed, loads):
     stamps = ("silver_transformed_at",)
     assert _rows(wh.read(SILVER), stamps) == _rows(rebuilt, stamps)
     assert wh.read(SILVER).columns == [f.name for f in SILVER_SCHEMA.fields]
+
+
+def test_backlog_split_into_loads_by_stamp(spark, edge_source):
+    from datetime import timedelta
+
+    from pyspark.sql import functions as F
+
+    wh = _loaded(spark, edge_source)
+    stamps = [LATER + timedelta(hours=h) for h in (2, 0, 1, 2, 0)]
+    backlog = spark.createDataFrame([r + (t, "EVENTS") for r, t in zip(INCREMENT_RIDES, stamps)], BRONZE_SCHEMA)
+    assert refresh.append_to_bronze(wh, backlog, load_column="_ingested_at") == 3
+    loads = {
+        (r._ingested_at, r._load_id)
+        for r in wh.read_stored(BRONZE).where(F.col("_load_id") > 0).select("_ingested_at", "_load_id").collect()
+    }
+    assert loads == {(LATER.replace(tzinfo=None) + timedelta(hours=h), h + 1) for h in (0, 1, 2)}
+    assert refresh.append_to_bronze(wh, as_load(spark, INCREMENT_RIDES[:1])) == 4
+    refresh.incremental_silver(wh, gate=False, at=LATER)
+    assert wh.read(SILVER).count() == 11 + 5 + 1
