@@ -2,6 +2,7 @@
 
 from ridestack.functions.labels import (
     calendar_day_name,
+    calendar_parts,
     day_type_label,
     normalize_label,
     part_of_day_order,
@@ -12,6 +13,7 @@ from ridestack.functions.time import timestamp_value
 
 __all__ = [
     "calendar_day_name",
+    "calendar_parts",
     "day_type_label",
     "normalize_label",
     "part_of_day_order",

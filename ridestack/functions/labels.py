@@ -47,3 +47,8 @@ def day_type_label(is_weekend: Column | str) -> Column:
 def calendar_day_name(date: Column | str) -> Column:
     """Upper-case English weekday name of a date (MONDAY ... SUNDAY)."""
     return F.upper(F.date_format(_col(date), "EEEE"))
+
+
+def calendar_parts(date: Column | str) -> tuple[Column, Column]:
+    """Year and month of a date, as integers; the day of month is taken from the feed, not derived."""
+    return F.year(_col(date)), F.month(_col(date))

@@ -15,7 +15,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridestack.functions import normalize_label, part_of_day_order, timestamp_value, weekend_flag
+from ridestack.functions import calendar_parts, normalize_label, part_of_day_order, timestamp_value, weekend_flag
 from ridestack.schemas import BRONZE_SCHEMA, SILVER_SCHEMA, SOURCE_SCHEMA, column_names
 
 # Columns that a Silver row must have; a null in any of them rejects the row.
@@ -53,11 +53,12 @@ def silver_conform(bronze: DataFrame, at: datetime | None) -> DataFrame:
     """The thirteen Silver columns from Bronze-shaped rows, with no filtering."""
     day_of_week = normalize_label("day_of_week")
     part_of_day = normalize_label("part_of_day")
+    year, month = calendar_parts("date")
     return bronze.select(
         F.col("id").alias("trip_id"),
         F.col("date").alias("trip_date"),
-        F.year("date").alias("trip_year"),
-        F.month("date").alias("trip_month"),
+        year.alias("trip_year"),
+        month.alias("trip_month"),
         F.col("day").alias("trip_day"),
         day_of_week.alias("day_of_week"),
         part_of_day.alias("part_of_day"),

@@ -129,6 +129,15 @@ def weekend_vs_weekday(silver: DataFrame, at: datetime | None) -> DataFrame:
     )
 
 
+def sorted_report(df: DataFrame, measure: str | None, *keys: str) -> DataFrame:
+    """Rows ordered by ``measure`` descending (when given), then by ``keys`` ascending, nulls last.
+
+    The keys break ties, so the order is total and repeatable.
+    """
+    order = [F.col(measure).desc()] if measure else []
+    return df.orderBy(*order, *[F.col(k).asc_nulls_last() for k in keys])
+
+
 def weekday_ranking(daily: DataFrame) -> DataFrame:
     """Weekdays by total trips, read from the daily summary, busiest first.
 
@@ -136,18 +145,11 @@ def weekday_ranking(daily: DataFrame) -> DataFrame:
     split over several daily rows counts as several.  Ties are broken by
     weekday and weekend flag, nulls last.
     """
-    return (
-        daily.groupBy("day_of_week", "is_weekend")
-        .agg(
-            F.sum("total_trips").alias("total_trips"),
-            F.avg("total_trips").cast("double").alias("avg_trips_per_day"),
-        )
-        .orderBy(
-            F.col("total_trips").desc(),
-            F.col("day_of_week").asc_nulls_last(),
-            F.col("is_weekend").asc_nulls_last(),
-        )
+    ranking = daily.groupBy("day_of_week", "is_weekend").agg(
+        F.sum("total_trips").alias("total_trips"),
+        F.avg("total_trips").cast("double").alias("avg_trips_per_day"),
     )
+    return sorted_report(ranking, "total_trips", "day_of_week", "is_weekend")
 
 
 def range_weekday_counts(silver: DataFrame, start: str | date, end: str | date) -> DataFrame:
@@ -156,12 +158,8 @@ def range_weekday_counts(silver: DataFrame, start: str | date, end: str | date)
     Counts rows, not ids.  On date-partitioned Silver the range is a partition
     filter, which is what the date layout is for.
     """
-    return (
-        date_range_filter(silver, start, end)
-        .groupBy("day_of_week")
-        .agg(F.count(F.lit(1)).alias("total_trips"))
-        .orderBy(F.col("total_trips").desc(), F.col("day_of_week").asc_nulls_last())
-    )
+    counts = date_range_filter(silver, start, end).groupBy("day_of_week").agg(F.count(F.lit(1)).alias("total_trips"))
+    return sorted_report(counts, "total_trips", "day_of_week")
 
 
 def _first_by(value: str, *ordering: Column) -> Column:
