@@ -205,10 +205,20 @@ def silver_rebuild(wh: Warehouse, at: datetime | None = None) -> TableVersion:
 def cluster_silver(wh: Warehouse) -> TableVersion:
     """Rewrite Silver clustered on (trip_date, day_of_week) into a new folder, then switch to it.
 
-    Rows and their feed-batch numbers are unchanged; the old version stays
-    current until the new one is complete.  Run it between feed runs.
+    No row changes.  The rewrite also compacts increments: rows of feed
+    batches that the daily table already includes move into the full-build
+    folders, so a date that hourly loads split over many folders becomes one
+    again.  Newer batches keep their folders, so the daily upsert still finds
+    them, and a batch a crash left uncommitted (always newer than any the
+    daily table includes) is still replaced exactly when the feed replays it.
+    The old version stays current until the new one is complete.
     """
-    stored = wh.read_stored(SILVER)
+    daily = wh.current(DAILY)
+    absorbed = FULL_BUILD_BATCH if daily is None or daily.absorbed_batch is None else daily.absorbed_batch
+    batch = F.col(FEED_BATCH)
+    stored = wh.read_stored(SILVER).withColumn(
+        FEED_BATCH, F.when(batch <= F.lit(absorbed), F.lit(FULL_BUILD_BATCH).cast("bigint")).otherwise(batch)
+    )
     _, path = wh.new_version_path(SILVER)
     clustered = layout.cluster_rows(stored, layout.CLUSTER_KEYS, partition_columns=SILVER_PARTITIONS)
     clustered.write.mode("errorifexists").partitionBy(*SILVER_PARTITIONS).parquet(path)

@@ -173,3 +173,24 @@ def test_empty_source(spark):
     refresh.incremental_refresh(wh, gate=True, at=LATER)
     assert wh.read(SILVER).count() == 3
     assert wh.read(DAILY).count() == 2
+
+
+def test_cluster_folds_absorbed_batches_and_upsert_still_sees_new_ones(spark, edge_source):
+    from datetime import timedelta
+
+    wh, _ = _full(spark, edge_source)
+    refresh.append_to_bronze(wh, as_load(spark, INCREMENT_RIDES[:3]))
+    refresh.incremental_refresh(wh, gate=False, at=LATER)
+    rows = sorted(map(tuple, wh.read(SILVER).collect()), key=repr)
+    refresh.cluster_silver(wh)
+    assert sorted(map(tuple, wh.read(SILVER).collect()), key=repr) == rows
+    assert {r[0] for r in wh.read_stored(SILVER).select("_feed_batch").distinct().collect()} == {-1}
+
+    later = LATER + timedelta(hours=1)
+    refresh.append_to_bronze(wh, as_load(spark, INCREMENT_RIDES[3:], at=later))
+    refresh.incremental_silver(wh, gate=False, at=later)
+    refresh.cluster_silver(wh)
+    assert {r[0] for r in wh.read_stored(SILVER).select("_feed_batch").distinct().collect()} != {-1}
+    assert refresh.daily_summary_upsert(wh, later)
+    upserted = {tuple(r[:-1]) for r in wh.read(DAILY).collect()}
+    assert upserted == {tuple(r[:-1]) for r in summaries.daily_summary(wh.read(SILVER), later).collect()}
