@@ -2,7 +2,7 @@
 
 Reading with a declared schema keeps jobs independent of schema inference,
 makes empty partitioned tables readable, and fails fast when a source changes
-type.  Column order is part of the contract: appends match columns by position.
+type.  Column order matters: appends match columns by position.
 """
 
 from pyspark.sql.types import (

@@ -31,7 +31,7 @@ def ride(id_, day_, dow, pod, pickup=POINT, dropoff=POINT, when="2015-12-01"):
     return (id_, None if when is None else date.fromisoformat(when), day_, dow, pod, pickup, dropoff)
 
 
-# Hand-built source rides covering the tricky cases: padding and case, a
+# Rides made up for the tests, covering the tricky cases: padding and case, a
 # repeated row, a null id inside a bucket, unknown and null labels, a null
 # weekday, and the three kinds of rejected rows.
 EDGE_RIDES = [
@@ -51,8 +51,8 @@ EDGE_RIDES = [
     ride(14, 9, "Wednesday", "evening", when=None),
 ]
 
-# A later load: a late row, a new date and year, a row only the ungated load
-# keeps, an undated row, and a ride delivered again.
+# A later load, also made up: a late row, a new date and year, a row only the
+# ungated load keeps, an undated row, and a ride delivered again.
 INCREMENT_RIDES = [
     ride(15, 1, "Tuesday", "night"),
     ride(16, 2, "Saturday", "morning", when="2016-01-02"),
