@@ -213,8 +213,8 @@ def cluster_silver(wh: Warehouse) -> TableVersion:
     daily table includes) is still replaced exactly when the feed replays it.
     The old version stays current until the new one is complete.
     """
-    daily = wh.current(DAILY)
-    absorbed = FULL_BUILD_BATCH if daily is None or daily.absorbed_batch is None else daily.absorbed_batch
+    absorbed = _absorbed_batch(wh)
+    absorbed = FULL_BUILD_BATCH if absorbed is None else absorbed
     batch = F.col(FEED_BATCH)
     stored = wh.read_stored(SILVER).withColumn(
         FEED_BATCH, F.when(batch <= F.lit(absorbed), F.lit(FULL_BUILD_BATCH).cast("bigint")).otherwise(batch)
@@ -228,14 +228,31 @@ def cluster_silver(wh: Warehouse) -> TableVersion:
 # -- Gold --------------------------------------------------------------------
 
 
+def _absorbed_batch(wh: Warehouse) -> int | None:
+    """The last feed batch of the current Silver that the daily table includes, if known.
+
+    Batch numbers restart with every new feed, so the number only counts when
+    the daily table was built from the same feed as the current Silver.
+    """
+    daily, silver = wh.current(DAILY), wh.current(SILVER)
+    if daily is None or silver is None or daily.feed_checkpoint != silver.feed_checkpoint:
+        return None
+    return daily.absorbed_batch
+
+
 def _last_feed_batch(stored_silver: DataFrame) -> int:
     value = stored_silver.agg(F.max(FEED_BATCH)).first()[0]
     return FULL_BUILD_BATCH if value is None else int(value)
 
 
 def _write_gold(
-    wh: Warehouse, stored_silver: DataFrame, at: datetime | None, tables: list[str], absorbed_batch: int | None
+    wh: Warehouse,
+    silver: TableVersion,
+    at: datetime | None,
+    tables: list[str],
+    absorbed_batch: int | None,
 ) -> list[TableVersion]:
+    stored_silver = wh.read_version(silver, stored=True)
     if DAILY in tables and absorbed_batch is None:
         absorbed_batch = _last_feed_batch(stored_silver)
     if len(tables) > 1:
@@ -244,7 +261,7 @@ def _write_gold(
         source = stored_silver.drop(FEED_BATCH)
     entries = []
     for table in tables:
-        extra = {"absorbed_batch": absorbed_batch} if table == DAILY else {}
+        extra = {"absorbed_batch": absorbed_batch, "feed_checkpoint": silver.feed_checkpoint} if table == DAILY else {}
         entries.append(wh.write_version(table, _GOLD_BUILDERS[table](source, at), **extra))
     return entries
 
@@ -260,7 +277,7 @@ def rebuild_gold(
     in Silver when the caller knows it; otherwise it is read from Silver.
     """
     chosen = [t for t in GOLD_TABLES if t in set(tables)]
-    wh.record(*_write_gold(wh, wh.read_stored(SILVER), at, chosen, absorbed_batch))
+    wh.record(*_write_gold(wh, wh.require(SILVER), at, chosen, absorbed_batch))
 
 
 def incremental_refresh(
@@ -286,9 +303,14 @@ def daily_summary_upsert(wh: Warehouse, at: datetime | None = None) -> bool:
     partition pruning, so untouched dates are never read; the undated folder is
     read only when a new row has no date.  Rows of untouched dates are kept as
     they are.  Returns False, and writes nothing, when there is nothing new.
+    When Silver was rebuilt since the daily table was (its feed restarted), the
+    whole table is rebuilt instead.
     """
-    daily = wh.require(DAILY)
-    absorbed = FULL_BUILD_BATCH if daily.absorbed_batch is None else daily.absorbed_batch
+    wh.require(DAILY)
+    absorbed = _absorbed_batch(wh)
+    if absorbed is None:
+        rebuild_gold(wh, at, (DAILY,))
+        return True
     new_rows = wh.read_stored(SILVER).where(F.col(FEED_BATCH) > F.lit(absorbed))
     latest, undated = new_rows.agg(F.max(FEED_BATCH), F.count_if(F.col("trip_date").isNull())).first()
     if latest is None:
@@ -303,7 +325,8 @@ def daily_summary_upsert(wh: Warehouse, at: datetime | None = None) -> bool:
     kept = current.join(touched, F.col("trip_date") == F.col("touched_date"), "left_anti")
     if undated:
         kept = kept.where(F.col("trip_date").isNotNull())
-    wh.publish(DAILY, kept.unionByName(recomputed), absorbed_batch=int(latest))
+    feed = wh.require(SILVER).feed_checkpoint
+    wh.publish(DAILY, kept.unionByName(recomputed), absorbed_batch=int(latest), feed_checkpoint=feed)
     return True
 
 
@@ -338,7 +361,7 @@ def full_refresh(wh: Warehouse, source: DataFrame, at: datetime | None, source_l
     """
     bronze = _write_bronze(wh, refine.bronze_ingest(source, at, source_label))
     silver = _write_silver(wh, refine.silver_build(wh.read_version(bronze), at), FULL_LOAD)
-    gold = _write_gold(wh, wh.read_version(silver, stored=True), at, list(GOLD_TABLES), FULL_BUILD_BATCH)
+    gold = _write_gold(wh, silver, at, list(GOLD_TABLES), FULL_BUILD_BATCH)
     wh.record(bronze, silver, *gold)
     return layer_row_counts(wh)
 

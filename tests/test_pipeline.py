@@ -194,3 +194,20 @@ def test_cluster_folds_absorbed_batches_and_upsert_still_sees_new_ones(spark, ed
     assert refresh.daily_summary_upsert(wh, later)
     upserted = {tuple(r[:-1]) for r in wh.read(DAILY).collect()}
     assert upserted == {tuple(r[:-1]) for r in summaries.daily_summary(wh.read(SILVER), later).collect()}
+
+
+def test_upsert_after_a_silver_rebuild(spark, edge_source):
+    from datetime import timedelta
+
+    wh, _ = _full(spark, edge_source)
+    refresh.append_to_bronze(wh, as_load(spark, INCREMENT_RIDES[:2]))
+    refresh.incremental_silver(wh, gate=False, at=LATER)
+    assert refresh.daily_summary_upsert(wh, LATER)
+    refresh.silver_rebuild(wh, LATER)
+    later = LATER + timedelta(hours=1)
+    refresh.append_to_bronze(wh, as_load(spark, INCREMENT_RIDES[2:], at=later))
+    refresh.incremental_silver(wh, gate=False, at=later)
+    assert refresh.daily_summary_upsert(wh, later)
+    upserted = {tuple(r[:-1]) for r in wh.read(DAILY).collect()}
+    assert upserted == {tuple(r[:-1]) for r in summaries.daily_summary(wh.read(SILVER), later).collect()}
+    assert not refresh.daily_summary_upsert(wh, later)
