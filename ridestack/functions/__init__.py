@@ -9,7 +9,7 @@ from ridestack.functions.labels import (
     weekend_flag,
 )
 from ridestack.functions.numeric import rounded_mean, rounded_percentage
-from ridestack.functions.time import timestamp_value
+from ridestack.functions.time import timestamp_value, utc_date
 
 __all__ = [
     "calendar_day_name",
@@ -20,5 +20,6 @@ __all__ = [
     "rounded_mean",
     "rounded_percentage",
     "timestamp_value",
+    "utc_date",
     "weekend_flag",
 ]

@@ -23,3 +23,9 @@ def as_utc(at: datetime | None) -> datetime:
 def timestamp_value(at: datetime | None) -> Column:
     """A timestamp literal for ``at`` (now when None)."""
     return F.lit(as_utc(at)).cast("timestamp")
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))

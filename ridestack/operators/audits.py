@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridestack.functions import calendar_day_name
+from ridestack.functions import calendar_day_name, utc_date
 from ridestack.operators.refine import quality_gate
 
 # Bronze columns whose nulls the pre-cleaning audit counts (the day is not audited).
@@ -244,11 +244,11 @@ def late_arrivals(loads: DataFrame, grace_days: int = 1) -> DataFrame:
     """Per load (_ingested_at, _source): how many rides arrived late, and how late.
 
     A dated ride is late when its trip date is more than ``grace_days`` before
-    the day of its load (days in the session time zone).  Late rides change
+    the UTC day of its load.  Late rides change
     the counts of dates whose summaries were already published, which is why
     the daily summary is recomputed per touched date rather than appended to.
     """
-    lateness = F.datediff(F.to_date("_ingested_at"), F.col("date"))
+    lateness = F.datediff(utc_date("_ingested_at"), F.col("date"))
     late = lateness > F.lit(grace_days)
     return (
         loads.groupBy("_ingested_at", "_source")

@@ -177,16 +177,19 @@ def publish_silver(wh: Warehouse, silver: DataFrame, feed_start_load: int) -> Ta
     return entry
 
 
-def incremental_silver(wh: Warehouse, gate: bool = False, at: datetime | None = None) -> list[int]:
+def incremental_silver(
+    wh: Warehouse, gate: bool = False, at: datetime | None = None, max_files_per_trigger: int | None = None
+) -> list[int]:
     """Drain the Bronze loads that arrived since Silver's feed position into Silver.
 
     Without the gate (the default, as the hourly task runs) rows with no date
     or geometry reach Silver; with it, increments equal a full rebuild.
-    Returns the micro-batch numbers written in this run.
+    ``max_files_per_trigger`` splits a large backlog (after an outage) into
+    several micro-batches.  Returns the micro-batch numbers written in this run.
     """
     silver = wh.require(SILVER)
     bronze = wh.require(BRONZE)
-    feed = bronze_change_feed(wh.spark, bronze.path, silver.feed_start_load)
+    feed = bronze_change_feed(wh.spark, bronze.path, silver.feed_start_load, max_files_per_trigger)
     appender = SilverAppender(silver.path, gate, at)
     drain(feed, appender, silver.feed_checkpoint)
     return appender.batches

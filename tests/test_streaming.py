@@ -109,3 +109,12 @@ def test_backlog_split_into_loads_by_stamp(spark, edge_source):
     assert refresh.append_to_bronze(wh, as_load(spark, INCREMENT_RIDES[:1])) == 4
     refresh.incremental_silver(wh, gate=False, at=LATER)
     assert wh.read(SILVER).count() == 11 + 5 + 1
+
+
+def test_backlog_in_several_micro_batches(spark, edge_source):
+    wh = _loaded(spark, edge_source)
+    for ride in INCREMENT_RIDES:
+        refresh.append_to_bronze(wh, as_load(spark, [ride]))
+    batches = refresh.incremental_silver(wh, gate=False, at=LATER, max_files_per_trigger=2)
+    assert len(batches) >= 3
+    assert wh.read(SILVER).count() == 16
