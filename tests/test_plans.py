@@ -1,5 +1,8 @@
 """Physical plans: pruning reaches the scan and no Python runs per row."""
 
+import contextlib
+import io
+
 from ridestack.operators import summaries
 from ridestack.plans import refresh
 from ridestack.sources.rides import read_rides
@@ -8,7 +11,10 @@ from tests.conftest import AT
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain()
+    return text.getvalue()
 
 
 def _warehouse(spark, data_root):
