@@ -8,6 +8,9 @@ label padded with them stays a distinct value, exactly as stored.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The seven normalised weekday names.
+WEEKDAY_NAMES = ("MONDAY", "TUESDAY", "WEDNESDAY", "THURSDAY", "FRIDAY", "SATURDAY", "SUNDAY")
+
 # Normalised weekday labels that make a row a weekend row.
 WEEKEND_DAYS = ("SATURDAY", "SUNDAY")
 

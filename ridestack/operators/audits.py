@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridestack.functions import calendar_day_name, utc_date
+from ridestack.functions.labels import PART_OF_DAY_ORDER, WEEKDAY_NAMES
 from ridestack.operators.refine import quality_gate
 
 # Bronze columns whose nulls the pre-cleaning audit counts (the day is not audited).
@@ -260,3 +261,24 @@ def late_arrivals(loads: DataFrame, grace_days: int = 1) -> DataFrame:
         )
         .orderBy("_ingested_at", "_source")
     )
+
+
+def unknown_label_audit(silver: DataFrame) -> DataFrame:
+    """Stored weekday and part-of-day labels outside the known names, with their row counts.
+
+    One row per (column_name, label); a null label is reported as its own row.
+    Rows with such labels fall in no bucket of the daily summary and sort as 0
+    in the pattern table.  One pass: each row yields its two labels, which are
+    filtered and counted with partial aggregation.
+    """
+    parts = [label for label, _ in PART_OF_DAY_ORDER]
+    labels = F.array(
+        F.struct(F.lit("day_of_week").alias("column_name"), F.col("day_of_week").alias("label"), F.lit(list(WEEKDAY_NAMES)).alias("known")),
+        F.struct(F.lit("part_of_day").alias("column_name"), F.col("part_of_day").alias("label"), F.lit(parts).alias("known")),
+    )
+    return (
+        silver.select(F.inline(labels))
+        .where(F.col("label").isNull() | ~F.array_contains(F.col("known"), F.col("label")))
+        .groupBy("column_name", "label")
+        .agg(_rows().alias("rows"))
+    )

@@ -312,3 +312,13 @@ LATE_ARRIVALS_SQL = """SELECT _ingested_at, _source, CAST(count(*) AS BIGINT) AS
     CAST(count(DISTINCT date) FILTER (WHERE date_diff('day', date, CAST(_ingested_at AS DATE)) > 1) AS BIGINT) AS late_dates,
     CAST(max(date_diff('day', date, CAST(_ingested_at AS DATE))) AS INTEGER) AS max_lateness_days
 FROM ride_appends GROUP BY _ingested_at, _source"""
+
+UNKNOWN_LABEL_AUDIT_SQL = f"""WITH labels AS (
+    SELECT 'day_of_week' AS column_name, day_of_week AS label,
+        day_of_week IN ('MONDAY', 'TUESDAY', 'WEDNESDAY', 'THURSDAY', 'FRIDAY', 'SATURDAY', 'SUNDAY') AS known
+    FROM ({SILVER_SQL}) AS s
+    UNION ALL
+    SELECT 'part_of_day', part_of_day, part_of_day IN ('MORNING', 'AFTERNOON', 'EVENING', 'NIGHT')
+    FROM ({SILVER_SQL}) AS s)
+SELECT column_name, label, CAST(count(*) AS BIGINT) AS rows
+FROM labels WHERE label IS NULL OR NOT known GROUP BY column_name, label"""

@@ -189,6 +189,11 @@ def weekday_label_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.weekday_label_mismatch(_silver(spark, data_dir))
 
 
+def unknown_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver's weekday and part-of-day labels that match no known name, with row counts."""
+    return audits.unknown_label_audit(_silver(spark, data_dir))
+
+
 def date_range_filter(spark: SparkSession, data_dir: str, start: str = YEAR_END_START, end: str = YEAR_END_END) -> DataFrame:
     """Stored Silver rows with a trip date in [start, end]; a partition-pruned scan."""
     return refine.date_range_filter(_with_silver(spark, data_dir).read(SILVER), start, end)

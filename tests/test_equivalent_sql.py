@@ -49,6 +49,7 @@ CASES = {
     "layer_row_counts": (jobs.layer_row_counts, sql.LAYER_ROW_COUNTS_SQL),
     "key_insights": (jobs.key_insights, sql.KEY_INSIGHTS_SQL),
     "late_arrivals": (jobs.late_arrivals, sql.LATE_ARRIVALS_SQL),
+    "unknown_label_audit": (jobs.unknown_label_audit, sql.UNKNOWN_LABEL_AUDIT_SQL),
 }
 
 TABLE_SETS = ["sf0.001", "odd"]
