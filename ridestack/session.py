@@ -10,10 +10,10 @@ when it is missing.
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
+from ridestack.sources.warehouse import shared_folder
+
 DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -34,9 +34,6 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, **conf:
     for key, value in settings.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
-        folder = tempfile.mkdtemp(prefix="ridestack-shared-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-        spark.sparkContext.setCheckpointDir(folder)
+    shared_folder(spark)
     spark.sparkContext.setLogLevel("ERROR")
     return spark

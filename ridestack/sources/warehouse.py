@@ -14,6 +14,7 @@ deletes data.  The design assumes one writer per warehouse at a time.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
@@ -79,10 +80,18 @@ _CATALOG_SCHEMA = StructType(
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder every executor can reach, as the session names it in spark.checkpoint.dir."""
+    """The folder every executor can reach, as the session names it in spark.checkpoint.dir.
+
+    A local session (one machine) without the setting gets a fresh temporary
+    folder; any other session must name a shared folder.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set: point it at a folder that all executors share")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set: point it at a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="ridestack-shared-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
