@@ -33,11 +33,18 @@ from ridestack.schemas import (
 )
 
 
+# How far a file's write time may lag behind the newest file and still be picked
+# up.  The file source skips older files after its first batch, so a short
+# window would lose loads that waited behind newer ones while the feed was
+# stopped; remembering more files costs only driver memory.
+MAX_FILE_AGE = "3650d"
+
+
 def bronze_change_feed(
     spark: SparkSession, bronze_path: str, after_load: int, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """A streaming DataFrame of the Bronze rows of loads numbered above ``after_load``."""
-    reader = spark.readStream.schema(BRONZE_STORED_SCHEMA)
+    reader = spark.readStream.schema(BRONZE_STORED_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(bronze_path).where(F.col(LOAD_ID) > F.lit(after_load))
