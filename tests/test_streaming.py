@@ -118,3 +118,20 @@ def test_backlog_in_several_micro_batches(spark, edge_source):
     batches = refresh.incremental_silver(wh, gate=False, at=LATER, max_files_per_trigger=2)
     assert len(batches) >= 3
     assert wh.read(SILVER).count() == 16
+
+
+def test_feed_delivers_a_load_that_waited_behind_newer_ones(spark, edge_source):
+    import os
+    import time
+
+    wh = _loaded(spark, edge_source)
+    refresh.incremental_silver(wh, gate=False, at=LATER)
+    refresh.append_to_bronze(wh, as_load(spark, INCREMENT_RIDES[:2]))
+    refresh.append_to_bronze(wh, as_load(spark, INCREMENT_RIDES[2:]))
+    # Make the first waiting load look a month older than the second one.
+    folder = wh.require(BRONZE).path.removeprefix("file:") + "/_load_id=1"
+    month_ago = time.time() - 30 * 86400
+    for name in os.listdir(folder):
+        os.utime(os.path.join(folder, name), (month_ago, month_ago))
+    refresh.incremental_silver(wh, gate=False, at=LATER)
+    assert wh.read(SILVER).count() == 16
