@@ -282,3 +282,45 @@ def unknown_label_audit(silver: DataFrame) -> DataFrame:
         .groupBy("column_name", "label")
         .agg(_rows().alias("rows"))
     )
+
+
+# Patterns of the geometry audit, applied to upper-cased text with any
+# "SRID=<n>;" prefix removed, in this order; the first match names the kind.
+SRID_PREFIX = r"^\s*SRID=\d+;"
+GEOMETRY_KINDS = (
+    ("blank", r"^\s*$"),
+    ("empty_point", r"^\s*POINT\s*EMPTY\s*$"),
+    ("origin_point", r"^\s*POINT\s*\(\s*-?0+(\.0+)?\s+-?0+(\.0+)?\s*\)\s*$"),
+    ("point", r"^\s*POINT\s*\("),
+    ("linestring", r"^\s*LINESTRING"),
+)
+
+
+def _geometry_kind(text: Column) -> Column:
+    body = F.regexp_replace(F.upper(text), SRID_PREFIX, "")
+    kind = F.when(text.isNull(), F.lit("null"))
+    for name, pattern in GEOMETRY_KINDS:
+        kind = kind.when(body.rlike(pattern), F.lit(name))
+    return kind.otherwise(F.lit("other"))
+
+
+def geometry_audit(bronze: DataFrame) -> DataFrame:
+    """Per geometry column and kind of text: rows, rows with an SRID prefix, and the longest text.
+
+    The quality gate rejects only null geometry, so this shows what else it
+    lets into Silver: blank text, empty points, points at the origin, lines
+    instead of points, SRID-prefixed text.  One pass with partial aggregation.
+    """
+    columns = F.array(
+        *[F.struct(F.lit(name).alias("column_name"), F.col(name).alias("text")) for name in GEOMETRY_COLUMNS]
+    )
+    text = F.col("text")
+    return (
+        bronze.select(F.inline(columns))
+        .groupBy("column_name", _geometry_kind(text).alias("kind"))
+        .agg(
+            _rows().alias("rows"),
+            F.count_if(F.upper(text).rlike(SRID_PREFIX)).alias("srid_prefixed_rows"),
+            F.max(F.length(text)).alias("max_length"),
+        )
+    )

@@ -322,3 +322,20 @@ UNKNOWN_LABEL_AUDIT_SQL = f"""WITH labels AS (
     FROM ({SILVER_SQL}) AS s)
 SELECT column_name, label, CAST(count(*) AS BIGINT) AS rows
 FROM labels WHERE label IS NULL OR NOT known GROUP BY column_name, label"""
+
+GEOMETRY_AUDIT_SQL = rf"""WITH texts AS (
+    SELECT 'pickup_geom' AS column_name, pickup_geom AS text FROM ({BRONZE_SQL}) AS b
+    UNION ALL SELECT 'dropoff_geom', dropoff_geom FROM ({BRONZE_SQL}) AS b),
+bodies AS (SELECT *, regexp_replace(upper(text), '^\s*SRID=\d+;', '') AS body FROM texts)
+SELECT column_name,
+    CASE WHEN text IS NULL THEN 'null'
+         WHEN regexp_matches(body, '^\s*$') THEN 'blank'
+         WHEN regexp_matches(body, '^\s*POINT\s*EMPTY\s*$') THEN 'empty_point'
+         WHEN regexp_matches(body, '^\s*POINT\s*\(\s*-?0+(\.0+)?\s+-?0+(\.0+)?\s*\)\s*$') THEN 'origin_point'
+         WHEN regexp_matches(body, '^\s*POINT\s*\(') THEN 'point'
+         WHEN regexp_matches(body, '^\s*LINESTRING') THEN 'linestring'
+         ELSE 'other' END AS kind,
+    CAST(count(*) AS BIGINT) AS rows,
+    CAST(count(*) FILTER (WHERE regexp_matches(upper(text), '^\s*SRID=\d+;')) AS BIGINT) AS srid_prefixed_rows,
+    CAST(max(length(text)) AS INTEGER) AS max_length
+FROM bodies GROUP BY ALL"""

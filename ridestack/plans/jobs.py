@@ -136,6 +136,11 @@ def gate_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return refine.gate_rejects(_bronze(spark, data_dir))
 
 
+def geometry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kinds of pickup and drop-off geometry text in Bronze, before the gate."""
+    return audits.geometry_audit(_bronze(spark, data_dir))
+
+
 def append_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The appended batch's columns against Bronze's, position by position."""
     incoming = read_as_stored(spark, data_dir, "ride_appends").schema

@@ -50,6 +50,7 @@ CASES = {
     "key_insights": (jobs.key_insights, sql.KEY_INSIGHTS_SQL),
     "late_arrivals": (jobs.late_arrivals, sql.LATE_ARRIVALS_SQL),
     "unknown_label_audit": (jobs.unknown_label_audit, sql.UNKNOWN_LABEL_AUDIT_SQL),
+    "geometry_audit": (jobs.geometry_audit, sql.GEOMETRY_AUDIT_SQL),
 }
 
 TABLE_SETS = ["sf0.001", "odd"]
