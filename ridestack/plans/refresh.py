@@ -20,6 +20,7 @@ so Silver is scanned once per refresh, not three times.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -262,11 +263,13 @@ def _write_gold(
         source = summaries.trip_counts(stored_silver).checkpoint(eager=True)
     else:
         source = stored_silver.drop(FEED_BATCH)
-    entries = []
-    for table in tables:
+    def write(table: str) -> TableVersion:
         extra = {"absorbed_batch": absorbed_batch, "feed_checkpoint": silver.feed_checkpoint} if table == DAILY else {}
-        entries.append(wh.write_version(table, _GOLD_BUILDERS[table](source, at), **extra))
-    return entries
+        return wh.write_version(table, _GOLD_BUILDERS[table](source, at), **extra)
+
+    # The tables are independent small jobs: submitted together, Spark runs them side by side.
+    with ThreadPoolExecutor(max_workers=len(tables) or 1) as pool:
+        return list(pool.map(write, tables))
 
 
 def rebuild_gold(
