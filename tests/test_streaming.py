@@ -135,3 +135,17 @@ def test_feed_delivers_a_load_that_waited_behind_newer_ones(spark, edge_source):
         os.utime(os.path.join(folder, name), (month_ago, month_ago))
     refresh.incremental_silver(wh, gate=False, at=LATER)
     assert wh.read(SILVER).count() == 16
+
+
+def test_full_refresh_after_increments_starts_a_new_feed(spark, edge_source):
+    wh = _loaded(spark, edge_source)
+    refresh.append_to_bronze(wh, as_load(spark, INCREMENT_RIDES))
+    refresh.incremental_silver(wh, gate=False, at=LATER)
+    assert wh.read(SILVER).count() == 16
+    refresh.full_refresh(wh, edge_source, AT, "EVENTS")
+    assert (wh.read(BRONZE).count(), wh.read(SILVER).count()) == (14, 11)
+    refresh.incremental_silver(wh, gate=False, at=LATER)
+    assert wh.read(SILVER).count() == 11
+    refresh.append_to_bronze(wh, as_load(spark, INCREMENT_RIDES[:1]))
+    refresh.incremental_silver(wh, gate=False, at=LATER)
+    assert wh.read(SILVER).count() == 12
