@@ -28,21 +28,31 @@ CLUSTER_KEYS = ("trip_date", "day_of_week")
 
 
 def cluster_rows(
-    df: DataFrame, keys: tuple[str, ...] = CLUSTER_KEYS, partition_columns: tuple[str, ...] = ()
+    df: DataFrame,
+    keys: tuple[str, ...] = CLUSTER_KEYS,
+    partition_columns: tuple[str, ...] = (),
+    spread: Column | None = None,
 ) -> DataFrame:
     """Rows range-partitioned and sorted on ``keys``, ready to be written as a clustered copy.
 
-    The extra hash column splits a single hot key value over several ranges.
-    It hashes the row's content, so a recomputed task after an executor loss
-    places every row exactly where the first attempt did.  Each task sorts by
+    ``spread`` is an extra range key that splits a single hot key value over
+    several ranges.  It must be the same when a lost task is recomputed; the
+    default hashes the row's content, and ``row_spread`` (for a DataFrame read
+    straight from files) also tells identical copies apart.  Each task sorts by
     the folder-partition columns first and then by the keys, which is the order
     the partitioned writer needs, so it adds no sort of its own.
     """
-    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    if spread is None:
+        spread = F.xxhash64(*[F.col(c) for c in df.columns])
     order = list(partition_columns) + [k for k in keys if k not in partition_columns]
     return df.repartitionByRange(*[F.col(k) for k in keys], spread).sortWithinPartitions(*order)
 
 
+def row_spread() -> Column:
+    """A hash of each row's file and position in it: distinct even for identical rows, stable on re-reads."""
+    return F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+
+
 def stored_file_ranges(stored: DataFrame, table_name: str) -> DataFrame:
     """One row per data file of a stored table, in the shape of a storage listing.
 

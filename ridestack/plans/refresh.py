@@ -224,7 +224,9 @@ def cluster_silver(wh: Warehouse) -> TableVersion:
         FEED_BATCH, F.when(batch <= F.lit(absorbed), F.lit(FULL_BUILD_BATCH).cast("bigint")).otherwise(batch)
     )
     _, path = wh.new_version_path(SILVER)
-    clustered = layout.cluster_rows(stored, layout.CLUSTER_KEYS, partition_columns=SILVER_PARTITIONS)
+    clustered = layout.cluster_rows(
+        stored, layout.CLUSTER_KEYS, partition_columns=SILVER_PARTITIONS, spread=layout.row_spread()
+    )
     clustered.write.mode("errorifexists").partitionBy(*SILVER_PARTITIONS).parquet(path)
     return wh.repoint(SILVER, path)
 

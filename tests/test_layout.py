@@ -115,3 +115,22 @@ def test_cluster_keeps_rows_and_orders_files(spark, data_root):
     # Across files the key ranges follow each other: a file never starts before the previous one ends.
     for previous, current in zip(ranges, ranges[1:]):
         assert (previous.max_trip_date, previous.max_day_of_week) <= (current.min_trip_date, current.min_day_of_week)
+
+
+def test_cluster_spreads_a_hot_group_of_identical_rows(spark):
+    from ridestack.schemas import SOURCE_SCHEMA
+    from tests.conftest import ride
+
+    # Made-up rides: one row repeated 3,000 times next to 100 distinct ones.
+    rides = [ride(7, 1, "Tuesday", "night")] * 3000 + [ride(i, 1, "Tuesday", "morning") for i in range(100)]
+    wh = Warehouse.create(spark, "test")
+    refresh.full_refresh(wh, spark.createDataFrame(rides, SOURCE_SCHEMA).repartition(4), AT, "EVENTS")
+    # Small data would be coalesced into one task; keep the eight ranges apart.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        refresh.cluster_silver(wh)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = layout.stored_file_ranges(wh.read_stored(SILVER), "silver").collect()
+    assert wh.read(SILVER).count() == 3100
+    assert max(f.row_count for f in files) < 3000
