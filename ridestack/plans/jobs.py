@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from ridestack.operators import audits, layout, refine, summaries
 from ridestack.plans import refresh
-from ridestack.schemas import BRONZE_SCHEMA, LINEAGE_FIELDS
+from ridestack.schemas import BRONZE_SCHEMA, FULL_BUILD_BATCH, LINEAGE_FIELDS
 from ridestack.sources.rides import read_appends, read_as_stored, read_rides, read_storage_files
 from ridestack.sources.warehouse import BRONZE, DAILY, PATTERN, SILVER, WEEKEND, Warehouse
 from ridestack.streaming.feed import deliver_change_feed
@@ -228,9 +228,8 @@ def clustering_report_after_cluster(spark: SparkSession, data_dir: str) -> DataF
 
 
 def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver rebuilt with the gate from Bronze holding the full and the appended loads."""
-    wh = _with_bronze(spark, data_dir, appended=True)
-    refresh.publish_silver(wh, refine.silver_build(wh.read(BRONZE), LOAD_TIME), refresh.FULL_LOAD)
+    """Silver rebuilt with the gate from all of Bronze, repairing what the ungated hourly load let in."""
+    wh = _after_hourly_run(spark, data_dir)
     refresh.silver_rebuild(wh, REBUILD_TIME)
     return wh.read(SILVER)
 
@@ -240,7 +239,7 @@ def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _gold(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     wh = _with_silver(spark, data_dir)
-    refresh.rebuild_gold(wh, LOAD_TIME, (table,))
+    refresh.rebuild_gold(wh, LOAD_TIME, (table,), absorbed_batch=FULL_BUILD_BATCH)
     return wh.read(table)
 
 
