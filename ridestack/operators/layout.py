@@ -188,17 +188,37 @@ def clustering_report(files: DataFrame) -> DataFrame:
 def file_depths(files: DataFrame) -> DataFrame:
     """Per taking-part file: the most files that share one key inside its range.
 
-    Each file is paired with the range ends on the dates it spans (one row per
-    date), and the deepest of those ends inside its range is its depth.
+    The deepest key inside a range is one of the range ends inside it.  On a
+    file's first and last day only the ends within its weekday bounds count;
+    on the days strictly between, every end counts, so those days join a
+    one-row-per-day maximum instead of every end of the day.  The rows joined
+    are one per file and day spanned, plus the ends of its two boundary days.
     """
     coverage = key_coverage(files).select("table_name", "d", "w", "coverage")
-    spans = _ranges(files).withColumn("d", F.explode(F.sequence(F.col("lo_date"), F.col("hi_date"))))
-    inside = ((F.col("d") > F.col("lo_date")) | (F.col("w") >= F.col("lo_day"))) & (
-        (F.col("d") < F.col("hi_date")) | (F.col("w") <= F.col("hi_day"))
+    day_max = coverage.groupBy("table_name", "d").agg(F.max("coverage").alias("coverage"))
+    ranges = _ranges(files)
+    d, w = F.col("d"), F.col("w")
+    first_day = (
+        ranges.withColumn("d", F.col("lo_date"))
+        .join(coverage, ["table_name", "d"])
+        .where((w >= F.col("lo_day")) & ((d < F.col("hi_date")) | (w <= F.col("hi_day"))))
+    )
+    last_day = (
+        ranges.where(F.col("hi_date") > F.col("lo_date"))
+        .withColumn("d", F.col("hi_date"))
+        .join(coverage, ["table_name", "d"])
+        .where(w <= F.col("hi_day"))
+    )
+    between = (
+        ranges.where(F.datediff("hi_date", "lo_date") >= 2)
+        .withColumn("d", F.explode(F.sequence(F.date_add("lo_date", 1), F.date_sub("hi_date", 1))))
+        .join(day_max, ["table_name", "d"])
     )
+    columns = ["table_name", "file_path", "coverage"]
     return (
-        spans.join(coverage, ["table_name", "d"])
-        .where(inside)
+        first_day.select(*columns)
+        .unionByName(last_day.select(*columns))
+        .unionByName(between.select(*columns))
         .groupBy("table_name", "file_path")
         .agg(F.max("coverage").alias("depth"))
     )
