@@ -134,3 +134,26 @@ def test_cluster_spreads_a_hot_group_of_identical_rows(spark):
     files = layout.stored_file_ranges(wh.read_stored(SILVER), "silver").collect()
     assert wh.read(SILVER).count() == 3100
     assert max(f.row_count for f in files) < 3000
+
+
+def test_report_after_cluster_matches_the_written_files(spark, data_root):
+    from ridestack.plans import jobs
+
+    report = {r.layout: r for r in jobs.clustering_report_after_cluster(spark, f"{data_root}/sf0.001").collect()}
+    assert set(report) == {"before", "after"}
+
+    wh = Warehouse.create(spark, "test")
+    refresh.full_refresh(wh, read_rides(spark, f"{data_root}/sf0.001"), jobs.LOAD_TIME, jobs.SOURCE_LABEL)
+    refresh.cluster_silver(wh)
+    files = layout.stored_file_ranges(wh.read_stored(SILVER), "silver").collect()
+    ranges = [
+        ((f.min_trip_date, f.min_day_of_week), (f.max_trip_date, f.max_day_of_week))
+        if None not in (f.min_trip_date, f.min_day_of_week, f.max_trip_date, f.max_day_of_week)
+        else None
+        for f in files
+    ]
+    want = _brute_force(ranges)
+    after = report["after"]
+    assert after.file_count == want["file_count"]
+    assert after.max_depth == want["max_depth"]
+    assert abs(after.avg_overlaps - want["avg_overlaps"]) < 1e-9
