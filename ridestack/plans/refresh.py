@@ -289,16 +289,27 @@ def rebuild_gold(
 
 
 def incremental_refresh(
-    wh: Warehouse, gate: bool = False, tables: Iterable[str] = (DAILY,), at: datetime | None = None
+    wh: Warehouse,
+    gate: bool = False,
+    tables: Iterable[str] = (DAILY,),
+    at: datetime | None = None,
+    upsert_daily: bool = False,
 ) -> list[int]:
-    """The hourly job: drain new loads into Silver, then rebuild the named Gold tables.
+    """The hourly job: drain new loads into Silver, then bring the named Gold tables up to date.
 
-    The tables are rebuilt even when no row arrived, which also repairs a
-    Gold write that failed in an earlier run.
+    The tables are rebuilt from all of Silver even when no row arrived, which
+    also repairs a Gold write that failed in an earlier run.  With
+    ``upsert_daily`` the daily table is instead merged for the dates the new
+    rows touched, which reads only those dates of Silver.
     """
     batches = incremental_silver(wh, gate, at)
-    # Batch numbers grow within a feed, so this run's last batch is Silver's last.
-    rebuild_gold(wh, at, tables, absorbed_batch=max(batches) if batches else None)
+    tables = set(tables)
+    if upsert_daily and DAILY in tables:
+        daily_summary_upsert(wh, at)
+        tables.discard(DAILY)
+    if tables:
+        # Batch numbers grow within a feed, so this run's last batch is Silver's last.
+        rebuild_gold(wh, at, tables, absorbed_batch=max(batches) if batches else None)
     return batches
 
 

@@ -211,3 +211,13 @@ def test_upsert_after_a_silver_rebuild(spark, edge_source):
     upserted = {tuple(r[:-1]) for r in wh.read(DAILY).collect()}
     assert upserted == {tuple(r[:-1]) for r in summaries.daily_summary(wh.read(SILVER), later).collect()}
     assert not refresh.daily_summary_upsert(wh, later)
+
+
+def test_hourly_refresh_with_daily_upsert_equals_rebuild(spark, edge_source):
+    wh, _ = _full(spark, edge_source)
+    refresh.append_to_bronze(wh, as_load(spark, INCREMENT_RIDES))
+    refresh.incremental_refresh(wh, gate=False, tables=(DAILY, PATTERN), at=LATER, upsert_daily=True)
+    upserted = {tuple(r[:-1]) for r in wh.read(DAILY).collect()}
+    assert upserted == {tuple(r[:-1]) for r in summaries.daily_summary(wh.read(SILVER), LATER).collect()}
+    fresh = wh.read(PATTERN).collect()
+    assert (len(fresh), sum(r.total_trips for r in fresh)) == (12, 14)
