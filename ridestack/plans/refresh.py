@@ -313,27 +313,21 @@ def incremental_refresh(
     return batches
 
 
-def daily_summary_upsert(wh: Warehouse, at: datetime | None = None) -> bool:
-    """Recompute the daily summary only for the dates that Silver rows new to it touch.
+def daily_upsert_rows(wh: Warehouse, at: datetime | None = None) -> tuple[DataFrame, int] | None:
+    """The merged daily table and the last feed batch it includes, or None when nothing is new.
 
     The new rows are those of feed batches after the last one the daily table
     includes, read by partition filter.  Silver rows of the touched dates are
     found by an equi-join on the date folder, which Spark turns into dynamic
     partition pruning, so untouched dates are never read; the undated folder is
     read only when a new row has no date.  Rows of untouched dates are kept as
-    they are.  Returns False, and writes nothing, when there is nothing new.
-    When Silver was rebuilt since the daily table was (its feed restarted), the
-    whole table is rebuilt instead.
+    they are.  Requires the daily table to come from the current Silver's feed.
     """
-    wh.require(DAILY)
     absorbed = _absorbed_batch(wh)
-    if absorbed is None:
-        rebuild_gold(wh, at, (DAILY,))
-        return True
     new_rows = wh.read_stored(SILVER).where(F.col(FEED_BATCH) > F.lit(absorbed))
     latest, undated = new_rows.agg(F.max(FEED_BATCH), F.count_if(F.col("trip_date").isNull())).first()
     if latest is None:
-        return False
+        return None
     touched = new_rows.where(F.col("trip_date").isNotNull()).select(F.col("trip_date").alias("touched_date")).distinct()
     silver = wh.read(SILVER)
     affected = silver.join(touched, F.col("trip_date") == F.col("touched_date"), "left_semi")
@@ -344,8 +338,26 @@ def daily_summary_upsert(wh: Warehouse, at: datetime | None = None) -> bool:
     kept = current.join(touched, F.col("trip_date") == F.col("touched_date"), "left_anti")
     if undated:
         kept = kept.where(F.col("trip_date").isNotNull())
+    return kept.unionByName(recomputed), int(latest)
+
+
+def daily_summary_upsert(wh: Warehouse, at: datetime | None = None) -> bool:
+    """Recompute the daily summary only for the dates that Silver rows new to it touch.
+
+    See :func:`daily_upsert_rows`.  Returns False, and writes nothing, when
+    there is nothing new.  When Silver was rebuilt since the daily table was
+    (its feed restarted), the whole table is rebuilt instead.
+    """
+    wh.require(DAILY)
+    if _absorbed_batch(wh) is None:
+        rebuild_gold(wh, at, (DAILY,))
+        return True
+    merged = daily_upsert_rows(wh, at)
+    if merged is None:
+        return False
+    rows, latest = merged
     feed = wh.require(SILVER).feed_checkpoint
-    wh.publish(DAILY, kept.unionByName(recomputed), absorbed_batch=int(latest), feed_checkpoint=feed)
+    wh.publish(DAILY, rows, absorbed_batch=latest, feed_checkpoint=feed)
     return True
 
 
@@ -392,6 +404,7 @@ __all__ = [
     "check_append",
     "cluster_silver",
     "daily_summary_upsert",
+    "daily_upsert_rows",
     "full_refresh",
     "gold_freshness",
     "gold_row_counts",

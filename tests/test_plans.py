@@ -50,3 +50,16 @@ def test_no_python_in_any_plan(spark, data_root):
     ):
         plan = _plan(df)
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_daily_upsert_reads_only_touched_dates(spark, edge_source):
+    from tests.conftest import INCREMENT_RIDES, LATER, as_load
+
+    wh = Warehouse.create(spark, "test")
+    refresh.full_refresh(wh, edge_source, AT, "EVENTS")
+    refresh.append_to_bronze(wh, as_load(spark, INCREMENT_RIDES))
+    refresh.incremental_silver(wh, gate=False, at=LATER)
+    rows, _ = refresh.daily_upsert_rows(wh, LATER)
+    plan = _plan(rows)
+    assert "dynamicpruningexpression(trip_date" in plan
+    assert "PartitionFilters: [isnotnull(_feed_batch" in plan
