@@ -81,3 +81,11 @@ def test_share_of_group_equals_its_join_form(spark, rows):
         "day_of_week", "part_of_day", rounded_percentage(F.col("total_trips"), F.col("day_total")).alias("pct")
     )
     assert windowed == {(r.day_of_week, r.part_of_day): r.pct for r in joined.collect()}
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.text(alphabet="aBcSunday \t ", max_size=12) | st.none(), min_size=1, max_size=30))
+def test_normalisation_matches_its_definition(spark, labels):
+    df = spark.createDataFrame([(v,) for v in labels], "s string")
+    got = [r[0] for r in df.select(normalize_label("s")).collect()]
+    assert got == [None if v is None else v.strip(" ").upper() for v in labels]
