@@ -216,6 +216,13 @@ def cluster_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read(SILVER)
 
 
+def cluster_silver_after_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after the hourly refresh and a clustered rewrite that folds the absorbed feed batches."""
+    wh = _after_hourly_run(spark, data_dir, gold_tables=(DAILY,))
+    refresh.cluster_silver(wh)
+    return wh.read(SILVER)
+
+
 def clustering_report_after_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clustering metrics of Silver's files before and after the clustered rewrite."""
     wh = _with_silver(spark, data_dir)

@@ -51,6 +51,7 @@ CASES = {
     "late_arrivals": (jobs.late_arrivals, sql.LATE_ARRIVALS_SQL),
     "unknown_label_audit": (jobs.unknown_label_audit, sql.UNKNOWN_LABEL_AUDIT_SQL),
     "geometry_audit": (jobs.geometry_audit, sql.GEOMETRY_AUDIT_SQL),
+    "cluster_silver_after_hourly": (jobs.cluster_silver_after_hourly, sql.INCREMENTAL_SILVER_SQL),
 }
 
 TABLE_SETS = ["sf0.001", "odd"]
