@@ -148,6 +148,23 @@ def weekday_label_mismatch(silver: DataFrame) -> DataFrame:
     )
 
 
+def trip_day_mismatch(silver: DataFrame) -> DataFrame:
+    """Per trip date: Silver rows whose day of month is missing or differs from the date's own day.
+
+    The day comes from the feed separately from the date and is kept as given,
+    so a wrong day splits a date over several daily summary rows.  Only dates
+    with at least one such row are reported.
+    """
+    day_of_date = F.dayofmonth("trip_date")
+    missing = F.col("trip_day").isNull()
+    wrong = F.col("trip_day").isNotNull() & (F.col("trip_day") != day_of_date)
+    return (
+        silver.where(F.col("trip_date").isNotNull() & (missing | wrong))
+        .groupBy("trip_date")
+        .agg(F.count_if(missing).alias("null_day_rows"), F.count_if(wrong).alias("wrong_day_rows"))
+    )
+
+
 def load_history(loads: DataFrame) -> DataFrame:
     """Per load (_ingested_at, _source): rows, undated rows and the trip dates it touched."""
     return (

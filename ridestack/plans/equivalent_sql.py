@@ -339,3 +339,10 @@ SELECT column_name,
     CAST(count(*) FILTER (WHERE regexp_matches(upper(text), '^\s*SRID=\d+;')) AS BIGINT) AS srid_prefixed_rows,
     CAST(max(length(text)) AS INTEGER) AS max_length
 FROM bodies GROUP BY ALL"""
+
+TRIP_DAY_MISMATCH_SQL = f"""SELECT trip_date,
+    CAST(count(*) FILTER (WHERE trip_day IS NULL) AS BIGINT) AS null_day_rows,
+    CAST(count(*) FILTER (WHERE trip_day IS NOT NULL AND trip_day <> day(trip_date)) AS BIGINT) AS wrong_day_rows
+FROM ({SILVER_SQL}) AS silver
+WHERE trip_date IS NOT NULL AND (trip_day IS NULL OR trip_day <> day(trip_date))
+GROUP BY trip_date"""

@@ -194,6 +194,11 @@ def weekday_label_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.weekday_label_mismatch(_silver(spark, data_dir))
 
 
+def trip_day_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trip date, Silver rows whose day of month is missing or not the date's day."""
+    return audits.trip_day_mismatch(_silver(spark, data_dir))
+
+
 def unknown_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver's weekday and part-of-day labels that match no known name, with row counts."""
     return audits.unknown_label_audit(_silver(spark, data_dir))

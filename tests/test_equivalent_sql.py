@@ -52,6 +52,7 @@ CASES = {
     "unknown_label_audit": (jobs.unknown_label_audit, sql.UNKNOWN_LABEL_AUDIT_SQL),
     "geometry_audit": (jobs.geometry_audit, sql.GEOMETRY_AUDIT_SQL),
     "cluster_silver_after_hourly": (jobs.cluster_silver_after_hourly, sql.INCREMENTAL_SILVER_SQL),
+    "trip_day_mismatch": (jobs.trip_day_mismatch, sql.TRIP_DAY_MISMATCH_SQL),
 }
 
 TABLE_SETS = ["sf0.001", "odd"]
