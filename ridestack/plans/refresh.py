@@ -24,6 +24,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from ridestack.operators import audits, layout, refine, summaries
@@ -196,6 +197,25 @@ def incremental_silver(
     return appender.batches
 
 
+def start_incremental_silver(wh: Warehouse, gate: bool = False, every: str = "60 minutes") -> StreamingQuery:
+    """Keep the feed running: every ``every``, move the loads that arrived into Silver.
+
+    The scheduled form of :func:`incremental_silver`, for a long-running job
+    instead of an external hourly scheduler.  Each micro-batch stamps its rows
+    with its own processing time.  The caller stops the returned query; it
+    resumes from the same checkpoint when started again.
+    """
+    silver = wh.require(SILVER)
+    bronze = wh.require(BRONZE)
+    feed = bronze_change_feed(wh.spark, bronze.path, silver.feed_start_load)
+    return (
+        feed.writeStream.foreachBatch(SilverAppender(silver.path, gate, None))
+        .option("checkpointLocation", silver.feed_checkpoint)
+        .trigger(processingTime=every)
+        .start()
+    )
+
+
 def silver_rebuild(wh: Warehouse, at: datetime | None = None) -> TableVersion:
     """Replace Silver by a gated build over the whole of Bronze, appended loads included.
 
@@ -415,4 +435,5 @@ __all__ = [
     "publish_silver",
     "rebuild_gold",
     "silver_rebuild",
+    "start_incremental_silver",
 ]

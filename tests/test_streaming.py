@@ -149,3 +149,20 @@ def test_full_refresh_after_increments_starts_a_new_feed(spark, edge_source):
     refresh.append_to_bronze(wh, as_load(spark, INCREMENT_RIDES[:1]))
     refresh.incremental_silver(wh, gate=False, at=LATER)
     assert wh.read(SILVER).count() == 12
+
+
+def test_scheduled_feed_picks_up_loads_while_running(spark, edge_source):
+    wh = _loaded(spark, edge_source)
+    query = refresh.start_incremental_silver(wh, gate=False, every="1 second")
+    try:
+        for ride in INCREMENT_RIDES:
+            refresh.append_to_bronze(wh, as_load(spark, [ride]))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert wh.read(SILVER).count() == 16
+    stamps = {r[0] for r in wh.read(SILVER).where("bronze_ingested_at > timestamp'2024-02-01 00:30:00'").select("silver_transformed_at").collect()}
+    assert None not in stamps
+    # Restarting on the same checkpoint delivers nothing twice.
+    refresh.incremental_silver(wh, gate=False, at=LATER)
+    assert wh.read(SILVER).count() == 16
