@@ -160,18 +160,23 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everything the change feed delivers after the full load, across a stop and a restart.
+    """Everything the change feed delivers after the full load, while loads arrive and after a restart.
 
-    The feed starts right after the full load (delivering nothing), the
-    appended rows then land in Bronze as one load per distinct ingestion
-    stamp, and the feed resumes from its checkpoint.
+    The feed starts right after the full load and keeps running while the
+    appended rows land in Bronze as one load per distinct ingestion stamp; it
+    is then stopped and resumed from its checkpoint, which delivers nothing
+    twice.
     """
     wh = _with_bronze(spark, data_dir)
     output = wh.scratch_path("change-feed")
     checkpoint = wh.scratch_path("change-feed-checkpoint")
     bronze_path = wh.require(BRONZE).path
-    deliver_change_feed(spark, bronze_path, refresh.FULL_LOAD, output, checkpoint)
-    refresh.append_to_bronze(wh, read_appends(spark, data_dir), load_column="_ingested_at")
+    running = deliver_change_feed(spark, bronze_path, refresh.FULL_LOAD, output, checkpoint, every="1 second")
+    try:
+        refresh.append_to_bronze(wh, read_appends(spark, data_dir), load_column="_ingested_at")
+        running.processAllAvailable()
+    finally:
+        running.stop()
     deliver_change_feed(spark, bronze_path, refresh.FULL_LOAD, output, checkpoint)
     return spark.read.schema(BRONZE_SCHEMA).parquet(output)
 

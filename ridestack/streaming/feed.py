@@ -20,6 +20,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ridestack.operators.refine import silver_build
 from ridestack.schemas import (
@@ -87,15 +88,22 @@ class SilverAppender:
 
 
 def deliver_change_feed(
-    spark: SparkSession, bronze_path: str, after_load: int, output_path: str, checkpoint: str
-) -> None:
-    """Drain the change feed into a Parquet folder with the exactly-once file sink."""
+    spark: SparkSession,
+    bronze_path: str,
+    after_load: int,
+    output_path: str,
+    checkpoint: str,
+    every: str | None = None,
+) -> StreamingQuery | None:
+    """Deliver the change feed into a Parquet folder with the exactly-once file sink.
+
+    Without ``every`` the feed drains what has arrived and stops.  With it the
+    feed keeps running, delivering new loads at that interval, and the running
+    query is returned for the caller to stop.
+    """
     feed = bronze_change_feed(spark, bronze_path, after_load).select(*column_names(BRONZE_SCHEMA))
-    query = (
-        feed.writeStream.format("parquet")
-        .option("path", output_path)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    writer = feed.writeStream.format("parquet").option("path", output_path).option("checkpointLocation", checkpoint)
+    if every is not None:
+        return writer.trigger(processingTime=every).start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return None
