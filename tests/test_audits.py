@@ -72,3 +72,27 @@ def test_late_arrivals_with_grace(spark):
     assert (row.rows, row.late_rows, row.late_dates, row.max_lateness_days) == (5, 2, 2, 33)
     row = audits.late_arrivals(loads, grace_days=3).first()
     assert (row.late_rows, row.late_dates) == (1, 1)
+
+
+def test_key_insights_ties_and_unnamed_rows(spark):
+    from ridestack.operators.summaries import key_insights
+    from ridestack.schemas import DAILY_SUMMARY_SCHEMA
+
+    def daily(d, dow, total):
+        return (d, d.year, d.month, d.day, dow, False, total, 0, 0, 0, 0, STAMP)
+
+    rows = [
+        daily(date(2031, 1, 1), "WEDNESDAY", 10),
+        daily(date(2031, 1, 8), "WEDNESDAY", 10),
+        daily(date(2031, 1, 2), "THURSDAY", 20),
+        daily(date(2031, 1, 3), "FRIDAY", 5),
+        daily(date(2031, 1, 10), "FRIDAY", 1),
+        daily(date(2031, 1, 4), None, 100),
+        daily(date(2031, 1, 5), "APPLE", 3),
+    ]
+    got = key_insights(spark.createDataFrame(rows, DAILY_SUMMARY_SCHEMA)).first()
+    assert (got.total_trips, got.first_date, got.last_date) == (149, date(2031, 1, 1), date(2031, 1, 10))
+    # THURSDAY and WEDNESDAY tie on 20 trips; the earlier label in alphabetical order wins.
+    assert (got.busiest_day_of_week, got.busiest_day_trips) == ("THURSDAY", 20)
+    assert (got.quietest_day_of_week, got.quietest_day_trips) == ("APPLE", 3)
+    assert (got.top_average_day_of_week, got.top_average_trips_per_day) == ("THURSDAY", 20.0)
