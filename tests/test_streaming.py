@@ -166,3 +166,22 @@ def test_scheduled_feed_picks_up_loads_while_running(spark, edge_source):
     # Restarting on the same checkpoint delivers nothing twice.
     refresh.incremental_silver(wh, gate=False, at=LATER)
     assert wh.read(SILVER).count() == 16
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.integers(0, 10**6))
+def test_repeated_upserts_equal_a_rebuild(spark, seed):
+    from ridestack.operators import summaries
+    from ridestack.sources.warehouse import DAILY
+
+    rides = EDGE_RIDES + INCREMENT_RIDES
+    rng = random.Random(seed)
+    rng.shuffle(rides)
+    wh = Warehouse.create(spark, "test")
+    refresh.full_refresh(wh, spark.createDataFrame(rides[:6], BRONZE_SCHEMA[:7]), AT, "EVENTS")
+    rest = rides[6:]
+    for lo in range(0, len(rest), 4):
+        refresh.append_to_bronze(wh, as_load(spark, rest[lo : lo + 4]))
+        refresh.incremental_refresh(wh, gate=rng.random() < 0.5, at=LATER, upsert_daily=True)
+    upserted = {tuple(r[:-1]) for r in wh.read(DAILY).collect()}
+    assert upserted == {tuple(r[:-1]) for r in summaries.daily_summary(wh.read(SILVER), LATER).collect()}
