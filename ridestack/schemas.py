@@ -117,4 +117,5 @@ STORAGE_FILES_SCHEMA = _schema(
 
 
 def column_names(schema: StructType) -> list[str]:
+    """The field names of ``schema``, in order."""
     return [field.name for field in schema.fields]

@@ -11,6 +11,7 @@ from ridestack.schemas import BRONZE_SCHEMA, SOURCE_SCHEMA, STORAGE_FILES_SCHEMA
 
 
 def table_path(data_dir: str, table: str) -> str:
+    """The Parquet dataset of ``table`` inside a folder of source tables."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 

@@ -97,6 +97,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 @dataclass(frozen=True)
 class TableVersion:
+    """One written version of a table and the bookkeeping recorded with it."""
+
     table_name: str
     version: int
     path: str
@@ -141,9 +143,11 @@ class Warehouse:
         return self._versions
 
     def current(self, table: str) -> TableVersion | None:
+        """The current version of ``table``, or None if it was never built."""
         return self._catalog().get(table)
 
     def require(self, table: str) -> TableVersion:
+        """The current version of ``table``; fails if it was never built."""
         entry = self.current(table)
         if entry is None:
             raise LookupError(f"table {table} has not been built in {self.root}")
@@ -168,6 +172,7 @@ class Warehouse:
             versions[entry.table_name] = entry
 
     def new_version_path(self, table: str) -> tuple[int, str]:
+        """The number and folder the next version of ``table`` will take."""
         current = self.current(table)
         version = 1 if current is None else current.version + 1
         layer, name = table.split(".")

@@ -72,6 +72,7 @@ class SilverAppender:
         self.batches: list[int] = []
 
     def rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The Silver rows of one micro-batch, tagged with its batch number."""
         return silver_build(batch, self.at, gate=self.gate).withColumn(FEED_BATCH, F.lit(batch_id).cast("bigint"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
