@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridestack.llm.shared import shuffle_partitions, written
+from ridestack.llm.shared import broadcast_if_small, shuffle_partitions, written
 
 # A fingerprint has this many bits more than the documents need numbers, so about
 # one single document in a thousand is compared for nothing.
@@ -120,21 +120,14 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     total = docs.count()
     bits = min(math.ceil(math.log2(total + 1)) + SPARE_BITS, 62)
     text = text_or_empty()
-    digests = written(
-        docs.select(
-            "doc_id",
-            F.sha2(text, 256).alias("text_sha256"),
-            F.shiftrightunsigned(F.xxhash64(text), 64 - bits).alias("fingerprint"),
-            F.monotonically_increasing_id().alias("row"),
-        ),
-        "text-digests",
-    )
-    suspects = written(digests.join(repeated_fingerprints(digests, bits, total), "fingerprint", "left_semi"), "suspects")
-
-    ids = suspects.select(F.col("doc_id").alias("suspect_id")).distinct()
+    fingerprint = F.shiftrightunsigned(F.xxhash64(text), 64 - bits).alias("fingerprint")
+    row = F.monotonically_increasing_id().alias("row")
+    digests = written(docs.select("doc_id", F.sha2(text, 256).alias("text_sha256"), fingerprint, row), "text-digests")
+    repeated = broadcast_if_small(written(repeated_fingerprints(digests, bits, total).distinct(), "repeated-fingerprints"))
+    suspects = digests.join(repeated, "fingerprint", "left_semi")
     compared = (
-        docs.select("doc_id", text.alias("text"))
-        .join(ids, F.col("doc_id").eqNullSafe(F.col("suspect_id")), "left_semi")
+        docs.select(text.alias("text"), fingerprint)
+        .join(repeated, "fingerprint", "left_semi")
         .groupBy(F.sha2("text", 256).alias("text_sha256"))
         .agg((F.min("text") == F.max("text")).alias("identical"))
     )

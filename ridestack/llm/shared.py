@@ -9,9 +9,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridestack.sources.warehouse import shared_folder
 
+BROADCAST_ROWS = 2_000_000
+
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A path below the shared folder that no other run uses."""
@@ -25,5 +28,13 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Marks a stored table for broadcast if it has at most BROADCAST_ROWS rows; else the join is left to Spark.
+
+    For narrow tables of numbers, so that this many rows take some 32 MB.
+    """
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
