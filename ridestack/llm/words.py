@@ -8,11 +8,12 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 
 # White space (without the four separator controls, which tokenizers take as
-# ordinary characters) followed by a run of other characters.  The tokenizers
-# used here never join characters across the start of white space, so the pieces
-# can be encoded one by one.
+# ordinary characters) followed by a run of other characters.  The tokenizers used
+# here never join characters across these cuts, so pieces can be encoded alone.
 PIECES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-
+# Nor do they join plain letters to ASCII punctuation after them: a new piece is
+# encoded as its letters and the rest, which other pieces share.
+PARTS = re.compile(r"^[^\S\x1c-\x1f]*[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[!-/:-@\[-`{-~])|.+", re.DOTALL)
 
 # Characters of text whose pieces are held at a time.
 AT_ONCE = 2_000_000
@@ -41,12 +42,17 @@ class WordCache:
 
     def _encode(self, texts: list[list[str]]) -> list[bytes]:
         pieces = set().union(*texts)
-        new = list(pieces.difference(self.known))
+        new = pieces.difference(self.known)
         if len(self.known) + len(new) > self.limit:
-            self.known, new = {}, list(pieces)
-        self.known.update(zip(new, self.encode_pieces(new)))
+            self.known, new = {}, pieces
+        new = {piece: PARTS.findall(piece) for piece in new}
+        parts = list({part for parts in new.values() for part in parts}.difference(self.known))
+        self.known.update(zip(parts, self.encode_pieces(parts)))
+        for piece, split in new.items():
+            if len(split) > 1:
+                self.known[piece] = b"".join(map(self.known.__getitem__, split))
         ids = [b"".join(map(self.known.__getitem__, text)) for text in texts]
-        for piece in new:
+        for piece in {*new, *parts}:
             if len(piece) > 64:
                 del self.known[piece]
         return ids
