@@ -77,7 +77,7 @@ class BytePairs:
             for cut in range(1, len(token))
             if token[:cut] in self.ranks and token[cut:] in self.ranks
         ]
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         tables = {
             "merges": pa.table({"pair": [m[0] for m in merges], "token": pa.array([m[1] for m in merges], pa.int64())}),
             # Bytes as the characters of the same numbers, since SQL joins text but no binary values.

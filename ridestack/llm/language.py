@@ -39,7 +39,7 @@ def _letters() -> np.ndarray:
 
 def profile(text: str) -> np.ndarray | None:
     """Root frequencies of hashed letter n-grams of 1 to 3 characters; None without a letter."""
-    counts = np.zeros(FEATURES)
+    counts, lettered = np.zeros(FEATURES), False
     for start in range(0, len(text), 1 << 20):
         points = np.frombuffer(text[start : start + (1 << 20)].lower().encode("utf-32-le", "surrogatepass"), np.uint32)
         letter = _letters()[points]
@@ -50,9 +50,8 @@ def profile(text: str) -> np.ndarray | None:
         triples = pairs[1:] * np.uint32(0x85EBCA6B) + points[:-2]
         for grams in (points[points != 32] * np.uint32(0xC2B2AE35), pairs, triples):
             counts += np.bincount((grams * np.uint32(0x27D4EB2F)) >> np.uint32(20), minlength=FEATURES)
-        if start == 0 and len(text) <= 1 << 20 and not letter.any():
-            return None
-    return np.sqrt(counts / counts.sum())
+        lettered |= bool(letter.any())
+    return np.sqrt(counts / counts.sum()) if lettered else None
 
 
 def _svm(x: np.ndarray, y: np.ndarray, steps: int = 150, decay: float = 1e-4) -> np.ndarray:
