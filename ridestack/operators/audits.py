@@ -112,28 +112,14 @@ def preview(df: DataFrame, n: int) -> DataFrame:
 def duplicate_ride_audit(silver: DataFrame) -> DataFrame:
     """Trip ids held by two or more Silver rows, with the number of distinct versions.
 
-    Versions compare the eleven ride columns with nulls equal, so an exact
-    redelivery adds a copy but no version.  The two geometry columns, which can
-    be kilobytes long, enter the comparison as a 64-bit fingerprint of their
-    text and null pattern, so the shuffle carries a few small columns per
-    version rather than whole rows.  The first aggregation groups on the whole
-    version, which spreads a hot trip id over many tasks; the second one sees
-    at most one row per version.
+    Versions compare the eleven ride columns exactly, nulls equal, so an exact
+    redelivery adds a copy but no version.  Ids are counted first, and only the
+    rows of repeated ones are shuffled whole.  The versions are grouped before the
+    ids, which spreads a hot trip id over many tasks.
     """
-    geometry = [F.col(c) for c in GEOMETRY_COLUMNS]
-    null_pattern = F.concat_ws("", *[F.when(c.isNull(), F.lit("1")).otherwise(F.lit("0")) for c in geometry])
-    fingerprint = F.xxhash64(*geometry, null_pattern).alias("geometry_fingerprint")
-    small = [c for c in RIDE_VERSION_COLUMNS if c not in GEOMETRY_COLUMNS]
-    versions = (
-        silver.where(F.col("trip_id").isNotNull())
-        .groupBy(*small, fingerprint)
-        .agg(_rows().alias("copies"))
-    )
-    return (
-        versions.groupBy("trip_id")
-        .agg(F.sum("copies").alias("copies"), _rows().alias("distinct_versions"))
-        .where(F.col("copies") >= 2)
-    )
+    repeated = silver.where(F.col("trip_id").isNotNull()).groupBy("trip_id").agg(_rows().alias("copies")).where(F.col("copies") >= 2)
+    versions = silver.join(repeated, "trip_id", "left_semi").groupBy(*RIDE_VERSION_COLUMNS).agg(_rows().alias("copies"))
+    return versions.groupBy("trip_id").agg(F.sum("copies").alias("copies"), _rows().alias("distinct_versions"))
 
 
 def weekday_label_mismatch(silver: DataFrame) -> DataFrame:

@@ -25,6 +25,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CLUSTER_KEYS = ("trip_date", "day_of_week")
+# Blocks of days whose depths are worked out beforehand have up to two to this power
+# days, so that two of them cover any range of dates.
+LONGEST_BLOCK = 21
 
 
 def cluster_rows(
@@ -104,7 +107,7 @@ def _takes_part() -> Column:
 def _ranges(files: DataFrame) -> DataFrame:
     return files.where(_takes_part()).select(
         "table_name",
-        "file_path",
+        "file_id",
         F.col("min_trip_date").alias("lo_date"),
         F.col("min_day_of_week").alias("lo_day"),
         F.col("max_trip_date").alias("hi_date"),
@@ -190,9 +193,9 @@ def file_depths(files: DataFrame) -> DataFrame:
 
     The deepest key inside a range is one of the range ends inside it.  On a
     file's first and last day only the ends within its weekday bounds count;
-    on the days strictly between, every end counts, so those days join a
-    one-row-per-day maximum instead of every end of the day.  The rows joined
-    are one per file and day spanned, plus the ends of its two boundary days.
+    on the days strictly between, every end counts.  Those days are covered by two
+    blocks of 1, 2, 4, ... days whose maxima are worked out beforehand, so a long
+    range costs no more than a short one.
     """
     coverage = key_coverage(files).select("table_name", "d", "w", "coverage")
     day_max = coverage.groupBy("table_name", "d").agg(F.max("coverage").alias("coverage"))
@@ -209,17 +212,29 @@ def file_depths(files: DataFrame) -> DataFrame:
         .join(coverage, ["table_name", "d"])
         .where(w <= F.col("hi_day"))
     )
+    calendar = day_max.groupBy("table_name").agg(F.explode(F.sequence(F.min("d"), F.max("d"))).alias("d"))
+    day_number = F.unix_date("d")
+    ahead = Window.partitionBy("table_name").orderBy(day_number)
+    block_max = [F.max("coverage").over(ahead.rangeBetween(0, 2**k - 1)) for k in range(LONGEST_BLOCK + 1)]
+    blocks = (
+        calendar.join(day_max, ["table_name", "d"], "left")
+        .select("table_name", "d", F.array(*block_max).alias("maxima"))
+        .select("table_name", "d", F.posexplode("maxima").alias("k", "coverage"))
+        .where(F.col("coverage").isNotNull())
+    )
+    days = F.datediff("hi_date", "lo_date") - 1
     between = (
-        ranges.where(F.datediff("hi_date", "lo_date") >= 2)
-        .withColumn("d", F.explode(F.sequence(F.date_add("lo_date", 1), F.date_sub("hi_date", 1))))
-        .join(day_max, ["table_name", "d"])
+        ranges.where(days >= 1)
+        .withColumn("k", F.least(F.floor(F.log2(days)), F.lit(LONGEST_BLOCK)).cast("int"))
+        .withColumn("d", F.explode(F.array(F.date_add("lo_date", 1), F.date_sub("hi_date", F.expr("shiftleft(1, k)")))))
+        .join(blocks, ["table_name", "d", "k"])
     )
-    columns = ["table_name", "file_path", "coverage"]
+    columns = ["table_name", "file_id", "coverage"]
     return (
         first_day.select(*columns)
         .unionByName(last_day.select(*columns))
         .unionByName(between.select(*columns))
-        .groupBy("table_name", "file_path")
+        .groupBy("table_name", "file_id")
         .agg(F.max("coverage").alias("depth"))
     )
 

@@ -54,17 +54,12 @@ def _daily(silver: str, refreshed: str) -> str:
 
 
 def _pattern(silver: str, refreshed: str) -> str:
-    return f"""WITH base AS (
-        SELECT day_of_week, part_of_day, part_of_day_order, is_weekend, count(trip_id) AS total_trips
-        FROM ({silver}) AS silver WHERE day_of_week IS NOT NULL
-        GROUP BY day_of_week, part_of_day, part_of_day_order, is_weekend),
-    totals AS (SELECT day_of_week, sum(total_trips) AS day_total FROM base GROUP BY day_of_week)
-    SELECT b.day_of_week, b.part_of_day, b.part_of_day_order, b.is_weekend,
-        CAST(b.total_trips AS BIGINT) AS total_trips,
-        CAST(CASE WHEN t.day_total = 0 THEN NULL
-             ELSE ((b.total_trips * 20000 + t.day_total) // (2 * t.day_total)) / 100.0 END AS DOUBLE) AS pct_of_day,
+    weekday_trips = "sum(count(trip_id)) OVER (PARTITION BY day_of_week)"
+    return f"""SELECT day_of_week, part_of_day, part_of_day_order, is_weekend,
+        CAST(count(trip_id) AS BIGINT) AS total_trips,
+        CAST(((count(trip_id) * 20000 + {weekday_trips}) // nullif(2 * {weekday_trips}, 0)) / 100.0 AS DOUBLE) AS pct_of_day,
         {refreshed} AS gold_refreshed_at
-    FROM base b JOIN totals t ON b.day_of_week = t.day_of_week"""
+    FROM ({silver}) AS silver WHERE day_of_week IS NOT NULL GROUP BY ALL"""
 
 
 def _weekend(silver: str, refreshed: str) -> str:

@@ -53,7 +53,7 @@ def _with_bronze(spark: SparkSession, data_dir: str, appended: bool = False) ->
     wh = Warehouse.create(spark)
     refresh.publish_bronze(wh, _bronze(spark, data_dir))
     if appended:
-        refresh.append_to_bronze(wh, read_appends(spark, data_dir))
+        refresh.append_to_bronze(wh, read_as_stored(spark, data_dir, "ride_appends"))
     return wh
 
 
@@ -77,7 +77,7 @@ def _after_hourly_run(
     With ``gold_tables`` None the run only drains the feed into Silver.
     """
     wh = _after_full_refresh(spark, data_dir)
-    refresh.append_to_bronze(wh, read_appends(spark, data_dir))
+    refresh.append_to_bronze(wh, read_as_stored(spark, data_dir, "ride_appends"))
     if gold_tables is None:
         refresh.incremental_silver(wh, gate, HOURLY_RUN_TIME)
     else:
@@ -163,18 +163,21 @@ def bronze_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything the change feed delivers after the full load, while loads arrive and after a restart.
 
     The feed starts right after the full load and keeps running while the
-    appended rows land in Bronze as one load per distinct ingestion stamp; it
-    is then stopped and resumed from its checkpoint, which delivers nothing
-    twice.
+    appended rows land in Bronze, one load per distinct ingestion stamp and in
+    that order.  It is stopped half-way; the loads that arrive meanwhile wait
+    until it resumes from its checkpoint.
     """
     wh = _with_bronze(spark, data_dir)
     output = wh.scratch_path("change-feed")
     checkpoint = wh.scratch_path("change-feed-checkpoint")
     bronze_path = wh.require(BRONZE).path
     running = deliver_change_feed(spark, bronze_path, refresh.FULL_LOAD, output, checkpoint, every="1 second")
+    batch = read_as_stored(spark, data_dir, "ride_appends")
+    half = batch.select("_ingested_at").distinct().count() // 2
     try:
-        refresh.append_to_bronze(wh, read_appends(spark, data_dir), load_column="_ingested_at")
-        running.processAllAvailable()
+        for load in refresh.append_one_by_one(wh, batch, "_ingested_at"):
+            if load == half:
+                running.stop()
     finally:
         running.stop()
     deliver_change_feed(spark, bronze_path, refresh.FULL_LOAD, output, checkpoint)

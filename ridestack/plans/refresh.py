@@ -19,9 +19,10 @@ so Silver is scanned once per refresh, not three times.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql.streaming import StreamingQuery
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from ridestack.operators import audits, layout, refine, summaries
 from ridestack.schemas import (
     BRONZE_SCHEMA,
+    column_names,
     FEED_BATCH,
     FULL_BUILD_BATCH,
     LOAD_ID,
@@ -73,31 +75,23 @@ def publish_bronze(wh: Warehouse, bronze: DataFrame) -> TableVersion:
     return entry
 
 
-def append_schema_check(spark, target, incoming) -> DataFrame:
-    """Position-by-position comparison of an incoming schema with the target schema.
+def compared_columns(target, incoming) -> list[tuple]:
+    """Each position of two schemas, up to the longer one: both columns' names and types, and whether these match.
 
-    One row per position up to the longer schema; names match ignoring case,
-    types match exactly.  Built from the two schemas only, so it is free.
+    Names match ignoring case, types match exactly.
     """
     rows = []
-    for position in range(1, max(len(target.fields), len(incoming.fields)) + 1):
-        t = target.fields[position - 1] if position <= len(target.fields) else None
-        i = incoming.fields[position - 1] if position <= len(incoming.fields) else None
-        t_type = t.dataType.simpleString() if t else None
-        i_type = i.dataType.simpleString() if i else None
-        rows.append(
-            (
-                position,
-                t.name if t else None,
-                t_type,
-                i.name if i else None,
-                i_type,
-                bool(t and i and t.name.lower() == i.name.lower()),
-                bool(t and i and t_type == i_type),
-            )
-        )
+    for position, (t, i) in enumerate(zip_longest(target.fields, incoming.fields), 1):
+        t_type, i_type = (field.dataType.simpleString() if field else None for field in (t, i))
+        same_name = bool(t and i and t.name.lower() == i.name.lower())
+        rows.append((position, t.name if t else None, t_type, i.name if i else None, i_type, same_name, bool(t and i and t_type == i_type)))
+    return rows
+
+
+def append_schema_check(spark, target, incoming) -> DataFrame:
+    """``compared_columns`` as a DataFrame; built from the two schemas only, so it is free."""
     return spark.createDataFrame(
-        rows,
+        compared_columns(target, incoming),
         "position int, target_column string, target_type string, incoming_column string, "
         "incoming_type string, name_matches boolean, type_matches boolean",
     )
@@ -105,15 +99,11 @@ def append_schema_check(spark, target, incoming) -> DataFrame:
 
 def check_append(target, incoming) -> None:
     """Refuse a batch whose columns do not match the target's types position by position."""
-    problems = []
-    for position in range(max(len(target.fields), len(incoming.fields))):
-        t = target.fields[position] if position < len(target.fields) else None
-        i = incoming.fields[position] if position < len(incoming.fields) else None
-        if t is None or i is None or t.dataType != i.dataType:
-            problems.append(
-                f"position {position + 1}: expected {t.dataType.simpleString() if t else 'nothing'}, "
-                f"got {i.dataType.simpleString() if i else 'nothing'}"
-            )
+    problems = [
+        f"position {position}: expected {wanted or 'nothing'}, got {given or 'nothing'}"
+        for position, _, wanted, _, given, _, matches in compared_columns(target, incoming)
+        if not matches
+    ]
     if problems:
         raise ValueError("batch does not match the Bronze schema: " + "; ".join(problems))
 
@@ -128,18 +118,37 @@ def append_to_bronze(wh: Warehouse, batch: DataFrame, load_column: str | None =
     twice.
     """
     check_append(BRONZE_SCHEMA, batch.schema)
-    entry = wh.require(BRONZE)
+    entry = wh.refreshed().require(BRONZE)
     first = (wh.last_load() if wh.last_load() is not None else FULL_LOAD) + 1
     aligned = batch.toDF(*[f.name for f in BRONZE_SCHEMA.fields])
     if load_column is None:
         numbered, last = aligned.withColumn(LOAD_ID, F.lit(first).cast("bigint")), first
     else:
         numbered, last = _number_loads(aligned, load_column, first)
-    numbered.write.mode("append").partitionBy(LOAD_ID).parquet(entry.path)
+    # The numbers are taken before the write: should it fail, no later load shares them.
     wh.update(BRONZE, last_load=last)
+    numbered.hint("rebalance", LOAD_ID).write.mode("append").partitionBy(LOAD_ID).parquet(entry.path)
     return last
 
 
+def append_one_by_one(wh: Warehouse, batch: DataFrame, load_column: str) -> Iterator[int]:
+    """Append a backlog load by load, in the order of ``load_column``; yields each load number once it is stored.
+
+    The batch is stored once, split by load, so that each step reads only its own rows.
+    """
+    check_append(BRONZE_SCHEMA, batch.schema)
+    bronze = wh.refreshed().require(BRONZE)
+    first = wh.last_load() + 1
+    numbered, last = _number_loads(batch.toDF(*column_names(BRONZE_SCHEMA)), load_column, first)
+    wh.update(BRONZE, last_load=last)
+    staged = wh.scratch_path("staged-loads")
+    numbered.hint("rebalance", LOAD_ID).write.partitionBy(LOAD_ID).parquet(staged)
+    for load in range(first, last + 1):
+        rows = wh.spark.read.schema(BRONZE_SCHEMA).parquet(f"{staged}/{LOAD_ID}={load}")
+        rows.write.parquet(f"{bronze.path}/{LOAD_ID}={load}")
+        yield load
+
+
 def _number_loads(batch: DataFrame, load_column: str, first: int) -> tuple[DataFrame, int]:
     """Number the loads of a backlog: one number per distinct ``load_column`` value, in value order.
 
@@ -192,7 +201,7 @@ def incremental_silver(
     silver = wh.require(SILVER)
     bronze = wh.require(BRONZE)
     feed = bronze_change_feed(wh.spark, bronze.path, silver.feed_start_load, max_files_per_trigger)
-    appender = SilverAppender(silver.path, gate, at)
+    appender = SilverAppender(lambda: silver.path, gate, at)
     drain(feed, appender, silver.feed_checkpoint)
     return appender.batches
 
@@ -203,13 +212,22 @@ def start_incremental_silver(wh: Warehouse, gate: bool = False, every: str = "60
     The scheduled form of :func:`incremental_silver`, for a long-running job
     instead of an external hourly scheduler.  Each micro-batch stamps its rows
     with its own processing time.  The caller stops the returned query; it
-    resumes from the same checkpoint when started again.
+    resumes from the same checkpoint when started again.  Each micro-batch goes to
+    Silver's current folder, so a clustered rewrite may happen meanwhile; after a
+    rebuild, which starts a feed of its own, the query fails and is started anew.
     """
-    silver = wh.require(SILVER)
+    silver = wh.refreshed().require(SILVER)
     bronze = wh.require(BRONZE)
+
+    def current_folder() -> str:
+        now = wh.refreshed().require(SILVER)
+        if now.feed_checkpoint != silver.feed_checkpoint:
+            raise RuntimeError("Silver was rebuilt: start the feed again")
+        return now.path
+
     feed = bronze_change_feed(wh.spark, bronze.path, silver.feed_start_load)
     return (
-        feed.writeStream.foreachBatch(SilverAppender(silver.path, gate, None))
+        feed.writeStream.foreachBatch(SilverAppender(current_folder, gate, None))
         .option("checkpointLocation", silver.feed_checkpoint)
         .trigger(processingTime=every)
         .start()
@@ -219,10 +237,11 @@ def start_incremental_silver(wh: Warehouse, gate: bool = False, every: str = "60
 def silver_rebuild(wh: Warehouse, at: datetime | None = None) -> TableVersion:
     """Replace Silver by a gated build over the whole of Bronze, appended loads included.
 
-    The change feed restarts after the last load the rebuild took.
+    The change feed restarts after the last load the rebuild took; files of a
+    later load are left to the feed.
     """
-    last_load = wh.last_load()
-    bronze = wh.read(BRONZE)
+    last_load = wh.refreshed().last_load()
+    bronze = wh.read_stored(BRONZE).where(F.col(LOAD_ID) <= last_load).drop(LOAD_ID)
     return publish_silver(wh, refine.silver_build(bronze, at), last_load)
 
 
@@ -237,18 +256,22 @@ def cluster_silver(wh: Warehouse) -> TableVersion:
     daily table includes) is still replaced exactly when the feed replays it.
     The old version stays current until the new one is complete.
     """
+    wh.refreshed()
     absorbed = _absorbed_batch(wh)
     absorbed = FULL_BUILD_BATCH if absorbed is None else absorbed
     batch = F.col(FEED_BATCH)
-    stored = wh.read_stored(SILVER).withColumn(
-        FEED_BATCH, F.when(batch <= F.lit(absorbed), F.lit(FULL_BUILD_BATCH).cast("bigint")).otherwise(batch)
-    )
-    _, path = wh.new_version_path(SILVER)
-    clustered = layout.cluster_rows(
-        stored, layout.CLUSTER_KEYS, partition_columns=SILVER_PARTITIONS, spread=layout.row_spread()
-    )
-    clustered.write.mode("errorifexists").partitionBy(*SILVER_PARTITIONS).parquet(path)
-    return wh.repoint(SILVER, path)
+    folded = F.when(batch <= F.lit(absorbed), F.lit(FULL_BUILD_BATCH).cast("bigint")).otherwise(batch)
+    while True:
+        before = _last_feed_batch(wh.read_stored(SILVER))
+        _, path = wh.new_version_path(SILVER)
+        clustered = layout.cluster_rows(
+            wh.read_stored(SILVER).withColumn(FEED_BATCH, folded),
+            layout.CLUSTER_KEYS, partition_columns=SILVER_PARTITIONS, spread=layout.row_spread(),
+        )
+        clustered.write.mode("errorifexists").partitionBy(*SILVER_PARTITIONS).parquet(path)
+        # A running feed may have added a batch to the old folder meanwhile.
+        if _last_feed_batch(wh.read_stored(SILVER)) == before:
+            return wh.repoint(SILVER, path)
 
 
 # -- Gold --------------------------------------------------------------------
@@ -337,27 +360,25 @@ def daily_upsert_rows(wh: Warehouse, at: datetime | None = None) -> tuple[DataFr
     """The merged daily table and the last feed batch it includes, or None when nothing is new.
 
     The new rows are those of feed batches after the last one the daily table
-    includes, read by partition filter.  Silver rows of the touched dates are
-    found by an equi-join on the date folder, which Spark turns into dynamic
-    partition pruning, so untouched dates are never read; the undated folder is
-    read only when a new row has no date.  Rows of untouched dates are kept as
+    includes, read by partition filter.  The dates they touch, at most as many as
+    the calendar has, become a filter on Silver's date folders, so untouched dates
+    are never read however large Silver is; the undated folder is read only when
+    a new row has no date.  Rows of untouched dates are kept as
     they are.  Requires the daily table to come from the current Silver's feed.
     """
     absorbed = _absorbed_batch(wh)
     new_rows = wh.read_stored(SILVER).where(F.col(FEED_BATCH) > F.lit(absorbed))
-    latest, undated = new_rows.agg(F.max(FEED_BATCH), F.count_if(F.col("trip_date").isNull())).first()
+    latest = new_rows.agg(F.max(FEED_BATCH)).first()[0]
     if latest is None:
         return None
-    touched = new_rows.where(F.col("trip_date").isNotNull()).select(F.col("trip_date").alias("touched_date")).distinct()
-    silver = wh.read(SILVER)
-    affected = silver.join(touched, F.col("trip_date") == F.col("touched_date"), "left_semi")
+    touched = [row[0] for row in new_rows.select("trip_date").distinct().collect()]
+    undated = None in touched
+    is_touched = F.col("trip_date").isin([day for day in touched if day is not None])
     if undated:
-        affected = affected.unionByName(silver.where(F.col("trip_date").isNull()))
+        is_touched = is_touched | F.col("trip_date").isNull()
+    affected = wh.read(SILVER).where(is_touched)
     recomputed = summaries.daily_summary(affected, at)
-    current = wh.read(DAILY)
-    kept = current.join(touched, F.col("trip_date") == F.col("touched_date"), "left_anti")
-    if undated:
-        kept = kept.where(F.col("trip_date").isNotNull())
+    kept = wh.read(DAILY).where(~F.coalesce(is_touched, F.lit(False)))
     return kept.unionByName(recomputed), int(latest)
 
 
@@ -421,6 +442,7 @@ __all__ = [
     "append_schema_check",
     "append_to_bronze",
     "bronze_change_feed",
+    "append_one_by_one",
     "check_append",
     "cluster_silver",
     "daily_summary_upsert",

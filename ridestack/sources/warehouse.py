@@ -21,6 +21,7 @@ from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from ridestack.schemas import (
@@ -89,9 +90,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set: point it at a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="ridestack-shared-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-        spark.sparkContext.setCheckpointDir(folder)
+        # The setting itself cannot change in a running session; the context remembers the folder.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ridestack-shared-"))
+        folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -126,22 +127,24 @@ class Warehouse:
 
     def _catalog(self) -> dict[str, TableVersion]:
         if self._versions is None:
-            latest: dict[str, tuple[int, TableVersion]] = {}
             try:
-                rows = self.spark.read.schema(_CATALOG_SCHEMA).parquet(f"{self.root}/_catalog").collect()
+                # One row per table reaches the driver, however long the catalog has grown.
+                catalog = self.spark.read.schema(_CATALOG_SCHEMA).parquet(f"{self.root}/_catalog")
+                latest = F.max_by(F.struct("*"), "seq").alias("latest")
+                rows = catalog.groupBy("table_name").agg(latest).select("latest.*").collect()
             except AnalysisException as error:
                 if "PATH_NOT_FOUND" not in str(error) and "Path does not exist" not in str(error):
                     raise
                 rows = []
-            for row in rows:
-                self._seq = max(self._seq, row.seq)
-                if row.table_name not in latest or row.seq > latest[row.table_name][0]:
-                    fields = row.asDict()
-                    entry = TableVersion(**{k: fields[k] for k in TableVersion.__dataclass_fields__})
-                    latest[row.table_name] = (row.seq, entry)
-            self._versions = {name: entry for name, (_, entry) in latest.items()}
+            self._seq = max((row.seq for row in rows), default=0)
+            self._versions = {row.table_name: TableVersion(**{k: row[k] for k in TableVersion.__dataclass_fields__}) for row in rows}
         return self._versions
 
+    def refreshed(self) -> Warehouse:
+        """This warehouse with its catalog read anew, to see what other handles recorded."""
+        self._versions = None
+        return self
+
     def current(self, table: str) -> TableVersion | None:
         """The current version of ``table``, or None if it was never built."""
         return self._catalog().get(table)
@@ -172,11 +175,14 @@ class Warehouse:
             versions[entry.table_name] = entry
 
     def new_version_path(self, table: str) -> tuple[int, str]:
-        """The number and folder the next version of ``table`` will take."""
+        """The number and a folder for the next version of ``table``.
+
+        Every call names a new folder, so an attempt that failed is in no later one's way.
+        """
         current = self.current(table)
         version = 1 if current is None else current.version + 1
         layer, name = table.split(".")
-        return version, f"{self.root}/{layer}/{name}/v{version:06d}"
+        return version, f"{self.root}/{layer}/{name}/v{version:06d}-{uuid.uuid4().hex[:8]}"
 
     def write_version(
         self, table: str, df: DataFrame, partition_by: tuple[str, ...] = (), **fields

@@ -16,6 +16,7 @@ a run, the stream drains everything that arrived, and the run ends.  One run at
 a time per checkpoint.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,21 +35,22 @@ from ridestack.schemas import (
 )
 
 
-# How far a file's write time may lag behind the newest file and still be picked
-# up.  The file source skips older files after its first batch, so a short
-# window would lose loads that waited behind newer ones while the feed was
-# stopped; remembering more files costs only driver memory.
-MAX_FILE_AGE = "3650d"
+# The file source skips files this much older than the newest one.  No file is:
+# copied or restored files can carry times back to 1970, so the limit is longer.
+MAX_FILE_AGE = "40000d"
 
 
 def bronze_change_feed(
     spark: SparkSession, bronze_path: str, after_load: int, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A streaming DataFrame of the Bronze rows of loads numbered above ``after_load``."""
-    reader = spark.readStream.schema(BRONZE_STORED_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
+    """A streaming DataFrame of the Bronze rows of loads numbered above ``after_load``.
+
+    Load 0, the full load, is never listed, so the feed's log holds appended files only.
+    """
+    reader = spark.readStream.schema(BRONZE_STORED_SCHEMA).option("maxFileAge", MAX_FILE_AGE).option("basePath", bronze_path)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(bronze_path).where(F.col(LOAD_ID) > F.lit(after_load))
+    return reader.parquet(f"{bronze_path}/{LOAD_ID}=[1-9]*").where(F.col(LOAD_ID) > F.lit(after_load))
 
 
 def drain(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -63,9 +65,9 @@ def drain(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 class SilverAppender:
-    """foreachBatch handler: conform a micro-batch of Bronze rows and write it into Silver."""
+    """foreachBatch handler: conform a micro-batch of Bronze rows and write it into the folder that ``silver_path`` names."""
 
-    def __init__(self, silver_path: str, gate: bool, at: datetime | None):
+    def __init__(self, silver_path: Callable[[], str], gate: bool, at: datetime | None):
         self.silver_path = silver_path
         self.gate = gate
         self.at = at
@@ -83,7 +85,7 @@ class SilverAppender:
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*SILVER_PARTITIONS)
-            .parquet(self.silver_path)
+            .parquet(self.silver_path())
         )
         self.batches.append(batch_id)
 

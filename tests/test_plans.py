@@ -59,7 +59,11 @@ def test_daily_upsert_reads_only_touched_dates(spark, edge_source):
     refresh.full_refresh(wh, edge_source, AT, "EVENTS")
     refresh.append_to_bronze(wh, as_load(spark, INCREMENT_RIDES))
     refresh.incremental_silver(wh, gate=False, at=LATER)
-    rows, _ = refresh.daily_upsert_rows(wh, LATER)
-    plan = _plan(rows)
-    assert "dynamicpruningexpression(trip_date" in plan
-    assert "PartitionFilters: [isnotnull(_feed_batch" in plan
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Silver above this size must be pruned as well.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        plan = _plan(refresh.daily_upsert_rows(wh, LATER)[0])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "PartitionFilters: [(trip_date" in plan

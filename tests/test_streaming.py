@@ -64,7 +64,7 @@ def test_replayed_micro_batch_leaves_no_duplicates(spark, edge_source):
     silver, bronze = wh.require(SILVER), wh.require(BRONZE)
     stream = feed.bronze_change_feed(spark, bronze.path, silver.feed_start_load)
     with pytest.raises(StreamingQueryException):
-        feed.drain(stream, _CrashAfterWrite(silver.path, False, LATER), silver.feed_checkpoint)
+        feed.drain(stream, _CrashAfterWrite(lambda: silver.path, False, LATER), silver.feed_checkpoint)
     assert wh.read(SILVER).count() == 16
     refresh.incremental_silver(wh, gate=False, at=LATER)
     assert wh.read(SILVER).count() == 16
