@@ -2,72 +2,115 @@
 
 from __future__ import annotations
 
-import re
+import os
+import string
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 
-# White space (without the four separator controls, which tokenizers take as
-# ordinary characters) followed by a run of other characters.  The tokenizers used
-# here never join characters across these cuts, so pieces can be encoded alone.
-PIECES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-# Nor do they join plain letters to ASCII punctuation after them: a new piece is
-# encoded as its letters and the rest, which other pieces share.
-PARTS = re.compile(r"^[^\S\x1c-\x1f]*[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[!-/:-@\[-`{-~])|.+", re.DOTALL)
+import numpy as np
+import pyarrow as pa
 
-# Characters of text whose pieces are held at a time.
+# Characters of text that are split into words at a time.
 AT_ONCE = 2_000_000
+# Words that the tokenizer encodes in one call.
+WORDS_PER_CALL = 20_000
+
+OTHER, SPACE, LETTER, PUNCTUATION = range(4)
+
+
+@cache
+def _kinds() -> np.ndarray:
+    """The kind of each code point; only plain Latin letters and ASCII punctuation have kinds of their own.
+
+    The four separator controls count as ordinary characters, as they do for tokenizers.
+    """
+    kinds = np.array([SPACE if chr(c).isspace() else OTHER for c in range(0x110000)], np.uint8)
+    kinds[0x1C:0x20] = OTHER
+    kinds[[ord(c) for c in string.punctuation]] = PUNCTUATION
+    kinds[[c for c in range(0x100) if chr(c).isalpha() and chr(c) not in "ªµº"]] = LETTER
+    return kinds
+
+
+def split_words(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in a row, and after how many words each text ends.
+
+    A word is cut off before white space and between a letter and punctuation.  The
+    tokenizers used here never join characters across these cuts, so words can be
+    encoded alone.
+    """
+    joined = "".join(texts)
+    points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+    kinds = _kinds()[points]
+    before, now = kinds[:-1], kinds[1:]
+    starts = np.zeros(len(points) + 1, bool)
+    starts[1:-1] = ((now == SPACE) & (before != SPACE)) | ((now == PUNCTUATION) & (before == LETTER))
+    ends = np.cumsum([len(text) for text in texts])
+    starts[0] = starts[ends] = True
+    at = np.flatnonzero(starts)
+    data = joined.encode()
+    if len(data) == len(points):
+        offsets = at
+    else:
+        width = 1 + (points >= 0x80).astype(np.int8) + (points >= 0x800) + (points >= 0x10000)
+        offsets = np.concatenate([[0], np.cumsum(width, dtype=np.int64)])[at]
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_string(), len(at) - 1, buffers), np.searchsorted(at, ends)
 
 
 class WordCache:
     """Maps texts to token ids, four little-endian bytes each.
 
-    ``encode`` turns a list of pieces into a list of such byte strings.  At most
-    ``limit`` pieces are kept between texts, none of over 64 characters.
+    ``encode_words`` turns a list of words into a list of such byte strings.  At most
+    ``limit`` words are kept between texts, none of over 64 characters.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 700_000):
-        self.encode_pieces, self.limit, self.known = encode, limit, {}
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], limit: int = 700_000):
+        self.encode_words, self.limit, self.known = encode_words, limit, {}
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The ids of each text."""
         waiting, size = [], 0
         for text in texts:
-            waiting.append(PIECES.findall(text))
+            waiting.append(text)
             size += len(text)
             if size >= AT_ONCE:
                 yield from self._encode(waiting)
                 waiting, size = [], 0
-        yield from self._encode(waiting)
+        if waiting:
+            yield from self._encode(waiting)
 
-    def _encode(self, texts: list[list[str]]) -> list[bytes]:
-        pieces = set().union(*texts)
-        new = pieces.difference(self.known)
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        words, ends = split_words(texts)
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [word for word in distinct if word not in self.known]
         if len(self.known) + len(new) > self.limit:
-            self.known, new = {}, pieces
-        new = {piece: PARTS.findall(piece) for piece in new}
-        parts = list({part for parts in new.values() for part in parts}.difference(self.known))
-        self.known.update(zip(parts, self.encode_pieces(parts)))
-        for piece, split in new.items():
-            if len(split) > 1:
-                self.known[piece] = b"".join(map(self.known.__getitem__, split))
-        ids = [b"".join(map(self.known.__getitem__, text)) for text in texts]
-        for piece in {*new, *parts}:
-            if len(piece) > 64:
-                del self.known[piece]
-        return ids
+            self.known = {word: self.known[word] for word in distinct if word in self.known}
+        self.known.update(zip(new, self.encode_words(new)))
+        ids = pa.array(map(self.known.__getitem__, distinct), pa.large_binary(), size=len(distinct)).take(coded.indices)
+        for word in new:
+            if len(word) > 64:
+                del self.known[word]
+        # All ids lie in one buffer; a text's ids end where those of its last word do.
+        _, offsets, data = ids.buffers()
+        cuts = np.frombuffer(offsets, np.int64)[[0, *ends]].tolist()
+        data = memoryview(data or b"")
+        return (bytes(data[a:b]) for a, b in zip(cuts, cuts[1:]))
 
 
 @cache
 def tokenizer_words(path: str) -> WordCache:
     """The word cache of a tokenizer file; strings of special tokens in a text are ordinary text."""
+    # Spark gives each task its core; by default a batch call starts a thread for every core of the machine.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
 
-    def encode(pieces: list[str]) -> list[bytes]:
-        # One by one: the batch call starts a thread for each core of the machine.
-        return [array("I", tokenizer.encode(piece, add_special_tokens=False).ids).tobytes() for piece in pieces]
+    def encode(words: list[str]) -> list[bytes]:
+        calls = (words[at : at + WORDS_PER_CALL] for at in range(0, len(words), WORDS_PER_CALL))
+        return [array("I", found.ids).tobytes() for part in calls for found in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
 
     return WordCache(encode)
