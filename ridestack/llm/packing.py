@@ -27,6 +27,13 @@ from ridestack.llm.words import tokenizer_words
 
 PIECE = pa.schema({"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()})
 
+# Pieces handed back to Spark at a time.
+PIECES_AT_ONCE = 1000
+
+
+def _piece_batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*rows), PIECE)], schema=PIECE)
+
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """The ids of each document, its end id included, in pieces of at most ``capacity`` ids.
@@ -41,13 +48,17 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
         end = np.uint32(end_id).tobytes()
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), words.encode(batch.column(1).to_pylist())):
+            texts = (text.as_py() for text in batch.column(1))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), words.encode(texts)):
                 ids += end
                 n = len(ids) // 4
                 cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
                 rows += [(doc_id, k, a, b - a, ids[4 * a : 4 * b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-            columns = zip(*rows) if rows else [()] * len(PIECE)
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, PIECE)], schema=PIECE)
+                if len(rows) >= PIECES_AT_ONCE:
+                    yield _piece_batch(rows)
+                    rows = []
+            if rows:
+                yield _piece_batch(rows)
 
     return docs.select(F.col("doc_id").cast("long"), text_or_empty()).mapInArrow(cut, from_arrow_schema(PIECE))
 

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 # Characters of text that are split into words at a time.
-AT_ONCE = 2_000_000
+AT_ONCE = 4_000_000
 # Words that the tokenizer encodes in one call.
 WORDS_PER_CALL = 20_000
 
@@ -61,12 +61,13 @@ def split_words(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
 class WordCache:
     """Maps texts to token ids, four little-endian bytes each.
 
-    ``encode_words`` turns a list of words into a list of such byte strings.  At most
-    ``limit`` words are kept between texts, none of over 64 characters.
+    ``encode_words`` turns a list of words into a list of such byte strings.  Some
+    ``limit`` words are kept between texts, none of over 64 characters: once half as
+    many have come together, those not used since the last time are forgotten.
     """
 
     def __init__(self, encode_words: Callable[[list[str]], list[bytes]], limit: int = 700_000):
-        self.encode_words, self.limit, self.known = encode_words, limit, {}
+        self.encode_words, self.limit, self.known, self.earlier = encode_words, limit, {}, {}
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The ids of each text."""
@@ -84,14 +85,16 @@ class WordCache:
         words, ends = split_words(texts)
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in distinct if word not in self.known]
-        if len(self.known) + len(new) > self.limit:
-            self.known = {word: self.known[word] for word in distinct if word in self.known}
+        missing = [word for word in distinct if word not in self.known]
+        new = [word for word in missing if word not in self.earlier]
+        self.known.update((word, self.earlier[word]) for word in missing if word in self.earlier)
         self.known.update(zip(new, self.encode_words(new)))
         ids = pa.array(map(self.known.__getitem__, distinct), pa.large_binary(), size=len(distinct)).take(coded.indices)
         for word in new:
             if len(word) > 64:
                 del self.known[word]
+        if len(self.known) > self.limit // 2:
+            self.known, self.earlier = {}, self.known
         # All ids lie in one buffer; a text's ids end where those of its last word do.
         _, offsets, data = ids.buffers()
         cuts = np.frombuffer(offsets, np.int64)[[0, *ends]].tolist()
