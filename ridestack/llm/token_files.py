@@ -43,7 +43,8 @@ def pack_block(ids: np.ndarray) -> bytes:
     """One block of up to 65,536 ids (uint32)."""
     low = int(ids.min())
     over = (ids - np.uint32(low)).astype("<u4")
-    width = int(np.sort(over)[int(PACKED_SHARE * (len(over) - 1))]).bit_length()
+    at = int(PACKED_SHARE * (len(over) - 1))
+    width = int(np.partition(over, at)[at]).bit_length()
     wide = np.flatnonzero(over >> np.uint32(width)) if width < 32 else np.empty(0, int)
     bits = np.unpackbits(over.view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")[:, :width]
     return b"".join((
