@@ -59,7 +59,8 @@ class _Blocks(HTMLParser):
         if tag == "br":
             self.text.append(" ")
         elif tag == "a":
-            self.links = 1
+            # An anchor without a target is a mark in the text, not a link.
+            self.links = int(any(name == "href" for name, _ in attrs))
         if tag in BLOCK_TAGS:
             self.end_block()
         if tag in VOID_TAGS or tag in ("p", "li", "body") or tag not in BLOCK_TAGS | SKIPPED_TAGS:
@@ -85,7 +86,10 @@ class _Blocks(HTMLParser):
                     return
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        """A self-closed link or skipped element has no content; browsers ignore the slash of other tags."""
         self.handle_starttag(tag, attrs)
+        if tag == "a" or tag in SKIPPED_TAGS:
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
