@@ -3,8 +3,9 @@
 A page becomes a flat list of text blocks.  Each block is judged by its number of
 words and its link density, those of the blocks before and after it, and whether
 it stands inside an article or inside a part such as a menu, advert or comment
-list.  A decision tree, trained on the small table of labelled pages below,
-decides which blocks are main text.
+list.  Names like "widget" or "sidebar" and forms may also wrap the main text, so
+the amount of plain text in such a part counts too.  A decision tree, trained on the
+small table of labelled pages below, decides which blocks are main text.
 """
 
 from __future__ import annotations
@@ -25,34 +26,66 @@ BLOCK_TAGS = frozenset(
 # Their content is never text of the page.
 SKIPPED_TAGS = frozenset("title script style noscript template svg math iframe object select textarea button canvas audio video".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SIDE_TAGS = frozenset("nav aside footer form menu dialog".split())
-# Words in a class, id or role that name a part beside the main text.
+SIDE_TAGS = frozenset("nav aside footer menu dialog".split())
+# Names of a page's layout, such as has-sidebar or comments-open, say nothing of the part that carries them.
+LAYOUT_NAMES = re.compile(
+    r"(?<!\S)(?:(?:has|with|no|without|hide|show)[_-]\S+|\S+[_-](?:open|opened|closed|enabled|disabled|free|visible|hidden))(?!\S)", re.IGNORECASE
+)
+# Words in a class, id or role that name a part beside the main text: anywhere in a name, or as the whole name.
 SIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|disclaimer|disqus|footer|menu|modal|"
-    r"nav|navbar|navigation|newsletter|notice|notification|pagination|pager|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|"
-    r"sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"(?:^|[\s_-])(?:ad|ads|advert\w*|breadcrumbs?|comments?|commentlist|consent|cookies?|disqus|footer|menu|"
+    r"nav|navbar|navigation|newsletter|pagination|pager|replies|respond|sponsor\w*|subscribe)(?:$|[\s_-])"
+    r"|(?<!\S)(?:banner|disclaimer|modal|notice|notification|popup|promo\w*|related|share|sharing|sidebar|social|toolbar|widget)(?!\S)",
+    re.IGNORECASE,
+)
+# Words that, within a longer name, stand for a side part or for a wrapper of the main text.
+DOUBTFUL_WORDS = re.compile(
+    r"(?:^|[\s_-])(?:banner|disclaimer|modal|notice|notification|popup|promo\w*|related|share|sharing|sidebar|social|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|commentlist|disqus|replies|respond)(?:$|[\s_-])", re.IGNORECASE)
 SITE_HEADER = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.IGNORECASE)
-FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "article", "side")
+# Kinds of parts by how surely they stand beside the main text; an article inside an ``OUTSIDE`` part is no main text either.
+MAIN, DOUBTFUL, NAMED, OUTSIDE = range(4)
+# A doubtful part with so many words outside links is a wrapper, and its blocks count as if it weren't there.
+WRAPPER_WORDS = 20
+# Where a block stands: in a side part, in a small doubtful one, elsewhere on the page, or in an article.
+SIDE, BOX, PAGE, ARTICLE = range(4)
+FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "place")
+
+
+def part_kind(tag: str, names: str, in_article: bool) -> int:
+    """How surely an element with these class, id and role names stands beside the main text."""
+    names = LAYOUT_NAMES.sub(" ", names)
+    if tag in SIDE_TAGS or COMMENTS.search(names):
+        return OUTSIDE
+    # The header of an article holds its title; any other belongs to the site.
+    if SIDE_WORDS.search(names) or (not in_article and (tag == "header" or SITE_HEADER.search(names))):
+        return NAMED
+    return DOUBTFUL if tag == "form" or DOUBTFUL_WORDS.search(names) else MAIN
 
 
 class _Blocks(HTMLParser):
-    """Collects (text, words, link density, inside an article, inside a side part) per block."""
+    """Collects (text, words, link density, inside an article, kind of part, number of the doubtful part) per block."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, float, int, int]] = []
-        self.open: list[tuple[str, bool]] = []  # open tags that hold blocks or are skipped, and whether they are side parts
+        self.blocks: list[tuple[str, int, float, int, int, int]] = []
+        # Open tags that hold blocks or are skipped, with the kind and number of the part around each.
+        self.open: list[tuple[str, int, int]] = []
         self.text: list[str] = []
         self.linked: list[str] = []
-        self.links = self.skipped = self.side = self.articles = 0
+        self.links = self.skipped = self.articles = self.part = 0
+        self.kind = MAIN
+        # Words outside links in each doubtful part; number 0 stands for none.
+        self.plain = [0]
 
     def end_block(self) -> None:
         words = "".join(self.text).split()
         if words:
-            linked = len("".join(self.linked).split())
-            self.blocks.append((" ".join(words), len(words), min(linked / len(words), 1.0), int(self.articles > 0), int(self.side > 0)))
+            linked = min(len("".join(self.linked).split()), len(words))
+            self.blocks.append((" ".join(words), len(words), linked / len(words), int(self.articles > 0), self.kind, self.part))
+            self.plain[self.part] += len(words) - linked
         self.text, self.linked = [], []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -65,21 +98,24 @@ class _Blocks(HTMLParser):
             self.end_block()
         if tag in VOID_TAGS or tag in ("p", "li", "body") or tag not in BLOCK_TAGS | SKIPPED_TAGS:
             return
-        names = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
-        # The header of an article holds its title; any other belongs to the site.
-        header = not self.articles and (tag == "header" or SITE_HEADER.search(names))
-        side = bool(tag in SIDE_TAGS or SIDE_WORDS.search(names) or header)
-        self.open.append((tag, side))
-        self.side += side
+        self.open.append((tag, self.kind, self.part))
+        if tag == "main" or (tag == "article" and self.kind < OUTSIDE):
+            self.kind, self.part = MAIN, 0
+        kind = part_kind(tag, " ".join(value for name, value in attrs if value and name in ("class", "id", "role")), self.articles > 0)
+        if kind == DOUBTFUL and self.kind <= DOUBTFUL:
+            self.part = len(self.plain)
+            self.plain.append(0)
+        elif kind > DOUBTFUL:
+            self.part = 0
+        self.kind = max(self.kind, kind)
         self.skipped += tag in SKIPPED_TAGS
         self.articles += tag in ("article", "main")
 
     def leave(self, tag: str) -> None:
         """Close the last such tag and whatever was left open inside it; ignore a stray end tag."""
-        if any(name == tag for name, _ in self.open):
+        if any(name == tag for name, *_ in self.open):
             while True:
-                name, side = self.open.pop()
-                self.side -= side
+                name, self.kind, self.part = self.open.pop()
                 self.skipped -= name in SKIPPED_TAGS
                 self.articles -= name in ("article", "main")
                 if name == tag:
@@ -105,36 +141,70 @@ class _Blocks(HTMLParser):
                 self.linked.append(data)
 
 
-def text_blocks(html: str) -> list[tuple[str, int, float, int, int]]:
-    """The blocks of a page in order, with white space made single and character references decoded."""
+def text_blocks(html: str) -> list[tuple[str, int, float, int]]:
+    """Text, words, link density and place of a page's blocks in order, with white space made single and character references decoded."""
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return parser.blocks
+
+    def place(article: int, kind: int, part: int) -> int:
+        if kind > DOUBTFUL:
+            return SIDE
+        if kind == DOUBTFUL and parser.plain[part] < WRAPPER_WORDS:
+            return BOX
+        return ARTICLE if article else PAGE
+
+    return [(text, words, links, place(*where)) for text, words, links, *where in parser.blocks]
 
 
-# Blocks of made-up pages in order: words, link density, inside an article, inside
-# a side part, and whether the block is main text.
+# Blocks of made-up pages in order: words, link density, place, and whether the block
+# is main text.
 LABELLED_PAGES = (
     # A news page: menu, advert, title, paragraphs of any length, comments, footer.
-    ((1, 1.0, 0, 1, 0), (2, 1.0, 0, 1, 0), (1, 1.0, 0, 1, 0), (9, 0.0, 0, 1, 0), (7, 0.0, 1, 0, 1), (64, 0.0, 1, 0, 1), (1, 0.0, 1, 0, 1),
-     (38, 0.1, 1, 0, 1), (25, 0.0, 1, 1, 0), (14, 0.1, 0, 1, 0)),
+    ((1, 1.0, SIDE, 0), (2, 1.0, SIDE, 0), (1, 1.0, SIDE, 0), (9, 0.0, SIDE, 0), (7, 0.0, ARTICLE, 1), (64, 0.0, ARTICLE, 1), (1, 0.0, ARTICLE, 1),
+     (38, 0.1, ARTICLE, 1), (25, 0.0, SIDE, 0), (14, 0.1, SIDE, 0)),
     # A short notice inside an article element.
-    ((2, 1.0, 0, 1, 0), (3, 0.0, 1, 0, 1), (4, 0.0, 1, 0, 1), (6, 0.0, 0, 1, 0)),
+    ((2, 1.0, SIDE, 0), (3, 0.0, ARTICLE, 1), (4, 0.0, ARTICLE, 1), (6, 0.0, SIDE, 0)),
     # An article of one word, and one with a linked source.
-    ((30, 0.0, 0, 1, 0), (1, 0.0, 1, 0, 1), (30, 0.2, 0, 1, 0)),
-    ((5, 0.0, 1, 0, 1), (80, 0.05, 1, 0, 1), (12, 0.4, 1, 0, 1), (3, 1.0, 1, 0, 0), (4, 1.0, 1, 0, 0), (3, 1.0, 1, 0, 0), (9, 0.0, 0, 1, 0)),
+    ((30, 0.0, SIDE, 0), (1, 0.0, ARTICLE, 1), (30, 0.2, SIDE, 0)),
+    ((5, 0.0, ARTICLE, 1), (80, 0.05, ARTICLE, 1), (12, 0.4, ARTICLE, 1), (3, 1.0, ARTICLE, 0), (4, 1.0, ARTICLE, 0), (3, 1.0, ARTICLE, 0),
+     (9, 0.0, SIDE, 0)),
     # Pages without an article element: long text with a title, and a menu of plain blocks.
-    ((1, 1.0, 0, 0, 0), (2, 1.0, 0, 0, 0), (2, 1.0, 0, 0, 0), (6, 0.0, 0, 0, 1), (55, 0.0, 0, 0, 1), (70, 0.03, 0, 0, 1), (24, 0.0, 0, 0, 1),
-     (3, 1.0, 0, 0, 0), (4, 0.5, 0, 0, 0)),
-    ((2, 1.0, 0, 0, 0), (3, 1.0, 0, 0, 0), (33, 0.0, 0, 0, 1), (5, 0.0, 0, 0, 1), (41, 0.0, 0, 0, 1), (8, 0.9, 0, 0, 0), (7, 0.8, 0, 0, 0)),
+    ((1, 1.0, PAGE, 0), (2, 1.0, PAGE, 0), (2, 1.0, PAGE, 0), (6, 0.0, PAGE, 1), (55, 0.0, PAGE, 1), (70, 0.03, PAGE, 1), (24, 0.0, PAGE, 1),
+     (3, 1.0, PAGE, 0), (4, 0.5, PAGE, 0)),
+    ((2, 1.0, PAGE, 0), (3, 1.0, PAGE, 0), (33, 0.0, PAGE, 1), (5, 0.0, PAGE, 1), (41, 0.0, PAGE, 1), (8, 0.9, PAGE, 0), (7, 0.8, PAGE, 0)),
     # A search page: links with short labels and no main text.
-    ((2, 1.0, 0, 0, 0), (3, 0.0, 0, 0, 0), (4, 1.0, 0, 0, 0), (3, 0.0, 0, 0, 0), (5, 1.0, 0, 0, 0), (2, 0.0, 0, 0, 0), (1, 1.0, 0, 0, 0)),
+    ((2, 1.0, PAGE, 0), (3, 0.0, PAGE, 0), (4, 1.0, PAGE, 0), (3, 0.0, PAGE, 0), (5, 1.0, PAGE, 0), (2, 0.0, PAGE, 0), (1, 1.0, PAGE, 0)),
     # A long advert and long comments beside a short article.
-    ((45, 0.0, 0, 1, 0), (6, 0.0, 1, 0, 1), (15, 0.0, 1, 0, 1), (52, 0.0, 1, 1, 0), (61, 0.0, 0, 1, 0), (48, 0.1, 0, 1, 0)),
+    ((45, 0.0, SIDE, 0), (6, 0.0, ARTICLE, 1), (15, 0.0, ARTICLE, 1), (52, 0.0, SIDE, 0), (61, 0.0, SIDE, 0), (48, 0.1, SIDE, 0)),
+    # Short lines in a wrapper: a poem or a dialogue, with and without a menu.
+    ((4, 0.0, PAGE, 1), (6, 0.0, PAGE, 1), (5, 0.0, PAGE, 1), (7, 0.0, PAGE, 1), (3, 0.0, PAGE, 1)),
+    ((1, 1.0, PAGE, 0), (2, 0.0, PAGE, 1), (8, 0.0, PAGE, 1), (4, 0.0, PAGE, 1), (2, 1.0, PAGE, 0)),
+    ((5, 0.0, ARTICLE, 1), (9, 0.0, ARTICLE, 1), (3, 0.0, ARTICLE, 1), (8, 0.0, ARTICLE, 1), (2, 0.0, SIDE, 0)),
     # A plain page of text alone.
-    ((20, 0.0, 0, 0, 1), (18, 0.0, 0, 0, 1), (4, 0.0, 0, 0, 1), (22, 0.0, 0, 0, 1)),
+    ((20, 0.0, PAGE, 1), (18, 0.0, PAGE, 1), (4, 0.0, PAGE, 1), (22, 0.0, PAGE, 1)),
+    # Side parts of any length right before and after long text, some of which has many links.
+    ((6, 0.0, SIDE, 0), (40, 0.3, PAGE, 1), (18, 0.4, PAGE, 1), (3, 0.0, SIDE, 0), (70, 0.0, PAGE, 1), (33, 0.0, SIDE, 0), (90, 0.1, PAGE, 1),
+     (12, 0.0, SIDE, 0)),
+    ((4, 0.0, SIDE, 0), (65, 0.0, ARTICLE, 1), (2, 0.0, SIDE, 0), (80, 0.0, ARTICLE, 1), (21, 0.0, SIDE, 0), (45, 0.0, ARTICLE, 1),
+     (1, 0.0, SIDE, 0)),
+    # A form around a whole page with a menu, a title, paragraphs and a few links.
+    ((2, 1.0, PAGE, 0), (1, 1.0, PAGE, 0), (6, 0.0, PAGE, 1), (58, 0.0, PAGE, 1), (4, 0.0, PAGE, 1), (35, 0.1, PAGE, 1), (3, 1.0, PAGE, 0),
+     (2, 1.0, PAGE, 0)),
+    # A page builder's parts: a menu, the title on its own, the text, and a small box of another kind.
+    ((1, 1.0, BOX, 0), (2, 1.0, BOX, 0), (5, 0.0, BOX, 1), (62, 0.0, PAGE, 1), (3, 0.0, PAGE, 1), (75, 0.0, PAGE, 1), (6, 0.5, BOX, 0),
+     (9, 0.0, BOX, 0), (2, 1.0, BOX, 0)),
+    ((3, 1.0, PAGE, 0), (11, 0.0, BOX, 0), (3, 1.0, PAGE, 0), (22, 0.0, PAGE, 1)),
+    # Small boxes and forms without a wrapper's amount of text: at the end of a page, one after another, before a footer.
+    ((40, 0.0, ARTICLE, 1), (1, 0.0, BOX, 0), (2, 0.0, SIDE, 0)),
+    ((40, 0.0, PAGE, 1), (5, 0.0, BOX, 0), (6, 0.0, BOX, 0), (9, 0.0, BOX, 0)),
+    ((3, 0.0, BOX, 0), (2, 1.0, PAGE, 0), (4, 0.0, BOX, 0), (3, 0.0, BOX, 0)),
+    ((30, 0.0, ARTICLE, 1), (8, 0.0, BOX, 0), (4, 0.0, BOX, 0)),
+    ((4, 0.0, BOX, 1), (30, 0.0, PAGE, 1), (6, 0.0, BOX, 1), (45, 0.0, PAGE, 1), (8, 0.0, BOX, 1), (25, 0.0, PAGE, 1), (7, 0.0, BOX, 0)),
+    # The same parts within an article, with a box for sharing and one of links.
+    ((4, 0.0, BOX, 1), (48, 0.0, ARTICLE, 1), (2, 0.0, ARTICLE, 1), (40, 0.1, ARTICLE, 1), (3, 0.0, BOX, 0), (4, 1.0, BOX, 0), (5, 1.0, BOX, 0),
+     (7, 1.0, BOX, 0)),
 )
 
 
@@ -163,8 +233,8 @@ def block_tree() -> tuple | bool:
     rows, main = [], []
     for page in LABELLED_PAGES:
         around = [(0, 0.0), *((words, links) for words, links, *_ in page), (0, 0.0)]
-        for k, (words, links, article, side, label) in enumerate(page):
-            rows.append((words, links, *around[k], *around[k + 2], article, side))
+        for k, (words, links, place, label) in enumerate(page):
+            rows.append((words, links, *around[k], *around[k + 2], place))
             main.append(label)
     return _grow(np.array(rows, float), np.array(main, bool))
 
@@ -183,13 +253,13 @@ def extract(pages: DataFrame) -> DataFrame:
     text, gives an empty text.  Other columns are ignored.
     """
 
-    @F.pandas_udf("array<struct<text: string, words: int, links: double, article: int, side: int>>")
+    @F.pandas_udf("array<struct<text: string, words: int, links: double, place: int>>")
     def blocks(html: pd.Series) -> pd.Series:
         return html.map(lambda page: text_blocks(page) if page else [])
 
     def is_main(block: Column, position: Column) -> Column:
         before, after = F.get("blocks", position - 1), F.get("blocks", position + 1)
-        features = {name: block[name] for name in ("words", "links", "article", "side")}
+        features = {name: block[name] for name in ("words", "links", "place")}
         for where, other in (("before", before), ("after", after)):
             for name in ("words", "links"):
                 features[f"{name}_{where}"] = F.coalesce(other[name], F.lit(0))
