@@ -168,7 +168,7 @@ LABELLED_PAGES = (
     ((2, 1.0, SIDE, 0), (3, 0.0, ARTICLE, 1), (4, 0.0, ARTICLE, 1), (6, 0.0, SIDE, 0)),
     # An article of one word, and one with a linked source.
     ((30, 0.0, SIDE, 0), (1, 0.0, ARTICLE, 1), (30, 0.2, SIDE, 0)),
-    ((5, 0.0, ARTICLE, 1), (80, 0.05, ARTICLE, 1), (12, 0.4, ARTICLE, 1), (3, 1.0, ARTICLE, 0), (4, 1.0, ARTICLE, 0), (3, 1.0, ARTICLE, 0),
+    ((5, 0.0, ARTICLE, 1), (80, 0.05, ARTICLE, 1), (12, 0.4, ARTICLE, 1), (3, 1.0, ARTICLE, 1), (4, 1.0, ARTICLE, 1), (3, 1.0, ARTICLE, 1),
      (9, 0.0, SIDE, 0)),
     # Pages without an article element: long text with a title, and a menu of plain blocks.
     ((1, 1.0, PAGE, 0), (2, 1.0, PAGE, 0), (2, 1.0, PAGE, 0), (6, 0.0, PAGE, 1), (55, 0.0, PAGE, 1), (70, 0.03, PAGE, 1), (24, 0.0, PAGE, 1),
@@ -182,6 +182,18 @@ LABELLED_PAGES = (
     ((4, 0.0, PAGE, 1), (6, 0.0, PAGE, 1), (5, 0.0, PAGE, 1), (7, 0.0, PAGE, 1), (3, 0.0, PAGE, 1)),
     ((1, 1.0, PAGE, 0), (2, 0.0, PAGE, 1), (8, 0.0, PAGE, 1), (4, 0.0, PAGE, 1), (2, 1.0, PAGE, 0)),
     ((5, 0.0, ARTICLE, 1), (9, 0.0, ARTICLE, 1), (3, 0.0, ARTICLE, 1), (8, 0.0, ARTICLE, 1), (2, 0.0, SIDE, 0)),
+    # Articles keep all of their own blocks: linked sources and lists, and short lines before them or at the end.
+    ((4, 0.0, ARTICLE, 1), (9, 1.0, ARTICLE, 1), (3, 0.0, ARTICLE, 1), (2, 1.0, ARTICLE, 1), (5, 1.0, ARTICLE, 1), (1, 1.0, ARTICLE, 1),
+     (4, 0.0, ARTICLE, 1), (2, 1.0, SIDE, 0)),
+    ((2, 1.0, PAGE, 0), (6, 1.0, ARTICLE, 1), (50, 0.0, ARTICLE, 1), (20, 0.8, ARTICLE, 1), (6, 0.0, ARTICLE, 1), (30, 0.6, ARTICLE, 1),
+     (2, 0.0, ARTICLE, 1), (3, 1.0, PAGE, 0)),
+    ((7, 0.5, ARTICLE, 1), (3, 0.0, ARTICLE, 1), (4, 0.0, ARTICLE, 1), (8, 0.7, ARTICLE, 1), (40, 0.0, ARTICLE, 1), (5, 0.0, ARTICLE, 1),
+     (1, 0.0, ARTICLE, 1)),
+    # A short last sentence before a footer of links.
+    ((2, 1.0, PAGE, 0), (44, 0.0, PAGE, 1), (4, 0.0, PAGE, 1), (3, 1.0, PAGE, 0), (2, 1.0, PAGE, 0)),
+    ((2, 1.0, PAGE, 0), (60, 0.0, PAGE, 1), (2, 0.0, PAGE, 1), (4, 1.0, PAGE, 0)),
+    ((30, 0.0, PAGE, 1), (3, 0.0, PAGE, 1), (1, 1.0, PAGE, 0), (2, 1.0, PAGE, 0)),
+    ((28, 0.1, PAGE, 1), (6, 0.0, PAGE, 1), (9, 0.9, PAGE, 0), (2, 1.0, PAGE, 0)),
     # A plain page of text alone.
     ((20, 0.0, PAGE, 1), (18, 0.0, PAGE, 1), (4, 0.0, PAGE, 1), (22, 0.0, PAGE, 1)),
     # Side parts of any length right before and after long text, some of which has many links.
