@@ -101,8 +101,9 @@ def fit(labelled: DataFrame, per_language: int = 300, at_most: int = 1500) -> La
     """
     rows = labelled.where("text is not null and lang is not null and doc_id is not null")
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    untaught = LanguageModel((), (), np.zeros((FEATURES + 1, 0), np.float32))
     if not sizes:
-        return LanguageModel((), (), np.zeros((FEATURES + 1, 0), np.float32))
+        return untaught
     wanted = min(per_language, max(at_most // len(sizes), 1))
     share = F.coalesce(*(F.when(F.col("lang") == lang, wanted / n) for lang, n in sizes.items()))
 
@@ -115,6 +116,8 @@ def fit(labelled: DataFrame, per_language: int = 300, at_most: int = 1500) -> La
 
     sample = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003).select("lang", "text").limit(at_most)
     learned = sample.mapInPandas(profiles, "lang string, profile binary").toPandas()
+    if learned.empty:
+        return untaught
     x = np.frombuffer(b"".join(learned["profile"]), np.float32).reshape(-1, FEATURES)
     x = np.column_stack([x, np.ones(len(x), np.float32)])
     lang = learned["lang"].to_numpy()
@@ -162,8 +165,14 @@ def identify(docs: DataFrame) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """The documents that are in some language, with ``lang`` set to the predicted one."""
+    """The documents that are in some language, with ``lang`` set to the predicted one.
+
+    Null and letterless texts go.  When there is no labelled text to learn from, all
+    others stay with their own ``lang``.
+    """
     model = fit(docs.where(~held_out()))
+    if not model.families:
+        return docs.where(text_or_empty().rlike(r"\p{L}"))
     return (
         docs.withColumn("_p", predicted(model, text_or_empty()))
         .where(F.col("_p.lang_pred") != UNDETERMINED)
