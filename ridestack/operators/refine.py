@@ -16,17 +16,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridestack.functions import calendar_parts, normalize_label, part_of_day_order, timestamp_value, weekend_flag
-from ridestack.schemas import BRONZE_SCHEMA, SILVER_SCHEMA, SOURCE_SCHEMA, column_names
+from ridestack.schemas import BRONZE_SCHEMA, LOAD_ID, SILVER_SCHEMA, SOURCE_SCHEMA, column_names
 
 # Columns that a Silver row must have; a null in any of them rejects the row.
 GATE_COLUMNS = ("date", "pickup_geom", "dropoff_geom")
 
 
 def bronze_ingest(source: DataFrame, at: datetime | None, source_label: str) -> DataFrame:
-    """Source rows unchanged, plus ``_ingested_at`` = at and ``_source`` = source_label."""
-    columns = column_names(SOURCE_SCHEMA)
+    """Source rows unchanged, plus ``_ingested_at`` = at and ``_source`` = source_label.
+
+    The declared columns come first, then any others the source has.
+    """
+    declared = column_names(SOURCE_SCHEMA)
+    others = [name for name in source.columns if name.lower() not in declared]
+    if taken := {name.lower() for name in others} & {*column_names(BRONZE_SCHEMA), LOAD_ID}:
+        raise ValueError(f"the source has columns with names that Bronze needs itself: {', '.join(sorted(taken))}")
     return source.select(
-        *columns,
+        *declared,
+        *(F.col(f"`{name.replace('`', '``')}`") for name in others),
         timestamp_value(at).alias("_ingested_at"),
         F.lit(source_label).cast("string").alias("_source"),
     )

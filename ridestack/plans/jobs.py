@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from ridestack.operators import audits, layout, refine, summaries
 from ridestack.plans import refresh
-from ridestack.schemas import BRONZE_SCHEMA, FULL_BUILD_BATCH, LINEAGE_FIELDS
+from ridestack.schemas import BRONZE_SCHEMA, FULL_BUILD_BATCH, LINEAGE_FIELDS, SOURCE_SCHEMA
 from ridestack.sources.rides import read_appends, read_as_stored, read_rides, read_storage_files
 from ridestack.sources.warehouse import BRONZE, DAILY, PATTERN, SILVER, WEEKEND, Warehouse
 from ridestack.streaming.feed import deliver_change_feed
@@ -100,7 +100,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten raw source rows."""
-    return audits.preview(read_rides(spark, data_dir), 10)
+    return audits.preview(read_rides(spark, data_dir).select(*SOURCE_SCHEMA.names), 10)
 
 
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,12 +118,12 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace Bronze with the stamped source rows and return the stored table."""
-    return _with_bronze(spark, data_dir).read(BRONZE)
+    return _with_bronze(spark, data_dir).read(BRONZE).select(*BRONZE_SCHEMA.names)
 
 
 def bronze_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five Bronze rows with their lineage columns."""
-    return audits.preview(_bronze(spark, data_dir), 5)
+    return audits.preview(_bronze(spark, data_dir).select(*BRONZE_SCHEMA.names), 5)
 
 
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ def append_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after the full load and one appended load of ``ride_appends``."""
-    return _with_bronze(spark, data_dir, appended=True).read(BRONZE)
+    return _with_bronze(spark, data_dir, appended=True).read(BRONZE).select(*BRONZE_SCHEMA.names)
 
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:

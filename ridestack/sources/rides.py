@@ -2,10 +2,13 @@
 
 A folder of source tables holds one Parquet dataset per table, named
 ``<table>.parquet``.  Every reader declares its schema, so that a source whose
-types drift fails at read time instead of leaking into Bronze.
+types drift fails at read time instead of leaking into Bronze.  Columns that the
+rides have beyond the declared ones are read as stored.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ridestack.schemas import BRONZE_SCHEMA, SOURCE_SCHEMA, STORAGE_FILES_SCHEMA
 
@@ -16,8 +19,24 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_rides(spark: SparkSession, data_dir: str, table: str = "taxi_rides") -> DataFrame:
-    """The source snapshot of rides: seven columns, every one nullable."""
-    return spark.read.schema(SOURCE_SCHEMA).parquet(table_path(data_dir, table))
+    """The source snapshot of rides: the seven declared columns, then any others; every one nullable.
+
+    Fails if a declared column is missing.
+    """
+    path = table_path(data_dir, table)
+    try:
+        # Newer files may have columns that older ones lack.
+        stored = spark.read.option("mergeSchema", True).parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        # A table without files has no rows and no further columns.
+        stored = SOURCE_SCHEMA
+    declared, given = ({name.lower() for name in schema.names} for schema in (SOURCE_SCHEMA, stored))
+    if missing := declared - given:
+        raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
+    others = [field for field in stored.fields if field.name.lower() not in declared]
+    return spark.read.schema(StructType(SOURCE_SCHEMA.fields + others)).parquet(path)
 
 
 def read_appends(spark: SparkSession, data_dir: str, table: str = "ride_appends") -> DataFrame:

@@ -29,8 +29,11 @@ from ridestack.schemas import (
     BRONZE_STORED_SCHEMA,
     DAILY_SUMMARY_SCHEMA,
     HOURLY_PATTERN_SCHEMA,
+    LINEAGE_FIELDS,
+    LOAD_ID,
     SILVER_SCHEMA,
     SILVER_STORED_SCHEMA,
+    SOURCE_SCHEMA,
     WEEKEND_VS_WEEKDAY_SCHEMA,
     column_names,
 )
@@ -189,7 +192,9 @@ class Warehouse:
     ) -> TableVersion:
         """Write ``df`` as a new complete version of ``table`` without making it current yet."""
         version, path = self.new_version_path(table)
-        writer = df.select(*column_names(_STORED[table])).write.mode("errorifexists")
+        declared = df.select(*column_names(_STORED[table]))
+        # Bronze keeps whatever further columns the source has; the other tables have fixed ones.
+        writer = (df if table == BRONZE else declared).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -221,10 +226,24 @@ class Warehouse:
 
     def read_version(self, entry: TableVersion, stored: bool = False) -> DataFrame:
         """One version of a table, recorded or not; with ``stored`` its storage columns too."""
-        schema = _STORED[entry.table_name]
+        schema, public = _STORED[entry.table_name], _PUBLIC[entry.table_name]
+        if entry.table_name == BRONZE:
+            public = self._bronze_schema(entry)
+            schema = StructType([*public.fields, schema[LOAD_ID]])
         df = self.spark.read.schema(schema).parquet(entry.path)
-        columns = column_names(schema if stored else _PUBLIC[entry.table_name])
-        return df.select(*columns)
+        return df if stored else df.drop(LOAD_ID) if entry.table_name == BRONZE else df.select(*column_names(public))
+
+    def _bronze_schema(self, entry: TableVersion) -> StructType:
+        """Bronze's columns with those beyond the declared ones, which only the full load can have."""
+        try:
+            given = self.spark.read.parquet(f"{entry.path}/{LOAD_ID}=0").schema
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            # A full load without rows leaves no files.
+            return BRONZE_SCHEMA
+        others = [field for field in given.fields if field.name not in BRONZE_SCHEMA.names]
+        return StructType([*SOURCE_SCHEMA.fields, *others, *LINEAGE_FIELDS])
 
     def read_stored(self, table: str) -> DataFrame:
         """The current version with its storage columns (load and feed-batch numbers)."""

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridestack.operators import audits, refine, summaries
-from ridestack.plans import refresh
+from ridestack.plans import jobs, refresh
+from ridestack.schemas import BRONZE_SCHEMA
+from ridestack.sources.rides import read_rides
 from ridestack.sources.warehouse import BRONZE, DAILY, PATTERN, SILVER, WEEKEND, Warehouse
 from tests.conftest import AT, INCREMENT_RIDES, LATER, as_load
 
@@ -32,6 +34,22 @@ def test_full_refresh_counts_and_audits(spark, edge_source):
     assert refine.gate_rejects(wh.read(BRONZE)).count() + wh.read(SILVER).count() == 14
 
 
+def test_bronze_keeps_columns_that_the_source_gained(spark, edge_source, tmp_path):
+    edge_source.write.parquet(f"{tmp_path}/taxi_rides.parquet")
+    wider = edge_source.withColumn("surcharge", F.col("day") / 4).withColumn("raw.label", F.col("part_of_day"))
+    wider.write.mode("append").parquet(f"{tmp_path}/taxi_rides.parquet")
+    wh = Warehouse.create(spark, "test")
+    refresh.full_refresh(wh, read_rides(spark, str(tmp_path)), AT, "EVENTS")
+    refresh.append_to_bronze(wh, as_load(spark, INCREMENT_RIDES))
+    bronze = wh.read(BRONZE)
+    assert bronze.columns == [*edge_source.columns, "surcharge", "raw.label", "_ingested_at", "_source"]
+    assert bronze.count() == 2 * 14 + len(INCREMENT_RIDES) and bronze.where("surcharge = day / 4").count() == 14
+    assert jobs.bronze_ingest(spark, str(tmp_path)).columns == BRONZE_SCHEMA.names
+    edge_source.drop("day").write.parquet(f"{tmp_path}/short.parquet")
+    with pytest.raises(ValueError, match="day"):
+        read_rides(spark, str(tmp_path), "short")
+
+
 def test_daily_summary_rows(spark, edge_source):
     wh, _ = _full(spark, edge_source)
     got = {
