@@ -59,7 +59,8 @@ def _pattern(silver: str, refreshed: str) -> str:
         CAST(count(trip_id) AS BIGINT) AS total_trips,
         CAST(((count(trip_id) * 20000 + {weekday_trips}) // nullif(2 * {weekday_trips}, 0)) / 100.0 AS DOUBLE) AS pct_of_day,
         {refreshed} AS gold_refreshed_at
-    FROM ({silver}) AS silver WHERE day_of_week IS NOT NULL GROUP BY ALL"""
+    FROM ({silver}) AS silver WHERE day_of_week IS NOT NULL
+    GROUP BY day_of_week, part_of_day, part_of_day_order, is_weekend"""
 
 
 def _weekend(silver: str, refreshed: str) -> str:
