@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridestack.llm import byte_pairs, chat, exact, language, licences, main_text, neighbours, packing, simhash, token_files
+from ridestack.llm import byte_pairs, chat, exact, language, licences, main_text, merkle, neighbours, packing, simhash, token_files
 
 SEQUENCE_TOKENS = 1024
 PACKING_END_ID = 2
@@ -94,3 +94,18 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The licence notices in all documents, with the family of each."""
     return licences.scan(table(spark, folder, "documents"))
+
+
+def manifest_check(docs: DataFrame) -> DataFrame:
+    """A manifest of the documents, and whether the received copy of each one agrees with it.
+
+    The copy's text is in the column ``received_text``; its other columns are taken as they are.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    leaves = docs.select(
+        "doc_id", "source", merkle.row_digest(*fields, "text").alias("leaf"), merkle.row_digest(*fields, "received_text").alias("received")
+    )
+    checked = merkle.prove(leaves, "leaf", group="source", order="doc_id").withColumn("folded_root", merkle.folded_root("received", "proof"))
+    return checked.select(
+        "doc_id", "leaf", "subroot", "root", merkle.proof_digest("proof").alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
