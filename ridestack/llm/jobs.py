@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridestack.llm import byte_pairs, chat, exact, language, licences, main_text, merkle, neighbours, packing, simhash, token_files
+from ridestack.llm import byte_pairs, chat, divergence, exact, language, licences, main_text, merkle, neighbours, packing, simhash, token_files
 
 SEQUENCE_TOKENS = 1024
 PACKING_END_ID = 2
@@ -109,3 +109,8 @@ def manifest_check(docs: DataFrame) -> DataFrame:
     return checked.select(
         "doc_id", "leaf", "subroot", "root", merkle.proof_digest("proof").alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
     )
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's use of terms is from the other sources of its language, and its most typical terms."""
+    return divergence.source_divergence(table(spark, folder, "documents"))
