@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridestack.llm import byte_pairs, chat, divergence, exact, language, licences, main_text, merkle, neighbours, packing, simhash, token_files
+from ridestack.llm import byte_pairs, chat, divergence, exact, language, licences, main_text, merkle, neighbours, packing, simhash, token_files, toxicity
 
 SEQUENCE_TOKENS = 1024
 PACKING_END_ID = 2
@@ -114,3 +114,8 @@ def manifest_check(docs: DataFrame) -> DataFrame:
 def source_differences(spark: SparkSession, folder: str) -> DataFrame:
     """How far each source's use of terms is from the other sources of its language, and its most typical terms."""
     return divergence.source_divergence(table(spark, folder, "documents"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is, also where words are disguised."""
+    return toxicity.toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"))
