@@ -19,9 +19,10 @@ distinct key values, never by the number of rides.  Keys compare by date
 first, then weekday text in binary order.
 """
 
+import re
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 CLUSTER_KEYS = ("trip_date", "day_of_week")
@@ -95,6 +96,23 @@ def stored_file_ranges(stored: DataFrame, table_name: str) -> DataFrame:
     )
 
 
+def stored_sizes(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """Per Parquet folder, by its last name: rows, data files and their bytes.
+
+    Lists the files without opening them; rows come from their footers.
+    """
+    if not folders:
+        return spark.createDataFrame([], "folder string, files bigint, size_bytes bigint, nb_rows bigint")
+    names = "|".join(re.escape(folder.rsplit("/", 1)[-1]) for folder in folders)
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").load(folders)
+    files = listing.select(F.regexp_extract("path", f"/({names})/", 1).alias("folder"), "length")
+    # No stored column is asked for, so that only the number of rows is read.
+    stored = spark.read.schema("no_column int").option("recursiveFileLookup", True).parquet(*folders)
+    rows = stored.groupBy(F.regexp_extract("_metadata.file_path", f"/({names})/", 1).alias("folder")).agg(F.count("*").alias("nb_rows"))
+    sizes = files.groupBy("folder").agg(F.count("*").alias("files"), F.sum("length").alias("size_bytes"))
+    return sizes.join(rows, "folder", "left")
+
+
 def _takes_part() -> Column:
     return (
         F.col("min_trip_date").isNotNull()

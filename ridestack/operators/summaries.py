@@ -194,3 +194,45 @@ def key_insights(daily: DataFrame) -> DataFrame:
         _first_by("day_of_week", -F.col("average"), F.col("day_of_week")).alias("top_average_day_of_week"),
         F.max(F.when(named, F.col("average"))).cast("double").alias("top_average_trips_per_day"),
     )
+
+
+def daily_trips_trend(daily: DataFrame, days: int = 7) -> DataFrame:
+    """Per date: its trips, those of the last ``days`` calendar days, and the change on the date so many days earlier.
+
+    Dates without rows add nothing; a change on a missing date or on no trips is
+    null.  The window runs over one row per date, not over rides.
+    """
+    dates = daily.where("trip_date IS NOT NULL").groupBy("trip_date").agg(F.sum("total_trips").alias("total_trips"))
+    by_day = Window.orderBy(F.unix_date("trip_date"))
+    earlier = F.col("week_earlier_trips")
+    return (
+        dates.withColumns(
+            {
+                "trips_7_days": F.sum("total_trips").over(by_day.rangeBetween(1 - days, 0)),
+                "week_earlier_trips": F.sum("total_trips").over(by_day.rangeBetween(-days, -days)),
+            }
+        )
+        .withColumn("change_pct", F.when(earlier != 0, 100.0 * (F.col("total_trips") - earlier) / earlier))
+        .orderBy("trip_date")
+    )
+
+
+def weekend_share(weekend: DataFrame, daily: DataFrame, pattern: DataFrame) -> DataFrame:
+    """Per weekend flag: its trips and share in the weekend table, beside the trips of the other two Gold tables.
+
+    ``agrees`` compares with the daily table only; the pattern table leaves out rides without a weekday.
+    """
+    counted = [
+        table.groupBy("is_weekend").agg(F.sum("total_trips").alias(name))
+        for table, name in ((weekend, "total_trips"), (daily, "daily_trips"), (pattern, "pattern_trips"))
+    ]
+    joined = counted[0].join(counted[1], "is_weekend", "full").join(counted[2], "is_weekend", "full").fillna(0)
+    everything = F.sum("total_trips").over(Window.partitionBy())
+    return joined.select(
+        "is_weekend",
+        "total_trips",
+        rounded_percentage(F.col("total_trips"), everything).alias("pct_of_trips"),
+        "daily_trips",
+        "pattern_trips",
+        (F.col("total_trips") == F.col("daily_trips")).alias("agrees"),
+    )

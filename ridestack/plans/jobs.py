@@ -15,14 +15,14 @@ values instead.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridestack.operators import audits, layout, refine, summaries
-from ridestack.plans import refresh
+from ridestack.operators import audits, demand, layout, refine, summaries
+from ridestack.plans import corrections, refresh
 from ridestack.schemas import BRONZE_SCHEMA, FULL_BUILD_BATCH, LINEAGE_FIELDS, SOURCE_SCHEMA
 from ridestack.sources.rides import read_appends, read_as_stored, read_rides, read_storage_files
 from ridestack.sources.warehouse import BRONZE, DAILY, PATTERN, SILVER, WEEKEND, Warehouse
@@ -32,6 +32,9 @@ LOAD_TIME = datetime(2031, 2, 1, 0, 0, tzinfo=timezone.utc)
 HOURLY_RUN_TIME = datetime(2031, 2, 8, 1, 0, tzinfo=timezone.utc)
 REBUILD_TIME = datetime(2031, 2, 8, 2, 0, tzinfo=timezone.utc)
 SOURCE_LABEL = "RIDE_SOURCE"
+# How long after a load the hourly run comes, and the feed that turned out to be faulty.
+HOURLY_RUN_DELAY = timedelta(minutes=30)
+FAULTY_FEED = "TRIP_FEED_BACKFILL"
 # The week the date layout is meant to speed up, and a range across the year end.
 WEEK_START, WEEK_END = "2030-12-01", "2030-12-07"
 YEAR_END_START, YEAR_END_END = "2030-12-24", "2031-01-02"
@@ -41,8 +44,8 @@ SMALL_FILE_BYTES = 1024 * 1024
 # -- building blocks ---------------------------------------------------------
 
 
-def _bronze(spark: SparkSession, data_dir: str, at: datetime = LOAD_TIME) -> DataFrame:
-    return refine.bronze_ingest(read_rides(spark, data_dir), at, SOURCE_LABEL)
+def _bronze(spark: SparkSession, data_dir: str, at: datetime = LOAD_TIME, further_columns: bool = False) -> DataFrame:
+    return refine.bronze_ingest(read_rides(spark, data_dir, further_columns=further_columns), at, SOURCE_LABEL)
 
 
 def _silver(spark: SparkSession, data_dir: str, at: datetime = LOAD_TIME) -> DataFrame:
@@ -51,7 +54,7 @@ def _silver(spark: SparkSession, data_dir: str, at: datetime = LOAD_TIME) -> Dat
 
 def _with_bronze(spark: SparkSession, data_dir: str, appended: bool = False) -> Warehouse:
     wh = Warehouse.create(spark)
-    refresh.publish_bronze(wh, _bronze(spark, data_dir))
+    refresh.publish_bronze(wh, _bronze(spark, data_dir, further_columns=True))
     if appended:
         refresh.append_to_bronze(wh, read_as_stored(spark, data_dir, "ride_appends"))
     return wh
@@ -65,7 +68,7 @@ def _with_silver(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def _after_full_refresh(spark: SparkSession, data_dir: str, at: datetime = LOAD_TIME) -> Warehouse:
     wh = Warehouse.create(spark)
-    refresh.full_refresh(wh, read_rides(spark, data_dir), at, SOURCE_LABEL)
+    refresh.full_refresh(wh, read_rides(spark, data_dir, further_columns=True), at, SOURCE_LABEL)
     return wh
 
 
@@ -254,6 +257,50 @@ def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read(SILVER)
 
 
+def hourly_load_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after a week of hourly operation: each load reaches Bronze alone and a feed run follows it."""
+    wh = _after_full_refresh(spark, data_dir)
+    for _ in refresh.replay_loads(wh, read_as_stored(spark, data_dir, "ride_appends"), "_ingested_at", HOURLY_RUN_DELAY):
+        pass
+    return wh.read(SILVER)
+
+
+def remove_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver with one row per ride after the hourly load; the Gold tables follow."""
+    wh = _after_hourly_run(spark, data_dir)
+    corrections.remove_redeliveries(wh, REBUILD_TIME)
+    return wh.read(SILVER)
+
+
+def repair_calendar_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver with day and weekday columns that follow the trip date; the Gold tables follow."""
+    wh = _after_hourly_run(spark, data_dir)
+    corrections.repair_calendar_labels(wh, REBUILD_TIME)
+    return wh.read(SILVER)
+
+
+def withdraw_feed(spark: SparkSession, data_dir: str, source: str = FAULTY_FEED) -> DataFrame:
+    """Silver without the rows of a faulty feed, which every other layer loses too."""
+    wh = _after_hourly_run(spark, data_dir, gold_tables=(DAILY, PATTERN, WEEKEND))
+    corrections.withdraw_feed(wh, source, REBUILD_TIME)
+    return wh.read(SILVER)
+
+
+def trip_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips between pickup and drop-off areas of a hundredth of a degree."""
+    return demand.trip_flows(_silver(spark, data_dir))
+
+
+def trip_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far rides go, as the crow flies, per weekday and part of day."""
+    return demand.trip_distances(_silver(spark, data_dir))
+
+
+def pickup_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbouring busy pickup areas of a thousandth of a degree, joined into hotspots."""
+    return demand.pickup_hotspots(_silver(spark, data_dir))
+
+
 # -- Gold --------------------------------------------------------------------
 
 
@@ -291,7 +338,7 @@ def key_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every layer from the source; row count of each stored table."""
     wh = Warehouse.create(spark)
-    return refresh.full_refresh(wh, read_rides(spark, data_dir), LOAD_TIME, SOURCE_LABEL)
+    return refresh.full_refresh(wh, read_rides(spark, data_dir, further_columns=True), LOAD_TIME, SOURCE_LABEL)
 
 
 def gold_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,6 +346,17 @@ def gold_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.gold_row_counts(_after_full_refresh(spark, data_dir))
 
 
+def daily_trips_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date of the stored daily Gold table: trips, the last seven days, and the change on a week earlier."""
+    return summaries.daily_trips_trend(_after_hourly_run(spark, data_dir, gold_tables=(DAILY,)).read(DAILY))
+
+
+def gold_weekend_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekend and weekday shares of all trips, and whether the stored Gold tables agree on them."""
+    wh = _after_hourly_run(spark, data_dir, gold_tables=(DAILY,))
+    return summaries.weekend_share(wh.read(WEEKEND), wh.read(DAILY), wh.read(PATTERN))
+
+
 # -- the hourly refresh ------------------------------------------------------
 
 
@@ -355,6 +413,15 @@ def silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.silver_reconciliation(wh.read(SILVER), wh.read(BRONZE))
 
 
+def superseded_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replaced copies of tables left on disk after a rebuild of Silver and Gold."""
+    wh = _after_full_refresh(spark, data_dir)
+    refresh.append_to_bronze(wh, read_as_stored(spark, data_dir, "ride_appends"))
+    refresh.silver_rebuild(wh, REBUILD_TIME)
+    refresh.rebuild_gold(wh, REBUILD_TIME)
+    return refresh.superseded_versions(wh)
+
+
 # -- file layout -------------------------------------------------------------
 
 

@@ -19,9 +19,9 @@ so Silver is scanned once per refresh, not three times.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, Window
@@ -36,6 +36,7 @@ from ridestack.schemas import (
     FULL_BUILD_BATCH,
     LOAD_ID,
     SILVER_PARTITIONS,
+    SILVER_STORED_SCHEMA,
 )
 from ridestack.sources.warehouse import (
     ALL_TABLES,
@@ -172,7 +173,7 @@ def _number_loads(batch: DataFrame, load_column: str, first: int) -> tuple[DataF
 # -- Silver ------------------------------------------------------------------
 
 
-def _write_silver(wh: Warehouse, silver: DataFrame, feed_start_load: int) -> TableVersion:
+def write_silver(wh: Warehouse, silver: DataFrame, feed_start_load: int) -> TableVersion:
     version, _ = wh.new_version_path(SILVER)
     checkpoint = f"{wh.root}/_checkpoints/silver-feed-v{version:06d}"
     rows = silver.withColumn(FEED_BATCH, F.lit(FULL_BUILD_BATCH).cast("bigint")).hint("rebalance", "trip_date")
@@ -183,7 +184,7 @@ def _write_silver(wh: Warehouse, silver: DataFrame, feed_start_load: int) -> Tab
 
 def publish_silver(wh: Warehouse, silver: DataFrame, feed_start_load: int) -> TableVersion:
     """Replace Silver with full-build rows and start a new change-feed position after ``feed_start_load``."""
-    entry = _write_silver(wh, silver, feed_start_load)
+    entry = write_silver(wh, silver, feed_start_load)
     wh.record(entry)
     return entry
 
@@ -206,6 +207,16 @@ def incremental_silver(
     return appender.batches
 
 
+def replay_loads(wh: Warehouse, batch: DataFrame, load_column: str, delay: timedelta) -> Iterator[list[int]]:
+    """Append a backlog load by load and run the feed after each, as the hourly jobs would have done.
+
+    A load's run has the time in ``load_column`` plus ``delay``.  Yields each run's micro-batches.
+    """
+    times = [row[0] for row in batch.select(load_column).distinct().orderBy(F.col(load_column).asc_nulls_first()).collect()]
+    for _, loaded_at in zip(append_one_by_one(wh, batch, load_column), times):
+        yield incremental_silver(wh, at=None if loaded_at is None else _in_utc(loaded_at) + delay)
+
+
 def start_incremental_silver(wh: Warehouse, gate: bool = False, every: str = "60 minutes") -> StreamingQuery:
     """Keep the feed running: every ``every``, move the loads that arrived into Silver.
 
@@ -245,6 +256,29 @@ def silver_rebuild(wh: Warehouse, at: datetime | None = None) -> TableVersion:
     return publish_silver(wh, refine.silver_build(bronze, at), last_load)
 
 
+def rewrite_silver(wh: Warehouse, change: Callable[[DataFrame], DataFrame]) -> TableVersion:
+    """Replace Silver by what ``change`` makes of its stored rows, storage columns included.
+
+    The old version stays current until the new one is complete, and Silver's feed goes
+    on from where it stands.  Batches that a running feed adds to the old version until
+    the switch are changed and carried over right after it.
+    """
+    old = wh.refreshed().require(SILVER)
+    last = _last_feed_batch(wh.read_version(old, stored=True))
+    _, path = wh.new_version_path(SILVER)
+
+    def write(rows: DataFrame) -> None:
+        writer = change(rows).select(*column_names(SILVER_STORED_SCHEMA)).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy(*SILVER_PARTITIONS).parquet(path)
+
+    write(wh.read_version(old, stored=True).where(F.col(FEED_BATCH) <= last))
+    entry = wh.repoint(SILVER, path)
+    late = wh.read_version(old, stored=True).where(F.col(FEED_BATCH) > last)
+    if not late.isEmpty():
+        write(late)
+    return entry
+
+
 def cluster_silver(wh: Warehouse) -> TableVersion:
     """Rewrite Silver clustered on (trip_date, day_of_week) into a new folder, then switch to it.
 
@@ -254,24 +288,17 @@ def cluster_silver(wh: Warehouse) -> TableVersion:
     again.  Newer batches keep their folders, so the daily upsert still finds
     them, and a batch a crash left uncommitted (always newer than any the
     daily table includes) is still replaced exactly when the feed replays it.
-    The old version stays current until the new one is complete.
     """
-    wh.refreshed()
-    absorbed = _absorbed_batch(wh)
+    absorbed = _absorbed_batch(wh.refreshed())
     absorbed = FULL_BUILD_BATCH if absorbed is None else absorbed
     batch = F.col(FEED_BATCH)
     folded = F.when(batch <= F.lit(absorbed), F.lit(FULL_BUILD_BATCH).cast("bigint")).otherwise(batch)
-    while True:
-        before = _last_feed_batch(wh.read_stored(SILVER))
-        _, path = wh.new_version_path(SILVER)
-        clustered = layout.cluster_rows(
-            wh.read_stored(SILVER).withColumn(FEED_BATCH, folded),
-            layout.CLUSTER_KEYS, partition_columns=SILVER_PARTITIONS, spread=layout.row_spread(),
-        )
-        clustered.write.mode("errorifexists").partitionBy(*SILVER_PARTITIONS).parquet(path)
-        # A running feed may have added a batch to the old folder meanwhile.
-        if _last_feed_batch(wh.read_stored(SILVER)) == before:
-            return wh.repoint(SILVER, path)
+    return rewrite_silver(
+        wh,
+        lambda rows: layout.cluster_rows(
+            rows.withColumn(FEED_BATCH, folded), layout.CLUSTER_KEYS, partition_columns=SILVER_PARTITIONS, spread=layout.row_spread()
+        ),
+    )
 
 
 # -- Gold --------------------------------------------------------------------
@@ -289,6 +316,11 @@ def _absorbed_batch(wh: Warehouse) -> int | None:
     return daily.absorbed_batch
 
 
+def _in_utc(moment: datetime) -> datetime:
+    """A collected timestamp, which has the local time of this process, with its zone."""
+    return moment.astimezone(timezone.utc)
+
+
 def _last_feed_batch(stored_silver: DataFrame) -> int:
     value = stored_silver.agg(F.max(FEED_BATCH)).first()[0]
     return FULL_BUILD_BATCH if value is None else int(value)
@@ -405,6 +437,31 @@ def daily_summary_upsert(wh: Warehouse, at: datetime | None = None) -> bool:
 # -- Reports -----------------------------------------------------------------
 
 
+def superseded_versions(wh: Warehouse) -> DataFrame:
+    """Complete copies of tables that a later copy replaced: rows, data files and bytes still on disk.
+
+    ``version`` counts a table's complete copies from 1.  Appends and bookkeeping
+    entries are no copies.  Rows are counted from the files' footers; nothing is changed.
+    """
+    history = wh.history()
+    copies = (
+        history.groupBy("table_name", "path")
+        .agg(F.min("seq").alias("first"))
+        .withColumn("version", F.row_number().over(Window.partitionBy("table_name").orderBy("first")))
+    )
+    current = history.groupBy("table_name").agg(F.max_by("path", "seq").alias("path"))
+    replaced = copies.join(current, ["table_name", "path"], "left_anti").checkpoint(eager=True)
+    paths = [row.path for row in replaced.select("path").collect()]
+    names = F.split(F.upper("table_name"), r"\.")
+    listed = replaced.join(layout.stored_sizes(wh.spark, paths), F.element_at(F.split("path", "/"), -1) == F.col("folder"), "left")
+    return listed.select(
+        names[0].alias("layer"),
+        names[1].alias("table_name"),
+        "version",
+        *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in ("nb_rows", "files", "size_bytes")],
+    )
+
+
 def layer_row_counts(wh: Warehouse, tables: Iterable[str] = ALL_TABLES) -> DataFrame:
     """(layer, table_name, nb_rows) of every stored table, GOLD first, then BRONZE and SILVER."""
     entries = [(table_label(t), wh.read(t)) for t in tables]
@@ -432,7 +489,7 @@ def full_refresh(wh: Warehouse, source: DataFrame, at: datetime | None, source_l
     the same tables.
     """
     bronze = _write_bronze(wh, refine.bronze_ingest(source, at, source_label))
-    silver = _write_silver(wh, refine.silver_build(wh.read_version(bronze), at), FULL_LOAD)
+    silver = write_silver(wh, refine.silver_build(wh.read_version(bronze), at), FULL_LOAD)
     gold = _write_gold(wh, silver, at, list(GOLD_TABLES), FULL_BUILD_BATCH)
     wh.record(bronze, silver, *gold)
     return layer_row_counts(wh)
@@ -456,6 +513,9 @@ __all__ = [
     "publish_bronze",
     "publish_silver",
     "rebuild_gold",
+    "replay_loads",
+    "rewrite_silver",
     "silver_rebuild",
     "start_incremental_silver",
+    "superseded_versions",
 ]

@@ -44,6 +44,10 @@ BRONZE_SCHEMA = StructType(SOURCE_SCHEMA.fields + LINEAGE_FIELDS)
 LOAD_ID = "_load_id"
 BRONZE_STORED_SCHEMA = StructType(BRONZE_SCHEMA.fields + [StructField(LOAD_ID, LongType(), True)])
 
+# Lines of staged files that are no rides, stored by the micro-batch that read them.
+STAGED_BATCH = "_staged_batch"
+UNREADABLE_LINES_SCHEMA = _schema(("file", StringType()), ("line", StringType()), ("set_aside_at", TimestampType()))
+
 SILVER_SCHEMA = _schema(
     ("trip_id", LongType()),
     ("trip_date", DateType()),

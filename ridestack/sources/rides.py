@@ -18,15 +18,15 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
-def read_rides(spark: SparkSession, data_dir: str, table: str = "taxi_rides") -> DataFrame:
-    """The source snapshot of rides: the seven declared columns, then any others; every one nullable.
+def read_rides(spark: SparkSession, data_dir: str, table: str = "taxi_rides", further_columns: bool = False) -> DataFrame:
+    """The source snapshot of rides: the seven declared columns, every one nullable.
 
-    Fails if a declared column is missing.
+    With ``further_columns`` any others follow; as newer files may have more of them, this
+    opens every file before the query starts.  Fails if a declared column is missing.
     """
     path = table_path(data_dir, table)
     try:
-        # Newer files may have columns that older ones lack.
-        stored = spark.read.option("mergeSchema", True).parquet(path).schema
+        stored = spark.read.option("mergeSchema", further_columns).parquet(path).schema
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
@@ -35,6 +35,8 @@ def read_rides(spark: SparkSession, data_dir: str, table: str = "taxi_rides") ->
     declared, given = ({name.lower() for name in schema.names} for schema in (SOURCE_SCHEMA, stored))
     if missing := declared - given:
         raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
+    if not further_columns:
+        return spark.read.schema(SOURCE_SCHEMA).parquet(path)
     others = [field for field in stored.fields if field.name.lower() not in declared]
     return spark.read.schema(StructType(SOURCE_SCHEMA.fields + others)).parquet(path)
 

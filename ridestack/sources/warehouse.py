@@ -34,6 +34,7 @@ from ridestack.schemas import (
     SILVER_SCHEMA,
     SILVER_STORED_SCHEMA,
     SOURCE_SCHEMA,
+    UNREADABLE_LINES_SCHEMA,
     WEEKEND_VS_WEEKDAY_SCHEMA,
     column_names,
 )
@@ -43,6 +44,8 @@ SILVER = "silver.clean_taxi_rides"
 DAILY = "gold.daily_trip_summary"
 PATTERN = "gold.hourly_pattern"
 WEEKEND = "gold.weekend_vs_weekday"
+# Filled by staged files only, so not among the tables that every refresh builds.
+UNREADABLE = "bronze.unreadable_lines"
 GOLD_TABLES = (DAILY, PATTERN, WEEKEND)
 ALL_TABLES = (BRONZE, SILVER, DAILY, PATTERN, WEEKEND)
 
@@ -53,6 +56,7 @@ _STORED = {
     DAILY: DAILY_SUMMARY_SCHEMA,
     PATTERN: HOURLY_PATTERN_SCHEMA,
     WEEKEND: WEEKEND_VS_WEEKDAY_SCHEMA,
+    UNREADABLE: UNREADABLE_LINES_SCHEMA,
 }
 _PUBLIC = {
     BRONZE: BRONZE_SCHEMA,
@@ -60,6 +64,7 @@ _PUBLIC = {
     DAILY: DAILY_SUMMARY_SCHEMA,
     PATTERN: HOURLY_PATTERN_SCHEMA,
     WEEKEND: WEEKEND_VS_WEEKDAY_SCHEMA,
+    UNREADABLE: UNREADABLE_LINES_SCHEMA,
 }
 
 _CATALOG_SCHEMA = StructType(
@@ -132,9 +137,8 @@ class Warehouse:
         if self._versions is None:
             try:
                 # One row per table reaches the driver, however long the catalog has grown.
-                catalog = self.spark.read.schema(_CATALOG_SCHEMA).parquet(f"{self.root}/_catalog")
                 latest = F.max_by(F.struct("*"), "seq").alias("latest")
-                rows = catalog.groupBy("table_name").agg(latest).select("latest.*").collect()
+                rows = self.history().groupBy("table_name").agg(latest).select("latest.*").collect()
             except AnalysisException as error:
                 if "PATH_NOT_FOUND" not in str(error) and "Path does not exist" not in str(error):
                     raise
@@ -143,6 +147,10 @@ class Warehouse:
             self._versions = {row.table_name: TableVersion(**{k: row[k] for k in TableVersion.__dataclass_fields__}) for row in rows}
         return self._versions
 
+    def history(self) -> DataFrame:
+        """Every catalog entry ever recorded, in the order of ``seq``."""
+        return self.spark.read.schema(_CATALOG_SCHEMA).parquet(f"{self.root}/_catalog")
+
     def refreshed(self) -> Warehouse:
         """This warehouse with its catalog read anew, to see what other handles recorded."""
         self._versions = None
@@ -258,6 +266,12 @@ class Warehouse:
         entry = self.current(BRONZE)
         return None if entry is None else entry.last_load
 
+    def is_complete(self, folder: str) -> bool:
+        """Whether a write into ``folder`` has finished, by the marker that Spark leaves."""
+        jvm = self.spark.sparkContext._jvm
+        marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+        return marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
     def scratch_path(self, purpose: str) -> str:
         """A fresh folder below the root for a job's own outputs and checkpoints."""
         return f"{self.root}/_work/{purpose}-{uuid.uuid4().hex[:12]}"
