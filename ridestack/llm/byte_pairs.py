@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import duckdb
 import numpy as np
@@ -26,7 +26,7 @@ from ridestack.llm.words import WordCache
 # How texts are split into words before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Letters of the words that one query encodes, and ids that one query decodes.
-ENCODED_LETTERS, DECODED_IDS = 100_000, 1_000_000
+ENCODED_LETTERS, DECODED_IDS = 30_000, 200_000
 
 # ``letters`` holds each word's bytes as tokens: word, pos (unique over all words), token.
 # A pair's order is its rank first and then its position; both fit one number.
@@ -65,39 +65,52 @@ group by text
 """
 
 
+def _database(name: str, rows: pa.Table) -> duckdb.DuckDBPyConnection:
+    db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
+    db.register("rows_in", rows)
+    db.execute(f"create table {name} as select * from rows_in")
+    db.unregister("rows_in")
+    return db
+
+
 class BytePairs:
     """Encoder and decoder for a vocabulary file of base64 tokens and ranks; a token's rank is its id."""
 
     def __init__(self, path: str):
         with open(path, "rb") as lines:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        merges = [
+        self.single = np.array([self.ranks[bytes([b])] for b in range(256)])
+        self.split = regex.compile(SPLIT)
+        self.cache = WordCache(self.encode_pieces)
+
+    # Encoding and decoding run in workers of their own, which load only the table they need.
+
+    @cached_property
+    def merges(self) -> duckdb.DuckDBPyConnection:
+        """A database with the token that each pair of tokens merges to."""
+        pairs = [
             (self.ranks[token[:cut]] << 32 | self.ranks[token[cut:]], rank)
             for token, rank in self.ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in self.ranks and token[cut:] in self.ranks
         ]
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
-        tables = {
-            "merges": pa.table({"pair": [m[0] for m in merges], "token": pa.array([m[1] for m in merges], pa.int64())}),
-            # Bytes as the characters of the same numbers, since SQL joins text but no binary values.
-            "vocabulary": pa.table({"token": pa.array(self.ranks.values(), pa.int64()), "characters": [t.decode("latin-1") for t in self.ranks]}),
-        }
-        for name, rows in tables.items():
-            self.db.register("rows_in", rows)
-            self.db.execute(f"create table {name} as select * from rows_in")
-        self.single = np.array([self.ranks[bytes([b])] for b in range(256)])
-        self.split = regex.compile(SPLIT)
-        self.cache = WordCache(self.encode_pieces)
+        return _database("merges", pa.table({"pair": [p for p, _ in pairs], "token": pa.array([t for _, t in pairs], pa.int64())}))
+
+    @cached_property
+    def vocabulary(self) -> duckdb.DuckDBPyConnection:
+        """A database with each token's bytes, as the characters of the same numbers, since SQL joins text but no binary values."""
+        return _database(
+            "vocabulary", pa.table({"token": pa.array(self.ranks.values(), pa.int64()), "characters": [t.decode("latin-1") for t in self.ranks]})
+        )
 
     def encode_words(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word, four little-endian bytes each."""
         sizes = np.array([len(w) for w in words])
         letters = np.frombuffer(b"".join(words), np.uint8)
-        self.db.register(
+        self.merges.register(
             "letters", pa.table({"word": np.repeat(np.arange(len(words)), sizes), "pos": np.arange(len(letters)), "token": self.single[letters]})
         )
-        found = self.db.execute(ENCODE_SQL).fetchnumpy()
+        found = self.merges.execute(ENCODE_SQL).fetchnumpy()
         ends = np.searchsorted(found["word"], np.arange(len(words)), side="right")
         ids = found["token"].astype("<u4").tobytes()
         return [ids[4 * a : 4 * b] for a, b in zip([0, *ends], ends)]
@@ -121,8 +134,8 @@ class BytePairs:
         """The bytes that each list of ids stands for."""
         sizes = np.array([len(t) // 4 for t in texts], np.int64)
         tokens = np.frombuffer(b"".join(texts), "<u4").astype(np.int64)
-        self.db.register("ids", pa.table({"text": np.repeat(np.arange(len(texts)), sizes), "pos": np.arange(len(tokens)), "token": tokens}))
-        decoded = dict(self.db.execute(DECODE_SQL).fetchall())
+        self.vocabulary.register("ids", pa.table({"text": np.repeat(np.arange(len(texts)), sizes), "pos": np.arange(len(tokens)), "token": tokens}))
+        decoded = dict(self.vocabulary.execute(DECODE_SQL).fetchall())
         return [decoded.get(n, "").encode("latin-1") for n in range(len(texts))]
 
 

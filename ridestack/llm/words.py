@@ -11,8 +11,8 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-# Characters of text that are split into words at a time.
-AT_ONCE = 4_000_000
+# Characters of text that are split into words at a time; splitting takes some 30 bytes for each.
+AT_ONCE = 1_000_000
 # Words that the tokenizer encodes in one call.
 WORDS_PER_CALL = 20_000
 
@@ -66,7 +66,7 @@ class WordCache:
     many have come together, those not used since the last time are forgotten.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], limit: int = 700_000):
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], limit: int = 200_000):
         self.encode_words, self.limit, self.known, self.earlier = encode_words, limit, {}, {}
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
@@ -99,7 +99,11 @@ class WordCache:
         _, offsets, data = ids.buffers()
         cuts = np.frombuffer(offsets, np.int64)[[0, *ends]].tolist()
         data = memoryview(data or b"")
-        return (bytes(data[a:b]) for a, b in zip(cuts, cuts[1:]))
+        found = [bytes(data[a:b]) for a, b in zip(cuts, cuts[1:])]
+        del words, coded, ids, data
+        # Arrow keeps freed memory for later; workers live on, and other stages need it.
+        pa.default_memory_pool().release_unused()
+        return iter(found)
 
 
 @cache
