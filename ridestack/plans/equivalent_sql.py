@@ -342,3 +342,77 @@ TRIP_DAY_MISMATCH_SQL = f"""SELECT trip_date,
 FROM ({SILVER_SQL}) AS silver
 WHERE trip_date IS NOT NULL AND (trip_day IS NULL OR trip_day <> day(trip_date))
 GROUP BY trip_date"""
+
+_RIDE = """trip_id, trip_date, trip_year, trip_month, trip_day, day_of_week, part_of_day,
+    is_weekend, part_of_day_order, pickup_geom, dropoff_geom"""
+
+HOURLY_LOAD_REPLAY_SQL = f"""{SILVER_SQL} UNION ALL
+{_conform('SELECT * FROM ride_appends', "_ingested_at + INTERVAL 30 MINUTE", gated=False)}"""
+
+REMOVE_REDELIVERIES_SQL = f"""WITH silver AS ({INCREMENTAL_SILVER_SQL}),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY {_RIDE} ORDER BY bronze_ingested_at, silver_transformed_at) AS delivery FROM silver)
+SELECT {_RIDE}, bronze_ingested_at, silver_transformed_at FROM numbered WHERE trip_id IS NULL OR delivery = 1"""
+
+REPAIR_CALENDAR_LABELS_SQL = f"""WITH silver AS ({INCREMENTAL_SILVER_SQL}),
+calendar AS (SELECT *, CAST(day(trip_date) AS INTEGER) AS right_day, upper(dayname(trip_date)) AS right_name,
+    isodow(trip_date) >= 6 AS right_flag FROM silver)
+SELECT trip_id, trip_date, trip_year, trip_month, coalesce(right_day, trip_day) AS trip_day,
+    coalesce(right_name, day_of_week) AS day_of_week, part_of_day, coalesce(right_flag, is_weekend) AS is_weekend,
+    part_of_day_order, pickup_geom, dropoff_geom, bronze_ingested_at,
+    CASE WHEN trip_date IS NULL OR (trip_day IS NOT DISTINCT FROM right_day AND day_of_week IS NOT DISTINCT FROM right_name
+        AND is_weekend = right_flag) THEN silver_transformed_at ELSE {REBUILD_TIME} END AS silver_transformed_at
+FROM calendar"""
+
+WITHDRAW_FEED_SQL = f"""{SILVER_SQL} UNION ALL
+{_conform("SELECT * FROM ride_appends WHERE _source IS DISTINCT FROM 'TRIP_FEED_BACKFILL'", HOURLY_RUN_TIME, gated=False)}"""
+
+
+def _coordinate(geometry: str, group: int) -> str:
+    number = r"(-?[0-9]{1,3}(?:\.[0-9]{1,15})?)"
+    pattern = rf"(?i)\A(?:SRID=[0-9]+;)?POINT *\({number} +{number}\)\z"
+    return f"CAST(nullif(regexp_extract({geometry}, '{pattern}', {group}), '') AS DECIMAL(38,15))"
+
+
+_AREAS = ", ".join(
+    f"CAST(floor({_coordinate(f'{end}_geom', group)} * 100) AS INTEGER) AS {end}_{axis}"
+    for end in ("pickup", "dropoff")
+    for group, axis in ((1, "x"), (2, "y"))
+)
+TRIP_FLOWS_SQL = f"""SELECT pickup_x, pickup_y, dropoff_x, dropoff_y, CAST(count(trip_id) AS BIGINT) AS total_trips
+FROM (SELECT trip_id, {_AREAS} FROM ({SILVER_SQL}) AS silver) AS areas
+GROUP BY pickup_x, pickup_y, dropoff_x, dropoff_y"""
+
+TRIP_DISTANCES_SQL = f"""WITH ends AS (
+    SELECT day_of_week, part_of_day, {_coordinate('pickup_geom', 1)} AS x1, {_coordinate('pickup_geom', 2)} AS y1,
+        {_coordinate('dropoff_geom', 1)} AS x2, {_coordinate('dropoff_geom', 2)} AS y2
+    FROM ({SILVER_SQL}) AS silver WHERE trip_id IS NOT NULL),
+trips AS (
+    SELECT day_of_week, part_of_day, 2 * 6371 * asin(sqrt(least(1, pow(sin(radians(CAST(y2 - y1 AS DOUBLE)) / 2), 2)
+        + cos(radians(CAST(y1 AS DOUBLE))) * cos(radians(CAST(y2 AS DOUBLE))) * pow(sin(radians(CAST(x2 - x1 AS DOUBLE)) / 2), 2)))) AS km
+    FROM ends WHERE abs(x1) <= 180 AND abs(x2) <= 180 AND abs(y1) <= 90 AND abs(y2) <= 90
+        AND NOT (x1 = 0 AND y1 = 0) AND NOT (x2 = 0 AND y2 = 0)),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY day_of_week, part_of_day ORDER BY km) AS n,
+        count(*) OVER (PARTITION BY day_of_week, part_of_day) AS total FROM trips)
+SELECT day_of_week, part_of_day, CAST(count(*) AS BIGINT) AS trips, avg(km) AS mean_km,
+    min(km) FILTER (WHERE 100 * n >= 50 * total) AS median_km, min(km) FILTER (WHERE 100 * n >= 95 * total) AS p95_km
+FROM ranked GROUP BY day_of_week, part_of_day"""
+
+DAILY_TRIPS_TREND_SQL = f"""WITH dates AS (
+    SELECT trip_date, CAST(sum(total_trips) AS BIGINT) AS total_trips
+    FROM ({INCREMENTAL_REFRESH_SQL}) AS daily WHERE trip_date IS NOT NULL GROUP BY trip_date)
+SELECT d.trip_date, d.total_trips,
+    (SELECT CAST(sum(w.total_trips) AS BIGINT) FROM dates w WHERE w.trip_date BETWEEN d.trip_date - 6 AND d.trip_date) AS trips_7_days,
+    e.total_trips AS week_earlier_trips,
+    CASE WHEN e.total_trips <> 0 THEN 100.0::DOUBLE * (d.total_trips - e.total_trips) / e.total_trips END AS change_pct
+FROM dates d LEFT JOIN dates e ON e.trip_date = d.trip_date - 7"""
+
+GOLD_WEEKEND_SHARE_SQL = f"""WITH rows AS (
+    SELECT is_weekend, total_trips AS w, 0 AS d, 0 AS p FROM ({WEEKEND_VS_WEEKDAY_SQL}) AS weekend
+    UNION ALL SELECT is_weekend, 0, total_trips, 0 FROM ({INCREMENTAL_REFRESH_SQL}) AS daily
+    UNION ALL SELECT is_weekend, 0, 0, total_trips FROM ({HOURLY_PATTERN_SQL}) AS pattern),
+sums AS (SELECT is_weekend, CAST(sum(w) AS BIGINT) AS w, CAST(sum(d) AS BIGINT) AS d, CAST(sum(p) AS BIGINT) AS p FROM rows GROUP BY is_weekend),
+whole AS (SELECT CAST(sum(w) AS BIGINT) AS n FROM sums)
+SELECT is_weekend, w AS total_trips, CAST(((20000 * w + n) // nullif(2 * n, 0)) / 100.0 AS DOUBLE) AS pct_of_trips,
+    d AS daily_trips, p AS pattern_trips, w = d AS agrees
+FROM sums, whole"""

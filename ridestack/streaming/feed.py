@@ -78,9 +78,10 @@ class SilverAppender:
         return silver_build(batch, self.at, gate=self.gate).withColumn(FEED_BATCH, F.lit(batch_id).cast("bigint"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        rows = self.rows(batch, batch_id)
+        # A single task already writes each date into one file.
         (
-            self.rows(batch, batch_id)
-            .hint("rebalance", "trip_date")
+            (rows if batch.rdd.getNumPartitions() <= 1 else rows.hint("rebalance", "trip_date"))
             .select(*column_names(SILVER_STORED_SCHEMA))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -53,6 +53,13 @@ CASES = {
     "geometry_audit": (jobs.geometry_audit, sql.GEOMETRY_AUDIT_SQL),
     "cluster_silver_after_hourly": (jobs.cluster_silver_after_hourly, sql.INCREMENTAL_SILVER_SQL),
     "trip_day_mismatch": (jobs.trip_day_mismatch, sql.TRIP_DAY_MISMATCH_SQL),
+    "remove_redeliveries": (jobs.remove_redeliveries, sql.REMOVE_REDELIVERIES_SQL),
+    "repair_calendar_labels": (jobs.repair_calendar_labels, sql.REPAIR_CALENDAR_LABELS_SQL),
+    "withdraw_feed": (jobs.withdraw_feed, sql.WITHDRAW_FEED_SQL),
+    "trip_flows": (jobs.trip_flows, sql.TRIP_FLOWS_SQL),
+    "trip_distances": (jobs.trip_distances, sql.TRIP_DISTANCES_SQL),
+    "daily_trips_trend": (jobs.daily_trips_trend, sql.DAILY_TRIPS_TREND_SQL),
+    "gold_weekend_share": (jobs.gold_weekend_share, sql.GOLD_WEEKEND_SHARE_SQL),
 }
 
 TABLE_SETS = ["sf0.001", "odd"]
