@@ -131,7 +131,7 @@ def marks(text: str) -> set[str]:
     return words.union(*({word[:k] + "*" for word in words if len(word) > k} for k in STEMS))
 
 
-def _fit(rows: np.ndarray, columns: np.ndarray, toxic: np.ndarray, width: int, penalty: float = 3.0, steps: int = 400) -> np.ndarray:
+def _fit(rows: np.ndarray, columns: np.ndarray, toxic: np.ndarray, width: int, penalty: float = 0.3, steps: int = 400) -> np.ndarray:
     """Weights, the intercept last, of a logistic regression with an L1 penalty and no negative weights.
 
     ``rows`` and ``columns`` say which text has which mark.
