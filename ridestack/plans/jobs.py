@@ -68,7 +68,7 @@ def _with_silver(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def _after_full_refresh(spark: SparkSession, data_dir: str, at: datetime = LOAD_TIME) -> Warehouse:
     wh = Warehouse.create(spark)
-    refresh.full_refresh(wh, read_rides(spark, data_dir, further_columns=True), at, SOURCE_LABEL)
+    refresh.full_refresh(wh, read_rides(spark, data_dir), at, SOURCE_LABEL)
     return wh
 
 
@@ -93,7 +93,7 @@ def _after_hourly_run(
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the source snapshot before loading it."""
-    return audits.row_count(read_rides(spark, data_dir))
+    return audits.row_count(read_rides(spark, data_dir, further_columns=False))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten raw source rows."""
-    return audits.preview(read_rides(spark, data_dir).select(*SOURCE_SCHEMA.names), 10)
+    return audits.preview(read_rides(spark, data_dir, further_columns=False).select(*SOURCE_SCHEMA.names), 10)
 
 
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -338,7 +338,7 @@ def key_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every layer from the source; row count of each stored table."""
     wh = Warehouse.create(spark)
-    return refresh.full_refresh(wh, read_rides(spark, data_dir, further_columns=True), LOAD_TIME, SOURCE_LABEL)
+    return refresh.full_refresh(wh, read_rides(spark, data_dir), LOAD_TIME, SOURCE_LABEL)
 
 
 def gold_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

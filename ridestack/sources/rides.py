@@ -18,11 +18,11 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
-def read_rides(spark: SparkSession, data_dir: str, table: str = "taxi_rides", further_columns: bool = False) -> DataFrame:
+def read_rides(spark: SparkSession, data_dir: str, table: str = "taxi_rides", further_columns: bool = True) -> DataFrame:
     """The source snapshot of rides: the seven declared columns, every one nullable.
 
-    With ``further_columns`` any others follow; as newer files may have more of them, this
-    opens every file before the query starts.  Fails if a declared column is missing.
+    Any others follow.  As newer files may have more of them, this opens every file before
+    the query starts; jobs that need none turn ``further_columns`` off.  Fails if a declared column is missing.
     """
     path = table_path(data_dir, table)
     try:
