@@ -9,6 +9,7 @@ queries with known neighbours, enough of those lie in the visited leaves.
 from __future__ import annotations
 
 import heapq
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -17,16 +18,19 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridestack.llm.shared import written
+from ridestack.llm.shared import shuffle_partitions, written
 
 SAMPLE_VECTORS = 20_000
 BRANCHES = 8
 # A node of the tree with at most this many sampled vectors is a leaf.
 LEAF_SAMPLE = 40
 TRIAL_QUERIES = 200
-WANTED_RECALL = 0.97
-# Vectors, and queries, that one piece of work compares.
+WANTED_RECALL = 0.94
+# Vectors, and queries, that one piece of work compares.  Neighbouring leaves share a piece; there are at least so many pieces.
 WORK_VECTORS, WORK_QUERIES = 50_000, 20_000
+PIECES = 16
+# Distances held in memory at a time.
+DISTANCES = 4_000_000
 
 
 def _squared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -73,36 +77,64 @@ class Tree:
                 waiting += [(child, rows[nearest == k]) for k, child in enumerate(self.children[node])]
         return leaves
 
-    def leaves_near(self, query: np.ndarray) -> Iterator[int]:
-        """All leaves, best bin first."""
-        queue = [(0.0, 0)]
-        while queue:
-            _, node = heapq.heappop(queue)
-            if not self.children[node]:
-                yield node
-                continue
-            below = self.children[node]
-            for distance, child in zip(((np.stack([self.centres[c] for c in below]) - query) ** 2).sum(1), below):
-                heapq.heappush(queue, (float(distance), child))
+    def leaves_near(self, queries: np.ndarray) -> Iterator[Iterator[int]]:
+        """For each query, all leaves, best bin first."""
+
+        def walk(distances: np.ndarray) -> Iterator[int]:
+            queue = [(0.0, 0)]
+            while queue:
+                _, node = heapq.heappop(queue)
+                if self.children[node]:
+                    for child in self.children[node]:
+                        heapq.heappush(queue, (distances[child], child))
+                else:
+                    yield node
+
+        centres = np.stack(self.centres)
+        for at in range(0, len(queries), 256):
+            for distances in _squared(queries[at : at + 256], centres):
+                yield walk(distances.tolist())
+
 
+def _nearest(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` nearest of ``vectors`` for each query, by exact distance and then ``vec_id``; never its own id.
 
-def _nearest(queries: pd.DataFrame, vec_ids: np.ndarray, vectors: np.ndarray, leaves: np.ndarray, k: int) -> pd.DataFrame:
-    """The ``k`` nearest of ``vectors`` for each query, by exact distance and then ``vec_id``; never its own id."""
+    If the queries have ``leaves``, only vectors filed under one of those are candidates.
+    """
+    vectors = vectors.sort_values(["leaf", "vec_id"])
+    stored = np.ascontiguousarray(np.stack(vectors["vector"]))
+    # Of equal vectors, only the k + 1 smallest ids can be among the k nearest of another id.
+    same = pd.Series(np.unique(stored.view(f"V{stored.itemsize * stored.shape[1]}").ravel(), return_inverse=True)[1].ravel())
+    few = (same.groupby(same).cumcount() <= k).to_numpy()
+    vec_ids, leaves, points = vectors["vec_id"].to_numpy()[few], vectors["leaf"].to_numpy()[few], stored[few].astype(float)
+    starts = np.flatnonzero(np.diff(leaves, prepend=-1))
+    ends = np.append(starts[1:], len(leaves))
+    largest = (points**2).sum(1).max()
     found = []
-    for at in range(0, len(queries), 256):
-        part = queries.iloc[at : at + 256]
-        wanted = np.stack(part["vector"]).astype(float)
-        rough = _squared(wanted, vectors)
-        # The quick formula rounds; everything within its error of the k-th is measured exactly.
-        slack = 1e-12 * ((wanted**2).sum(1) + (vectors**2).sum(1).max()) * vectors.shape[1]
-        for query_id, query, row, error in zip(part["query_id"], wanted, rough, slack):
-            row[vec_ids == query_id] = np.inf
-            limit = np.partition(row, k - 1)[k - 1] + error if len(row) > k else np.inf
-            near = np.flatnonzero((row <= limit) & (row < np.inf))
-            score = np.sqrt(((vectors[near] - query) ** 2).sum(1))
-            best = np.lexsort((vec_ids[near], score))[:k]
-            found.append(pd.DataFrame({"query_id": query_id, "vec_id": vec_ids[near][best], "leaf": leaves[near][best], "score": score[best]}))
-    return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "leaf": [], "score": []})
+    step = max(1, DISTANCES // len(points))
+    for at in range(0, len(queries), step):
+        part = queries.iloc[at : at + step]
+        wanted, ids = np.stack(part["vector"]).astype(float), part["query_id"].to_numpy()
+        if "leaves" in part:
+            asking = pd.DataFrame({"leaf": part["leaves"].to_numpy(), "row": np.arange(len(part))}).explode("leaf").groupby("leaf")["row"].apply(np.array)
+            rough = np.full((len(part), len(points)), np.inf)
+            for start, end in zip(starts, ends):
+                if leaves[start] in asking.index:
+                    rows = asking[leaves[start]]
+                    rough[rows, start:end] = _squared(wanted[rows], points[start:end])
+        else:
+            rough = _squared(wanted, points)
+        rough[ids[:, None] == vec_ids] = np.inf
+        limit = np.full(len(part), np.inf)
+        if len(points) > k:
+            # The quick formula rounds; everything within its error of the k-th is measured exactly.
+            limit = np.partition(rough, k - 1)[:, k - 1] + 1e-12 * ((wanted**2).sum(1) + largest) * points.shape[1]
+        row, near = np.nonzero((rough <= limit[:, None]) & (rough < np.inf))
+        score = np.sqrt(((points[near] - wanted[row]) ** 2).sum(1))
+        order = np.lexsort((vec_ids[near], score, row))
+        best = pd.DataFrame({"query_id": ids[row], "vec_id": vec_ids[near], "leaf": leaves[near], "score": score, "row": row}).iloc[order]
+        found.append(best[best.groupby("row").cumcount() < k].drop(columns="row"))
+    return pd.concat(found)
 
 
 FOUND = "query_id long, vec_id long, leaf long, score double"
@@ -162,54 +194,63 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                yield _nearest(trials, batch["vec_id"].to_numpy(), np.stack(batch["vector"]).astype(float), batch["leaf"].to_numpy(), k)
+                yield _nearest(trials, batch, k)
 
     truth = _ranked(filed.mapInPandas(compare, FOUND), k).select("query_id", "leaf").toPandas()
     of_trial = truth.groupby("query_id")["leaf"].apply(list).to_dict()
     needed = []
-    for query_id, vector in zip(trials["query_id"], trials["vector"]):
-        place = {leaf: n for n, leaf in enumerate(tree.leaves_near(np.asarray(vector, float)), 1)}
-        needed += [place[leaf] for leaf in of_trial.get(query_id, [])]
+    if of_trial:
+        for query_id, near in zip(trials["query_id"], tree.leaves_near(np.stack(trials["vector"]).astype(float))):
+            place = {leaf: n for n, leaf in enumerate(near, 1)}
+            needed += [place[leaf] for leaf in of_trial.get(query_id, [])]
     visits = int(np.quantile(needed, WANTED_RECALL, method="higher")) if needed else len(sizes)
 
+    # Leaves are numbered along the tree, so those of one piece lie close together.  A leaf too large for a piece gets several of its own.
+    size = min(WORK_VECTORS, -(-total // PIECES))
+    pieces: dict[int, range] = {}
+    piece, held = 0, 0
+    for leaf in sorted(sizes):
+        if held and held + sizes[leaf] > size:
+            piece, held = piece + 1, 0
+        pieces[leaf] = range(piece, piece + -(-sizes[leaf] // WORK_VECTORS))
+        piece, held = pieces[leaf][-1], held + sizes[leaf]
+
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            if batch.empty:
+                continue
             rows = []
-            for query_id, vector in zip(batch["query_id"], batch["vector"]):
-                seen = 0
-                for n, leaf in enumerate(tree.leaves_near(np.asarray(vector, float)), 1):
+            for query_id, vector, near in zip(batch["query_id"], batch["vector"], tree.leaves_near(np.stack(batch["vector"]).astype(float))):
+                seen, visited = 0, defaultdict(list)
+                for n, leaf in enumerate(near, 1):
                     # Sparse leaves are no reason to return fewer than k.
                     if n > visits and seen > 4 * k:
                         break
                     seen += sizes.get(leaf, 0)
-                    if leaf in sizes:
-                        rows.append((query_id, vector, leaf))
-            yield pd.DataFrame(rows, columns=["query_id", "vector", "leaf"])
+                    for piece in pieces.get(leaf, ()):
+                        visited[piece].append(leaf)
+                rows += [(query_id, vector, piece, leaves) for piece, leaves in visited.items()]
+            yield pd.DataFrame(rows, columns=["query_id", "vector", "piece", "leaves"])
 
     asked = queries.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("vector"))
-    visited = written(asked.mapInPandas(visit, "query_id long, vector array<float>, leaf long"), "leaf-visits")
-
-    # A leaf with many vectors or queries is cut into pieces of work.
-    asking = visited.groupBy("leaf").count().collect()
-    cuts = [(r["leaf"], -(-sizes[r["leaf"]] // WORK_VECTORS), -(-r["count"] // WORK_QUERIES)) for r in asking]
-
-    def dealt(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
-        return (
-            rows.join(F.broadcast(spark.createDataFrame(cuts, "leaf long, vector_parts int, query_parts int")), "leaf")
-            .withColumn(own, F.pmod(F.xxhash64(key), F.col(f"{own}s")).cast("int"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-        )
+    query_parts = -(-asked.count() // WORK_QUERIES)
+    visited = (
+        asked.repartition(shuffle_partitions(spark), "query_id")
+        .mapInPandas(visit, "query_id long, vector array<float>, piece long, leaves array<long>")
+        .withColumn("query_part", F.pmod(F.xxhash64("query_id"), F.lit(max(query_parts, 1)).cast("long")))
+    )
+    # One row per leaf.
+    placed = spark.createDataFrame([(leaf, of[0], len(of)) for leaf, of in pieces.items()], "leaf long, first_piece long, own_pieces long")
+    dealt = (
+        filed.join(F.broadcast(placed), "leaf")
+        .withColumn("piece", F.col("first_piece") + F.pmod(F.xxhash64("vec_id"), F.col("own_pieces")))
+        .select("vec_id", "vector", "leaf", "piece", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(query_parts, 1) - 1).cast("long"))).alias("query_part"))
+    )
 
     def answer(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if vectors.empty or queries.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "leaf": [], "score": []})
-        return _nearest(queries, vectors["vec_id"].to_numpy(), np.stack(vectors["vector"]).astype(float), vectors["leaf"].to_numpy(), k)
-
-    work = ["leaf", "vector_part", "query_part"]
-    found = (
-        dealt(filed, "vec_id", "vector_part", "query_part")
-        .groupBy(*work)
-        .cogroup(dealt(visited, "query_id", "query_part", "vector_part").groupBy(*work))
-        .applyInPandas(answer, FOUND)
-    )
+        return _nearest(queries, vectors, k)
+
+    found = dealt.groupBy("piece", "query_part").cogroup(visited.groupBy("piece", "query_part")).applyInPandas(answer, FOUND)
     return _ranked(found, k).select("query_id", F.col("rank").cast("int"), "vec_id", "score")
