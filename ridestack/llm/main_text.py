@@ -3,14 +3,15 @@
 A page becomes a flat list of text blocks.  Each block is judged by its number of
 words and its link density, those of the blocks before and after it, and whether
 it stands inside an article or inside a part such as a menu, advert or comment
-list.  Names like "widget" or "sidebar" and forms may also wrap the main text, so
-the amount of plain text in such a part counts too.  A decision tree, trained on the
+list.  Names like "sidebar" and forms may also wrap the main text, so a part that
+holds the page's article or title is none of these.  A decision tree, trained on the
 small table of labelled pages below, decides which blocks are main text.
 """
 
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 from functools import cache
 from html.parser import HTMLParser
 
@@ -40,17 +41,17 @@ SIDE_WORDS = re.compile(
 )
 # Words that, within a longer name, stand for a side part or for a wrapper of the main text.
 DOUBTFUL_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:banner|disclaimer|modal|notice|notification|popup|promo\w*|related|share|sharing|sidebar|social|toolbar|widget)(?:$|[\s_-])",
+    r"(?:^|[\s_-])(?:banner|disclaimer|modal|notice|notification|popup|promo\w*|related|share|sharing|sidebar|social|toolbar)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Page builders call every piece of a page, the main text too, a widget of some kind.
+PIECE_WORDS = re.compile(r"(?:^|[\s_-])widget(?:$|[\s_-])", re.IGNORECASE)
 COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|commentlist|disqus|replies|respond)(?:$|[\s_-])", re.IGNORECASE)
 SITE_HEADER = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.IGNORECASE)
-# Kinds of parts by how surely they stand beside the main text; an article inside an ``OUTSIDE`` part is no main text either.
-MAIN, DOUBTFUL, NAMED, OUTSIDE = range(4)
-# A doubtful part with so many words outside links is a wrapper, and its blocks count as if it weren't there.
-WRAPPER_WORDS = 20
-# Where a block stands: in a side part, in a small doubtful one, elsewhere on the page, or in an article.
-SIDE, BOX, PAGE, ARTICLE = range(4)
+# Kinds of parts by how surely they stand beside the main text.
+MAIN, PIECE, FORM, DOUBTFUL, NAMED, OUTSIDE = range(6)
+# Where a block stands: in a side part, elsewhere on the page, or in an article.
+SIDE, PAGE, ARTICLE = range(3)
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "place")
 
 
@@ -62,31 +63,65 @@ def part_kind(tag: str, names: str, in_article: bool) -> int:
     # The header of an article holds its title; any other belongs to the site.
     if SIDE_WORDS.search(names) or (not in_article and (tag == "header" or SITE_HEADER.search(names))):
         return NAMED
-    return DOUBTFUL if tag == "form" or DOUBTFUL_WORDS.search(names) else MAIN
+    if DOUBTFUL_WORDS.search(names):
+        return DOUBTFUL
+    return FORM if tag == "form" else PIECE if PIECE_WORDS.search(names) else MAIN
+
+
+@dataclass
+class Part:
+    """An element that may stand beside the main text, within the part numbered ``around``."""
+
+    kind: int
+    around: int = 0
+    article: bool = False
+    words: int = 0
+    wraps: bool = False
+
+
+@dataclass
+class Block:
+    text: str
+    words: int
+    links: float
+    article: bool
+    part: int
+    title: bool
 
 
 class _Blocks(HTMLParser):
-    """Collects (text, words, link density, inside an article, kind of part, number of the doubtful part) per block."""
+    """Collects a page's blocks and the parts in which they stand; part 0 is the page itself."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, float, int, int, int]] = []
-        # Open tags that hold blocks or are skipped, with the kind and number of the part around each.
-        self.open: list[tuple[str, int, int]] = []
+        self.blocks: list[Block] = []
+        self.parts = [Part(MAIN, wraps=True)]
+        # The parts in which articles and titles start.
+        self.articles_in: list[int] = []
+        self.titles_in: list[int] = []
+        # Open tags that hold blocks or are skipped, with the part around each.
+        self.open: list[tuple[str, int]] = []
         self.text: list[str] = []
         self.linked: list[str] = []
         self.links = self.skipped = self.articles = self.part = 0
-        self.kind = MAIN
-        # Words outside links in each doubtful part; number 0 stands for none.
-        self.plain = [0]
+        # The part that a paragraph or list item is by its own names.
+        self.own = 0
 
     def end_block(self) -> None:
         words = "".join(self.text).split()
         if words:
             linked = min(len("".join(self.linked).split()), len(words))
-            self.blocks.append((" ".join(words), len(words), linked / len(words), int(self.articles > 0), self.kind, self.part))
-            self.plain[self.part] += len(words) - linked
-        self.text, self.linked = [], []
+            title = bool(self.open) and self.open[-1][0] == "h1"
+            self.blocks.append(Block(" ".join(words), len(words), linked / len(words), self.articles > 0, self.own or self.part, title))
+        self.text, self.linked, self.own = [], [], 0
+
+    def part_of(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
+        """The number of the part that this element begins, or of the one around it."""
+        kind = part_kind(tag, " ".join(value for name, value in attrs if value and name in ("class", "id", "role")), self.articles > 0)
+        if kind == MAIN:
+            return self.part
+        self.parts.append(Part(kind, self.part, self.articles > 0))
+        return len(self.parts) - 1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -96,18 +131,16 @@ class _Blocks(HTMLParser):
             self.links = int(any(name == "href" for name, _ in attrs))
         if tag in BLOCK_TAGS:
             self.end_block()
+        if tag in ("p", "li"):
+            self.own = self.part_of(tag, attrs)
         if tag in VOID_TAGS or tag in ("p", "li", "body") or tag not in BLOCK_TAGS | SKIPPED_TAGS:
             return
-        self.open.append((tag, self.kind, self.part))
-        if tag == "main" or (tag == "article" and self.kind < OUTSIDE):
-            self.kind, self.part = MAIN, 0
-        kind = part_kind(tag, " ".join(value for name, value in attrs if value and name in ("class", "id", "role")), self.articles > 0)
-        if kind == DOUBTFUL and self.kind <= DOUBTFUL:
-            self.part = len(self.plain)
-            self.plain.append(0)
-        elif kind > DOUBTFUL:
-            self.part = 0
-        self.kind = max(self.kind, kind)
+        self.open.append((tag, self.part))
+        self.part = self.part_of(tag, attrs)
+        if tag in ("article", "main"):
+            self.articles_in.append(self.part)
+        elif tag == "h1":
+            self.titles_in.append(self.part)
         self.skipped += tag in SKIPPED_TAGS
         self.articles += tag in ("article", "main")
 
@@ -115,7 +148,7 @@ class _Blocks(HTMLParser):
         """Close the last such tag and whatever was left open inside it; ignore a stray end tag."""
         if any(name == tag for name, *_ in self.open):
             while True:
-                name, self.kind, self.part = self.open.pop()
+                name, self.part = self.open.pop()
                 self.skipped -= name in SKIPPED_TAGS
                 self.articles -= name in ("article", "main")
                 if name == tag:
@@ -141,21 +174,47 @@ class _Blocks(HTMLParser):
                 self.linked.append(data)
 
 
+    def find_wrappers(self) -> None:
+        """Mark the parts around the page's article or title, and those that are its text, as no side parts."""
+
+        def around(part: int) -> list[int]:
+            chain = []
+            while part:
+                chain.append(part)
+                part = self.parts[part].around
+            return chain
+
+        # An article outside all parts is the page's own; those within parts are then teasers.
+        for held, surest in ((self.articles_in, NAMED), (self.titles_in, DOUBTFUL)):
+            chains = [chain for chain in map(around, held) if all(self.parts[part].kind <= surest for part in chain)]
+            if chains and all(chains):
+                for part in chains[0]:
+                    self.parts[part].wraps = True
+        # Words outside links and titles: in each piece or form, and outside all parts, apart from and within articles.
+        plain = [0, 0]
+        for block in self.blocks:
+            words = 0 if block.title else round(block.words * (1 - block.links))
+            chain = around(block.part)
+            for part in chain:
+                self.parts[part].words += words
+            if all(self.parts[part].wraps and self.parts[part].kind != PIECE for part in chain):
+                plain[block.article] += words
+        own_article = any(block.article and all(self.parts[part].wraps for part in around(block.part)) for block in self.blocks)
+        for part in self.parts:
+            if part.kind == PIECE or (part.kind == FORM and not self.titles_in):
+                part.wraps |= (part.article or not own_article) and part.words > plain[part.article]
+        for part in self.parts[1:]:
+            part.wraps &= self.parts[part.around].wraps
+
+
 def text_blocks(html: str) -> list[tuple[str, int, float, int]]:
     """Text, words, link density and place of a page's blocks in order, with white space made single and character references decoded."""
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     parser.end_block()
-
-    def place(article: int, kind: int, part: int) -> int:
-        if kind > DOUBTFUL:
-            return SIDE
-        if kind == DOUBTFUL and parser.plain[part] < WRAPPER_WORDS:
-            return BOX
-        return ARTICLE if article else PAGE
-
-    return [(text, words, links, place(*where)) for text, words, links, *where in parser.blocks]
+    parser.find_wrappers()
+    return [(b.text, b.words, b.links, (ARTICLE if b.article else PAGE) if parser.parts[b.part].wraps else SIDE) for b in parser.blocks]
 
 
 # Blocks of made-up pages in order: words, link density, place, and whether the block
@@ -205,18 +264,18 @@ LABELLED_PAGES = (
     ((2, 1.0, PAGE, 0), (1, 1.0, PAGE, 0), (6, 0.0, PAGE, 1), (58, 0.0, PAGE, 1), (4, 0.0, PAGE, 1), (35, 0.1, PAGE, 1), (3, 1.0, PAGE, 0),
      (2, 1.0, PAGE, 0)),
     # A page builder's parts: a menu, the title on its own, the text, and a small box of another kind.
-    ((1, 1.0, BOX, 0), (2, 1.0, BOX, 0), (5, 0.0, BOX, 1), (62, 0.0, PAGE, 1), (3, 0.0, PAGE, 1), (75, 0.0, PAGE, 1), (6, 0.5, BOX, 0),
-     (9, 0.0, BOX, 0), (2, 1.0, BOX, 0)),
-    ((3, 1.0, PAGE, 0), (11, 0.0, BOX, 0), (3, 1.0, PAGE, 0), (22, 0.0, PAGE, 1)),
-    # Small boxes and forms without a wrapper's amount of text: at the end of a page, one after another, before a footer.
-    ((40, 0.0, ARTICLE, 1), (1, 0.0, BOX, 0), (2, 0.0, SIDE, 0)),
-    ((40, 0.0, PAGE, 1), (5, 0.0, BOX, 0), (6, 0.0, BOX, 0), (9, 0.0, BOX, 0)),
-    ((3, 0.0, BOX, 0), (2, 1.0, PAGE, 0), (4, 0.0, BOX, 0), (3, 0.0, BOX, 0)),
-    ((30, 0.0, ARTICLE, 1), (8, 0.0, BOX, 0), (4, 0.0, BOX, 0)),
-    ((4, 0.0, BOX, 1), (30, 0.0, PAGE, 1), (6, 0.0, BOX, 1), (45, 0.0, PAGE, 1), (8, 0.0, BOX, 1), (25, 0.0, PAGE, 1), (7, 0.0, BOX, 0)),
-    # The same parts within an article, with a box for sharing and one of links.
-    ((4, 0.0, BOX, 1), (48, 0.0, ARTICLE, 1), (2, 0.0, ARTICLE, 1), (40, 0.1, ARTICLE, 1), (3, 0.0, BOX, 0), (4, 1.0, BOX, 0), (5, 1.0, BOX, 0),
-     (7, 1.0, BOX, 0)),
+    ((1, 1.0, SIDE, 0), (2, 1.0, SIDE, 0), (5, 0.0, PAGE, 1), (62, 0.0, PAGE, 1), (3, 0.0, PAGE, 1), (75, 0.0, PAGE, 1), (6, 0.5, SIDE, 0),
+     (9, 0.0, SIDE, 0), (2, 1.0, SIDE, 0)),
+    ((3, 1.0, PAGE, 0), (11, 0.0, SIDE, 0), (3, 1.0, PAGE, 0), (22, 0.0, PAGE, 1)),
+    # Small boxes and forms: at the end of a page, one after another, before a footer.
+    ((40, 0.0, ARTICLE, 1), (1, 0.0, SIDE, 0), (2, 0.0, SIDE, 0)),
+    ((40, 0.0, PAGE, 1), (5, 0.0, SIDE, 0), (6, 0.0, SIDE, 0), (9, 0.0, SIDE, 0)),
+    ((3, 0.0, SIDE, 0), (2, 1.0, PAGE, 0), (4, 0.0, SIDE, 0), (3, 0.0, SIDE, 0)),
+    ((30, 0.0, ARTICLE, 1), (8, 0.0, SIDE, 0), (4, 0.0, SIDE, 0)),
+    ((4, 0.0, PAGE, 1), (30, 0.0, PAGE, 1), (6, 0.0, PAGE, 1), (45, 0.0, PAGE, 1), (8, 0.0, PAGE, 1), (25, 0.0, PAGE, 1), (7, 0.0, SIDE, 0)),
+    # A page builder's parts within an article, with a box for sharing and one of links.
+    ((4, 0.0, ARTICLE, 1), (48, 0.0, ARTICLE, 1), (2, 0.0, ARTICLE, 1), (40, 0.1, ARTICLE, 1), (3, 0.0, SIDE, 0), (4, 1.0, SIDE, 0), (5, 1.0, SIDE, 0),
+     (7, 1.0, SIDE, 0)),
 )
 
 
