@@ -213,7 +213,7 @@ def file_depths(files: DataFrame) -> DataFrame:
     file's first and last day only the ends within its weekday bounds count;
     on the days strictly between, every end counts.  Those days are covered by two
     blocks of 1, 2, 4, ... days whose maxima are worked out beforehand, so a long
-    range costs no more than a short one.
+    range costs no more than a short one.  Days without a range end are left out.
     """
     coverage = key_coverage(files).select("table_name", "d", "w", "coverage")
     day_max = coverage.groupBy("table_name", "d").agg(F.max("coverage").alias("coverage"))
@@ -230,22 +230,26 @@ def file_depths(files: DataFrame) -> DataFrame:
         .join(coverage, ["table_name", "d"])
         .where(w <= F.col("hi_day"))
     )
-    calendar = day_max.groupBy("table_name").agg(F.explode(F.sequence(F.min("d"), F.max("d"))).alias("d"))
-    day_number = F.unix_date("d")
-    ahead = Window.partitionBy("table_name").orderBy(day_number)
-    block_max = [F.max("coverage").over(ahead.rangeBetween(0, 2**k - 1)) for k in range(LONGEST_BLOCK + 1)]
-    blocks = (
-        calendar.join(day_max, ["table_name", "d"], "left")
-        .select("table_name", "d", F.array(*block_max).alias("maxima"))
-        .select("table_name", "d", F.posexplode("maxima").alias("k", "coverage"))
-        .where(F.col("coverage").isNotNull())
+    in_order = Window.partitionBy("table_name").orderBy("d")
+    numbered = day_max.withColumn("day", F.row_number().over(in_order)).withColumn("block_0", F.col("coverage"))
+    for k in range(LONGEST_BLOCK):
+        # Two neighbouring blocks make one of twice the length.
+        half = F.col(f"block_{k}")
+        numbered = numbered.withColumn(f"block_{k + 1}", F.greatest(half, F.lead(half, 2**k).over(in_order)))
+    blocks = numbered.select(
+        "table_name", "day", F.posexplode(F.array(*(f"block_{k}" for k in range(LONGEST_BLOCK + 1)))).alias("k", "coverage")
     )
-    days = F.datediff("hi_date", "lo_date") - 1
+    # A file's own first and last day are days with a range end, so both have a number.
+    numbers = numbered.select("table_name", "d", "day")
+    days = F.col("last_number") - F.col("first_number") - 1
     between = (
-        ranges.where(days >= 1)
+        ranges.where(F.datediff("hi_date", "lo_date") > 1)
+        .join(numbers.select("table_name", F.col("d").alias("lo_date"), F.col("day").alias("first_number")), ["table_name", "lo_date"])
+        .join(numbers.select("table_name", F.col("d").alias("hi_date"), F.col("day").alias("last_number")), ["table_name", "hi_date"])
+        .where(days >= 1)
         .withColumn("k", F.least(F.floor(F.log2(days)), F.lit(LONGEST_BLOCK)).cast("int"))
-        .withColumn("d", F.explode(F.array(F.date_add("lo_date", 1), F.date_sub("hi_date", F.expr("shiftleft(1, k)")))))
-        .join(blocks, ["table_name", "d", "k"])
+        .withColumn("day", F.explode(F.array(F.col("first_number") + 1, F.col("last_number") - F.expr("shiftleft(1, k)"))))
+        .join(blocks, ["table_name", "day", "k"])
     )
     columns = ["table_name", "file_id", "coverage"]
     return (

@@ -87,6 +87,14 @@ def test_metrics_match_brute_force(spark, ranges):
     assert histogram == want["histogram"]
 
 
+def test_depths_of_files_bound_centuries_apart(spark):
+    old, late = datetime.date(1600, 1, 1), datetime.date(2400, 1, 1)
+    days = [datetime.date(2031, 1, 1) + datetime.timedelta(n) for n in range(40)]
+    ranges = [((old, "MONDAY"), (late, "MONDAY")), *(((d, "FRIDAY"), (d + datetime.timedelta(n % 5), "SUNDAY")) for n, d in enumerate(days))]
+    histogram = {r.depth: r.files for r in layout.overlap_depth_histogram(_files(spark, ranges)).collect()}
+    assert histogram == _brute_force(ranges)["histogram"]
+
+
 def test_range_scan_and_file_summary(spark):
     ranges = [(_key(0, 0), _key(2, 0)), (_key(5, 0), _key(9, 0)), None, (_key(6, 0), _key(6, 0))]
     files = _files(spark, ranges)
