@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridestack.llm.shared import broadcast_if_small, shuffle_partitions, written
+from ridestack.llm.shared import broadcast_if_small, only_kept, shuffle_partitions, written
 
 # A fingerprint has this many bits more than the documents need numbers, so about
 # one single document in a thousand is compared for nothing.
@@ -156,12 +156,10 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents that ``exact_duplicates`` keeps, with all their columns."""
-    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_sha"))
-    digest = F.sha2(text_or_empty(), 256)
-    return (
-        docs.withColumn("_text_digest", digest)
-        .join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("_text_digest") == F.col("kept_sha")), "left_semi")
-        .dropDuplicates(["doc_id", "_text_digest"])
-        .drop("_text_digest")
-    )
+    """The documents that ``exact_duplicates`` keeps, with all their columns, whatever their names.
+
+    Null and empty texts are copies of each other.  Of a document listed several times, one row stays.
+    """
+    copies = exact_duplicates(docs).where("group_size > 1")
+    digest = F.unhex(F.sha2(text_or_empty(), 256))
+    return only_kept(docs, digest, copies.select("doc_id", F.unhex("text_sha256").alias("digest"), "kept"))

@@ -174,8 +174,8 @@ def in_known_language(docs: DataFrame) -> DataFrame:
     if not model.families:
         return docs.where(text_or_empty().rlike(r"\p{L}"))
     return (
-        docs.withColumn("_p", predicted(model, text_or_empty()))
-        .where(F.col("_p.lang_pred") != UNDETERMINED)
-        .withColumn("lang", F.col("_p.lang_pred"))
-        .drop("_p")
+        docs.select(F.struct("*").alias("row"), predicted(model, text_or_empty()).alias("found"))
+        .where(F.col("found.lang_pred") != UNDETERMINED)
+        .select(F.col("row").withField("lang", F.col("found.lang_pred")).alias("row"))
+        .select("row.*")
     )

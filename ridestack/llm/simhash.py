@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ridestack.llm.exact import text_or_empty
 from ridestack.llm.links import components
-from ridestack.llm.shared import shuffle_partitions, written
+from ridestack.llm.shared import only_kept, shuffle_partitions, written
 
 # Fingerprints of one subtree that are joined in one piece of work; larger subtrees are split.
 BLOCK = 2048
@@ -216,12 +216,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4)
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest ``doc_id``, with all its columns."""
-    first = _grouped(docs, shingle_words, distance).groupBy("component_id").agg(F.min(F.struct("doc_id", "copy")).alias("first"))
-    kept = first.select(F.col("first.doc_id").alias("_kept_id"), F.col("first.copy").alias("_kept_copy"))
-    return (
-        docs.withColumn("_copy", F.xxhash64(text_or_empty()))
-        .join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_copy") == F.col("_kept_copy")), "left_semi")
-        .dropDuplicates(["doc_id", "_copy"])
-        .drop("_copy")
-    )
+    """One document of each group of near duplicates, the one with the smallest ``doc_id``, with all its columns, whatever their names.
+
+    Null and empty texts are near duplicates of each other; a null ``doc_id`` is smaller than any other.
+    """
+    grouped = _grouped(docs, shingle_words, distance).select("doc_id", F.col("copy").alias("digest"), "component_id")
+    row = F.struct("doc_id", "digest")
+    groups = grouped.groupBy(F.col("component_id").alias("group_id")).agg(F.min(row).alias("first"), F.count("*").alias("size"))
+    groups = written(groups.where("size > 1"), "near-duplicate-groups")
+    decisions = grouped.join(groups, F.col("component_id").eqNullSafe(F.col("group_id"))).select("doc_id", "digest", row.eqNullSafe(F.col("first")).alias("kept"))
+    return only_kept(docs, F.xxhash64(text_or_empty()), decisions)
