@@ -28,10 +28,14 @@ def _real_position(x: str, y: str):
 
 
 def measured_trips(silver: DataFrame) -> DataFrame:
-    """``day_of_week``, ``part_of_day`` and ``km`` of each trip with an id and two real positions."""
+    """``day_of_week``, ``part_of_day`` and ``km`` of each trip with an id and two real positions.
+
+    The coordinates pass through an array of one entry, so that Spark reads each text once
+    and not again for every condition and term that uses a coordinate.
+    """
     (x1, y1), (x2, y2) = point_coordinates("pickup_geom"), point_coordinates("dropoff_geom")
     ends = silver.where("trip_id IS NOT NULL").select(
-        "day_of_week", "part_of_day", x1.alias("x1"), y1.alias("y1"), x2.alias("x2"), y2.alias("y2")
+        "day_of_week", "part_of_day", F.inline(F.array(F.struct(x1.alias("x1"), y1.alias("y1"), x2.alias("x2"), y2.alias("y2"))))
     )
     return ends.where(_real_position("x1", "y1") & _real_position("x2", "y2")).select(
         "day_of_week", "part_of_day", great_circle_km(*map(F.col, ("x1", "y1", "x2", "y2"))).alias("km")
@@ -63,7 +67,8 @@ def trip_distances(silver: DataFrame, quantiles: dict[str, int] | None = None) -
     same = F.col("stretch") == F.col("of_stretch")
     for key in keys:
         same = same & F.col(key).eqNullSafe(F.col(f"of_{key}"))
-    lengths = trips.groupBy(*keys, "stretch", "km").agg(F.count("*").alias("n")).join(renamed, same)
+    # One row per group and quantile: small enough to send to every task, so only trips of these stretches are shuffled.
+    lengths = trips.join(F.broadcast(renamed), same).groupBy(*keys, "name", "before", "number", "km").agg(F.count("*").alias("n"))
     reached = F.col("before") + F.sum("n").over(Window.partitionBy(*keys, "name").orderBy("km"))
     found = (
         lengths.withColumn("reached", reached)

@@ -69,3 +69,8 @@ def test_hotspots_equal_a_flood_fill(spark):
 def test_empty_silver(spark):
     none = silver(spark, [(1, "x", "", "")]).where(F.lit(False))
     assert [job(none).count() for job in (demand.trip_flows, demand.trip_distances, demand.pickup_hotspots)] == [0, 0, 0]
+
+
+def test_each_coordinate_is_read_from_its_text_once(spark):
+    measured = demand.measured_trips(silver(spark, [(1, "NIGHT", "POINT(1 1)", "POINT(1 2)")]))
+    assert measured._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract(") == 4
