@@ -22,23 +22,31 @@ from ridestack.sources.warehouse import BRONZE, SILVER, Warehouse
 STAMPS = ("bronze_ingested_at", "silver_transformed_at")
 # What makes two Silver rows the same ride.
 RIDE_COLUMNS = tuple(name for name in SILVER_SCHEMA.names if name not in STAMPS)
+# About how many rows of one date a task gathers and writes into one file.
+ROWS_PER_FILE = 500_000
+# About how many rows a task compares with each other.
+ROWS_COMPARED = 250_000
 
 
 def first_deliveries(stored_silver: DataFrame) -> DataFrame:
     """One row of each ride: the one ingested, then transformed, first.
 
     Rides are the same when all columns but the stamps are equal, nulls included.  Rows
-    without a trip id all stay.  One grouped minimum does it; copies of a ride are
-    merged before the shuffle.
+    without a trip id all stay.  One grouped minimum does it.  Rows are shuffled once, by
+    date and, for dates with many rows, by ride; so the result can be written by date as it is.
     """
     known = stored_silver.where("trip_id IS NOT NULL")
-    first = known.groupBy(*RIDE_COLUMNS).agg(F.min(F.struct(*STAMPS, FEED_BATCH)).alias("first")).select(*RIDE_COLUMNS, "first.*")
+    # One row per date.
+    dates = known.groupBy(F.col("trip_date").alias("_date")).agg(F.ceil(F.count("*") / ROWS_PER_FILE).alias("_parts"))
+    part = F.pmod(F.xxhash64("trip_id", "pickup_geom"), F.col("_parts")).alias("_part")
+    placed = known.join(F.broadcast(dates), F.col("trip_date").eqNullSafe(F.col("_date"))).select(*known.columns, part).repartition("trip_date", "_part")
+    first = placed.groupBy(*RIDE_COLUMNS, "_part").agg(F.min(F.struct(*STAMPS, FEED_BATCH)).alias("first")).select(*RIDE_COLUMNS, "first.*")
     return first.unionByName(stored_silver.where("trip_id IS NULL"))
 
 
 def remove_redeliveries(wh: Warehouse, at: datetime | None = None) -> None:
     """Keep one Silver row per ride and bring the Gold tables in line."""
-    refresh.rewrite_silver(wh, lambda rows: first_deliveries(rows).hint("rebalance", "trip_date"))
+    refresh.rewrite_silver(wh, first_deliveries)
     refresh.rebuild_gold(wh, at)
 
 

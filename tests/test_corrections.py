@@ -116,3 +116,12 @@ def test_superseded_versions_list_replaced_copies_only(spark, wh):
         ("SILVER", "CLEAN_TAXI_RIDES", 1, old), ("SILVER", "CLEAN_TAXI_RIDES", 2, wh.read(SILVER).count())
     ]
     assert all(r.files > 0 and r.size_bytes > 0 for r in listed)
+
+
+def test_redeliveries_are_shuffled_by_date_only(spark, wh, monkeypatch):
+    monkeypatch.setattr(corrections, "ROWS_PER_FILE", 2)
+    first = corrections.first_deliveries(wh.read_stored(SILVER))
+    plan = first._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(trip_date" in plan and "hashpartitioning(trip_id" not in plan
+    distinct = wh.read(SILVER).where("trip_id IS NOT NULL").select(*corrections.RIDE_COLUMNS).distinct().count()
+    assert first.where("trip_id IS NOT NULL").count() == distinct
