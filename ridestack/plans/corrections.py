@@ -73,9 +73,11 @@ def without_delivered(silver: DataFrame, withdrawn: DataFrame) -> DataFrame:
 
     Of equal rows, those transformed first go first.  Equal rows are counted, never
     gathered, and only rows with the ingestion time of a withdrawn row are compared.
+    The others aren't shuffled: they stay in the order in which Silver is stored.
     """
     keys = [name for name in SILVER_SCHEMA.names if name != "silver_transformed_at"]
-    loads = withdrawn.select("bronze_ingested_at").distinct().withColumnRenamed("bronze_ingested_at", "load")
+    # One row per load of the feed.
+    loads = F.broadcast(withdrawn.select("bronze_ingested_at").distinct().withColumnRenamed("bronze_ingested_at", "load"))
     touched = F.col("bronze_ingested_at").eqNullSafe(F.col("load"))
     present = silver.join(loads, touched, "left_semi").groupBy(*SILVER_SCHEMA.names).agg(F.count("*").alias("copies"), F.lit(0).cast("bigint").alias("gone"))
     gone = withdrawn.groupBy(*keys).agg(F.count("*").alias("gone")).withColumns(
@@ -85,9 +87,8 @@ def without_delivered(silver: DataFrame, withdrawn: DataFrame) -> DataFrame:
     upto = same.orderBy(F.col("silver_transformed_at").asc_nulls_first(), "copies").rowsBetween(Window.unboundedPreceding, 0)
     left = F.least(F.col("copies"), F.sum("copies").over(upto) - F.sum("gone").over(same))
     kept = present.unionByName(gone).withColumn("left", left).where("left > 0")
-    return kept.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "left"))).select(*SILVER_SCHEMA.names).unionByName(
-        silver.join(loads, touched, "left_anti")
-    )
+    copies = kept.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "left"))).select(*SILVER_SCHEMA.names)
+    return copies.hint("rebalance", "trip_date").unionByName(silver.join(loads, touched, "left_anti"))
 
 
 def withdraw_feed(wh: Warehouse, source: str, at: datetime | None = None) -> int:
@@ -104,9 +105,9 @@ def withdraw_feed(wh: Warehouse, source: str, at: datetime | None = None) -> int
         return 0
     remaining = without_delivered(wh.read(SILVER), refine.silver_conform(withdrawn, at))
     last = wh.last_load()
-    kept = stored.where(~F.col("_source").eqNullSafe(F.lit(source))).hint("rebalance", LOAD_ID)
+    kept = stored.where(~F.col("_source").eqNullSafe(F.lit(source)))
     bronze = wh.write_version(BRONZE, kept, (LOAD_ID,), last_load=last)
-    silver = refresh.write_silver(wh, remaining, last)
+    silver = refresh.write_silver(wh, remaining, last, by_date=True)
     wh.record(bronze, silver)
     refresh.rebuild_gold(wh, at)
     return rows

@@ -173,10 +173,12 @@ def _number_loads(batch: DataFrame, load_column: str, first: int) -> tuple[DataF
 # -- Silver ------------------------------------------------------------------
 
 
-def write_silver(wh: Warehouse, silver: DataFrame, feed_start_load: int) -> TableVersion:
+def write_silver(wh: Warehouse, silver: DataFrame, feed_start_load: int, by_date: bool = False) -> TableVersion:
+    """Write full-build rows as a new version of Silver; with ``by_date`` each task has few dates already, so no shuffle is needed."""
     version, _ = wh.new_version_path(SILVER)
     checkpoint = f"{wh.root}/_checkpoints/silver-feed-v{version:06d}"
-    rows = silver.withColumn(FEED_BATCH, F.lit(FULL_BUILD_BATCH).cast("bigint")).hint("rebalance", "trip_date")
+    rows = silver.withColumn(FEED_BATCH, F.lit(FULL_BUILD_BATCH).cast("bigint"))
+    rows = rows if by_date else rows.hint("rebalance", "trip_date")
     return wh.write_version(
         SILVER, rows, SILVER_PARTITIONS, feed_start_load=feed_start_load, feed_checkpoint=checkpoint
     )

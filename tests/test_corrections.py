@@ -125,3 +125,16 @@ def test_redeliveries_are_shuffled_by_date_only(spark, wh, monkeypatch):
     assert "hashpartitioning(trip_date" in plan and "hashpartitioning(trip_id" not in plan
     distinct = wh.read(SILVER).where("trip_id IS NOT NULL").select(*corrections.RIDE_COLUMNS).distinct().count()
     assert first.where("trip_id IS NOT NULL").count() == distinct
+
+
+def test_rows_of_other_loads_are_not_shuffled_when_a_feed_goes(spark, wh):
+    silver = wh.read(SILVER)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        left = corrections.without_delivered(silver, silver.where("trip_id = 1"))
+        assert "SortMergeJoin" not in left._jdf.queryExecution().executedPlan().toString()
+        assert left.count() == silver.where("trip_id IS NULL OR trip_id <> 1").count()
+    finally:
+        spark.conf.set(threshold, before)
