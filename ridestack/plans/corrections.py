@@ -121,5 +121,17 @@ def append_new_rides(wh: Warehouse, source: DataFrame, at: datetime | None, sour
     longer holds stay in Bronze.
     """
     columns = SOURCE_SCHEMA.names
-    new = source.select(*columns).exceptAll(wh.refreshed().read(BRONZE).select(*columns))
+    new = surplus_rows(source.select(*columns), wh.refreshed().read(BRONZE).select(*columns))
     return refresh.append_to_bronze(wh, refine.bronze_ingest(new, at, source_label))
+
+
+def surplus_rows(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Of each distinct row as many copies as ``rows`` holds more than ``others``, as ``exceptAll`` gives them.
+
+    The number of tasks follows the number of rows, so what a task holds in memory doesn't grow.
+    """
+    columns = rows.columns
+    both = rows.withColumn("_n", F.lit(1)).union(others.withColumn("_n", F.lit(-1)))
+    tasks = both.count() // ROWS_COMPARED + 1
+    surplus = both.repartition(tasks, *columns).groupBy(*columns).agg(F.sum("_n").alias("_n")).where("_n > 0")
+    return surplus.select(*columns, F.explode(F.sequence(F.lit(1).cast("bigint"), "_n")).alias("_copy")).drop("_copy")

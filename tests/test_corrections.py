@@ -138,3 +138,12 @@ def test_rows_of_other_loads_are_not_shuffled_when_a_feed_goes(spark, wh):
         assert left.count() == silver.where("trip_id IS NULL OR trip_id <> 1").count()
     finally:
         spark.conf.set(threshold, before)
+
+
+def test_surplus_rows_are_compared_in_more_tasks_when_there_are_more(spark, monkeypatch):
+    monkeypatch.setattr(corrections, "ROWS_COMPARED", 10)
+    source = spark.createDataFrame([(n % 7 or None, "a") for n in range(60)], "id int, part string")
+    held = spark.createDataFrame([(n % 5 or None, "a") for n in range(30)], "id int, part string")
+    found = corrections.surplus_rows(source, held)
+    assert found.rdd.getNumPartitions() == 10
+    assert rows(found) == rows(source.exceptAll(held))
