@@ -135,7 +135,8 @@ def append_to_bronze(wh: Warehouse, batch: DataFrame, load_column: str | None =
 def append_one_by_one(wh: Warehouse, batch: DataFrame, load_column: str) -> Iterator[int]:
     """Append a backlog load by load, in the order of ``load_column``; yields each load number once it is stored.
 
-    The batch is stored once, split by load, so that each step reads only its own rows.
+    The batch is stored once, split by load; each step moves one load's folder into Bronze,
+    where it appears complete.
     """
     check_append(BRONZE_SCHEMA, batch.schema)
     bronze = wh.refreshed().require(BRONZE)
@@ -145,8 +146,7 @@ def append_one_by_one(wh: Warehouse, batch: DataFrame, load_column: str) -> Iter
     staged = wh.scratch_path("staged-loads")
     numbered.hint("rebalance", LOAD_ID).write.partitionBy(LOAD_ID).parquet(staged)
     for load in range(first, last + 1):
-        rows = wh.spark.read.schema(BRONZE_SCHEMA).parquet(f"{staged}/{LOAD_ID}={load}")
-        rows.write.parquet(f"{bronze.path}/{LOAD_ID}={load}")
+        wh.move(f"{staged}/{LOAD_ID}={load}", f"{bronze.path}/{LOAD_ID}={load}")
         yield load
 
 

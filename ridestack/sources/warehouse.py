@@ -268,9 +268,20 @@ class Warehouse:
 
     def is_complete(self, folder: str) -> bool:
         """Whether a write into ``folder`` has finished, by the marker that Spark leaves."""
-        jvm = self.spark.sparkContext._jvm
-        marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-        return marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+        store, marker = self._stored_path(f"{folder}/_SUCCESS")
+        return store.exists(marker)
+
+    def move(self, folder: str, target: str) -> None:
+        """Move a written folder of this warehouse to ``target``, which doesn't exist yet."""
+        (store, source), (_, goal) = self._stored_path(folder), self._stored_path(target)
+        if store.exists(goal) or not store.rename(source, goal):
+            raise OSError(f"could not move {folder} to {target}")
+
+    def _stored_path(self, path: str):
+        """The file system of ``path`` and the path as that file system takes it."""
+        context = self.spark.sparkContext
+        stored = context._jvm.org.apache.hadoop.fs.Path(path)
+        return stored.getFileSystem(context._jsc.hadoopConfiguration()), stored
 
     def scratch_path(self, purpose: str) -> str:
         """A fresh folder below the root for a job's own outputs and checkpoints."""

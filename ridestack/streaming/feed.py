@@ -79,9 +79,10 @@ class SilverAppender:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = self.rows(batch, batch_id)
-        # A single task already writes each date into one file.
+        # Each date is a file of its own, so even a load that one task could read is written faster by several.
+        cores = batch.sparkSession.sparkContext.defaultParallelism
         (
-            (rows if batch.rdd.getNumPartitions() <= 1 else rows.hint("rebalance", "trip_date"))
+            (rows.repartition(cores, "trip_date") if batch.rdd.getNumPartitions() <= 1 else rows.hint("rebalance", "trip_date"))
             .select(*column_names(SILVER_STORED_SCHEMA))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -147,3 +147,12 @@ def test_surplus_rows_are_compared_in_more_tasks_when_there_are_more(spark, monk
     found = corrections.surplus_rows(source, held)
     assert found.rdd.getNumPartitions() == 10
     assert rows(found) == rows(source.exceptAll(held))
+
+
+def test_a_small_load_of_many_dates_is_written_by_several_tasks(spark, edge_source):
+    wh = Warehouse.create(spark, "test")
+    refresh.full_refresh(wh, edge_source, AT, "EVENTS")
+    loads = as_load(spark, [ride(n, n, "Tuesday", "night", when=f"2015-12-{n:02}") for n in range(1, 20)], at=LAST).coalesce(1)
+    assert list(refresh.replay_loads(wh, loads, "_ingested_at", timedelta(minutes=30))) == [[0]]
+    names = wh.read_stored(SILVER).where("_feed_batch = 0").select(F.regexp_extract(F.input_file_name(), "part-([0-9]+)", 1)).distinct()
+    assert names.count() > 1
