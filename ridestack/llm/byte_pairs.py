@@ -9,7 +9,7 @@ joins ids with the vocabulary and puts the bytes together in order.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache, cached_property
 
 import duckdb
@@ -27,6 +27,8 @@ from ridestack.llm.words import WordCache
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Letters of the words that one query encodes, and ids that one query decodes.
 ENCODED_LETTERS, DECODED_IDS = 30_000, 200_000
+# Words whose ids a worker keeps, some 150 bytes each.
+KEPT_WORDS = 400_000
 
 # ``letters`` holds each word's bytes as tokens: word, pos (unique over all words), token.
 # A pair's order is its rank first and then its position; both fit one number.
@@ -81,9 +83,9 @@ class BytePairs:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.single = np.array([self.ranks[bytes([b])] for b in range(256)])
         self.split = regex.compile(SPLIT)
-        self.cache = WordCache(self.encode_pieces)
+        self.cache = WordCache(self.encode_pieces, KEPT_WORDS)
 
-    # Encoding and decoding run in workers of their own, which load only the table they need.
+    # A worker that only encodes or only decodes loads just the table it needs.
 
     @cached_property
     def merges(self) -> duckdb.DuckDBPyConnection:
@@ -138,6 +140,18 @@ class BytePairs:
         decoded = dict(self.vocabulary.execute(DECODE_SQL).fetchall())
         return [decoded.get(n, "").encode("latin-1") for n in range(len(texts))]
 
+    def decode_parts(self, texts: Iterable[bytes]) -> Iterator[tuple[list[bytes], list[bytes]]]:
+        """The texts' ids and their decoded bytes, for as many texts at a time as hold about DECODED_IDS ids."""
+        waiting, size = [], 0
+        for ids in texts:
+            waiting.append(ids)
+            size += len(ids) // 4
+            if size >= DECODED_IDS:
+                yield waiting, self.decode(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield waiting, self.decode(waiting)
+
 
 @cache
 def byte_pairs(path: str) -> BytePairs:
@@ -163,8 +177,19 @@ def decode(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
     def decoded(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
         pairs = byte_pairs(vocabulary_path)
         for batch in ids:
-            # As many texts at a time as hold about DECODED_IDS ids.
-            part = (batch.map(len).cumsum() // (4 * DECODED_IDS)).to_numpy()
-            yield pd.Series([text for n in np.unique(part) for text in pairs.decode(batch[part == n].tolist())], dtype=object)
+            yield pd.Series([text for _, texts in pairs.decode_parts(batch) for text in texts], dtype=object)
 
     return encoded.withColumn("decoded", decoded("ids"))
+
+
+def round_trip(docs: DataFrame, vocabulary_path: str) -> DataFrame:
+    """The rows of ``decode(encode(docs))``, from one worker per task, which needs far less memory than two."""
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def coded(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        pairs = byte_pairs(vocabulary_path)
+        for batch in texts:
+            for ids, decoded in pairs.decode_parts(pairs.cache.encode(batch)):
+                yield pd.DataFrame({"ids": ids, "decoded": decoded})
+
+    return docs.select("doc_id", coded(text_or_empty()).alias("coded")).select("doc_id", "coded.*")

@@ -70,8 +70,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
-    vocabulary = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    coded = byte_pairs.decode(byte_pairs.encode(table(spark, folder, "documents"), vocabulary), vocabulary)
+    coded = byte_pairs.round_trip(table(spark, folder, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     return coded.select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )

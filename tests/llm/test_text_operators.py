@@ -135,6 +135,15 @@ def test_byte_pairs_match_the_reference_tokenizer(docs, tokenizers):
         assert np.frombuffer(r.ids, "<u4").tolist() == known.encode_ordinary(text) and r.decoded == text.encode()
 
 
+def test_byte_pair_round_trip_needs_one_worker_a_task(docs, tokenizers, capsys):
+    path = f"{tokenizers}/byte_bpe_multi_50k.tiktoken"
+    both = byte_pairs.round_trip(docs, path)
+    both.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert Counter(both.collect()) == Counter(byte_pairs.decode(byte_pairs.encode(docs, path), path).collect())
+    assert byte_pairs.round_trip(docs.limit(0), path).count() == 0
+
+
 def test_neighbours_recall_ties_and_odd_vectors(spark):
     random.seed(5)
     points = [[random.gauss(c % 7, 0.5) for _ in range(8)] for c in range(1500)]
