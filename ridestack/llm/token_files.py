@@ -37,6 +37,8 @@ BLOCK_IDS = 4096
 PACKED_SHARE = 0.95
 # A file is closed once it holds this many ids.
 FILE_IDS = 1 << 22
+# Words whose ids a worker keeps, some 150 bytes each.
+KEPT_WORDS = 700_000
 
 
 def pack_block(ids: np.ndarray) -> bytes:
@@ -110,7 +112,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, base = _folder(folder)
-        words, end, task = tokenizer_words(tokenizer_path), np.uint32(end_id).tobytes(), TaskContext.get().partitionId()
+        words, end, task = tokenizer_words(tokenizer_path, KEPT_WORDS), np.uint32(end_id).tobytes(), TaskContext.get().partitionId()
         doc_ids, ids, size, number = [], [], 0, 0
 
         def close() -> pd.DataFrame:

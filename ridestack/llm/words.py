@@ -3,18 +3,28 @@
 from __future__ import annotations
 
 import os
+import re
 import string
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 # Characters of text that are split into words at a time; splitting takes some 30 bytes for each.
 AT_ONCE = 1_000_000
+# Words that a cache keeps between texts, unless told otherwise.
+KEPT_WORDS = 200_000
 # Words that the tokenizer encodes in one call.
 WORDS_PER_CALL = 20_000
+# White space and plain Latin letters; many of these can be encoded as one string.
+PLAIN_WORD = re.compile(r"[ \n]+[A-Za-zÀ-ÖØ-öø-ÿ]+")
+WORDS_PER_ROW = 200
 
 OTHER, SPACE, LETTER, PUNCTUATION = range(4)
 
@@ -66,7 +76,7 @@ class WordCache:
     many have come together, those not used since the last time are forgotten.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], limit: int = 200_000):
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], limit: int = KEPT_WORDS):
         self.encode_words, self.limit, self.known, self.earlier = encode_words, limit, {}, {}
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
@@ -107,8 +117,8 @@ class WordCache:
 
 
 @cache
-def tokenizer_words(path: str) -> WordCache:
-    """The word cache of a tokenizer file; strings of special tokens in a text are ordinary text."""
+def tokenizer_words(path: str, limit: int = KEPT_WORDS) -> WordCache:
+    """The word cache of a tokenizer file, of some ``limit`` words; strings of special tokens in a text are ordinary text."""
     # Spark gives each task its core; by default a batch call starts a thread for every core of the machine.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -120,4 +130,31 @@ def tokenizer_words(path: str) -> WordCache:
         calls = (words[at : at + WORDS_PER_CALL] for at in range(0, len(words), WORDS_PER_CALL))
         return [array("I", found.ids).tobytes() for part in calls for found in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
 
-    return WordCache(encode)
+    suffix = tokenizer.model.end_of_word_suffix
+    return WordCache(in_rows(tokenizer, suffix, encode) if suffix else encode, limit)
+
+
+def in_rows(tokenizer: Tokenizer, suffix: str, encode: Callable[[list[str]], list[bytes]]) -> Callable[[list[str]], list[bytes]]:
+    """``encode`` for a tokenizer that marks the last token of each word, with many plain words in one string.
+
+    A string costs the tokenizer more than a word does.  Words of other characters go
+    to ``encode``, since the tokenizer may cut them further.
+    """
+    last = np.zeros(tokenizer.get_vocab_size(), bool)
+    last[[number for token, number in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def encode_rows(words: list[str]) -> list[bytes]:
+        plain = [word for word in words if PLAIN_WORD.fullmatch(word)]
+        rows = ["".join(plain[at : at + WORDS_PER_ROW]) for at in range(0, len(plain), WORDS_PER_ROW)]
+        ids = np.array([i for row in tokenizer.encode_batch_fast(rows, add_special_tokens=False) for i in row.ids], np.uint32)
+        ends = (4 * np.flatnonzero(last[ids]) + 4).tolist()
+        if len(ends) != len(plain):
+            # This tokenizer doesn't end its words at white space.
+            return encode(words)
+        data = ids.tobytes()
+        found = {word: data[a:b] for word, a, b in zip(plain, [0, *ends], ends)}
+        others = [word for word in words if word not in found]
+        found.update(zip(others, encode(others)))
+        return [found[word] for word in words]
+
+    return encode_rows

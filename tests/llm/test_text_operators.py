@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ridestack.llm import byte_pairs, chat, exact, language, licences, links, main_text, neighbours, packing, simhash, token_files
-from ridestack.llm.words import tokenizer_words
+from ridestack.llm.words import WordCache, in_rows, tokenizer_words
 
 PLAIN = "the quick brown fox jumps over the lazy dog near the river bank"
 # Made-up texts: copies, a near copy, empty and null ones, odd white space, a very long word.
@@ -316,3 +316,18 @@ def test_words_encoded_alone_equal_whole_texts(tokenizers):
         whole.encode_special_tokens = True
         found = tokenizer_words(f"{tokenizers}/{name}").encode(texts)
         assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_plain_words_share_a_call_of_the_tokenizer(tokenizers):
+    tokenizer = Tokenizer.from_file(f"{tokenizers}/word_bpe_49k.json")
+    alone = []
+
+    def encode(words):
+        alone.extend(words)
+        return [np.array(tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes() for word in words]
+
+    found = WordCache(in_rows(tokenizer, "</w>", encode)).encode(["One élan\nwas 2nd, İt was", " One One", ""])
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [
+        tokenizer.encode(text, add_special_tokens=False).ids for text in ("One élan\nwas 2nd, İt was", " One One", "")
+    ]
+    assert sorted(alone) == [" 2nd", " İt", ",", "One"]
