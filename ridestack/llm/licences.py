@@ -1,12 +1,13 @@
 """Find licence notices in texts and tell the family of each, with Spark's DataFrame and ML functions only.
 
 Each line of a text is a paragraph; a line that breaks off within a sentence goes on
-with the next.  Only the wording around terms such as "license" or "redistribution"
-can be a notice, so only that is judged, however long the paragraph.  A logistic
-regression over its words and word pairs gives it a family, ``none`` for ordinary
-prose or ``unknown`` for a notice of no listed licence.  A named family must then be
-confirmed: the wording has to resemble one of its templates, and to hold a word or
-pair that sets the family apart from all others.
+with the next.  Every sentence is looked at from its first word to its last, a long one
+in overlapping pieces.  A logistic regression over a piece's words and word pairs gives
+it a family, ``none`` for ordinary prose or ``unknown`` for a notice of no listed
+licence.  A named family must then be confirmed: the wording has to resemble one of its
+templates, and to hold a word or pair that sets the family apart from all others.  An
+unknown one has to speak of a licence or permission.  Pieces with neither a licence
+term, a licence's short name nor a phrase of its text are left out before the regression.
 """
 
 from __future__ import annotations
@@ -79,14 +80,20 @@ PROSE = (
     "Der Trainer hat seine Lizenz mit der Prüfung verloren.", "Er arbeitet mit Lizenz und mit Erfolg.", "Il a perdu sa licence de pêche.", "Elle prépare une licence de lettres.",
     "Perdió su licencia de conducir.", "Es licenciado en derecho.", "La empresa ha licenciado a diez personas.",
 )
-# A notice has one of these terms; up to ``BEFORE`` words before it and ``AFTER`` words after it are judged with it.
+# A notice of no listed licence has one of these terms.
 TERMS = (
     r"licen[cs]|lizenz|spdx|\b[al]?gpl|\bgfdl\b|\bcddl\b|\beupl\b|creative\s+commons|\bcc[ -]by\b|\bcc0\b|public\s+domain"
     r"|permission\s+is\s+hereby|permission\s+to\s+use|permission\s+notice|redistribution\s+and\s+use"
 )
-BEFORE, AFTER = 8, 16
 HAS_TERM = f"(?i)(?:{TERMS})"
-PASSAGE = rf"(?i)(?<!\S)(?:\S++\s++){{0,{BEFORE}}}\S*(?:{TERMS})\S*+(?:\s++\S++){{0,{AFTER}}}"
+# Short names of licences, and phrases of their texts, that stand without such a term.
+BARE = (
+    r"\b(?:apache|mpl|bsd|epl|bsl|isc|zlib|artistic|ofl|above\s+copyright|free\s+of\s+charge|free\s+and\s+unencumbered"
+    r"|source\s+and\s+binary|with\s+or\s+without|without\s+warrant|associated\s+documentation|accompanying\s+documentation)"
+)
+HAS_SIGN = f"(?i)(?:{TERMS}|{BARE})"
+# Words of a piece of a long sentence; the next piece starts after half as many.
+PIECE_WORDS = 24
 # The part of the word pairs that a notice and a template must share, by the shorter one.
 LEAST_SHARED = 0.5
 
@@ -108,10 +115,16 @@ def paragraphs(text: Column) -> Column:
     return F.split(F.regexp_replace(text, r"(?<![.!?:;\s])\r?\n(?=\p{Ll})", " "), "\n")
 
 
-def passages(paragraph: Column) -> Column:
-    """The wording around each licence term, within its sentence."""
+def pieces(paragraph: Column) -> Column:
+    """The sentences of a paragraph with single spaces, those of over PIECE_WORDS words in overlapping pieces."""
+    half = PIECE_WORDS // 2
+
+    def cut(tokens: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(tokens) - half, F.lit(1)), F.lit(half))
+        return F.transform(starts, lambda at: F.array_join(F.slice(tokens, at, PIECE_WORDS), " "))
+
     sentences = F.split(paragraph, r"(?<=[.!?;])\s+(?=\p{Lu})")
-    return F.flatten(F.transform(sentences, lambda s: F.regexp_extract_all(s, F.lit(PASSAGE), F.lit(0))))
+    return F.flatten(F.transform(F.transform(sentences, lambda s: F.split(s, r"\s+")), cut))
 
 
 def _with_grams(rows: DataFrame) -> DataFrame:
@@ -219,15 +232,16 @@ def scan(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     model, templates = fit(spark), _templates(spark)
-    lines = docs.where(F.col("text").rlike(HAS_TERM)).select("doc_id", F.posexplode(paragraphs(F.col("text"))).alias("paragraph", "line"))
-    found = lines.where(F.col("line").rlike(HAS_TERM)).select("doc_id", "paragraph", F.explode(passages(F.col("line"))).alias("text"))
+    lines = docs.where(F.col("text").rlike(HAS_SIGN)).select("doc_id", F.posexplode(paragraphs(F.col("text"))).alias("paragraph", "line"))
+    found = lines.where(F.col("line").rlike(HAS_SIGN)).select("doc_id", "paragraph", F.explode(pieces(F.col("line"))).alias("text")).where(F.col("text").rlike(HAS_SIGN))
     compared = model.classify(_with_grams(found)).withColumns({
         "of_family": _by_family({family: _likeness(F.col("pairs"), templates[family]) for family in NAMES}),
         "of_any": _likeness(F.col("pairs"), templates[UNKNOWN]),
         "tells": _by_family({family: F.arrays_overlap("grams", F.array(*map(F.lit, grams))) for family, grams in model.telling.items()}),
     })
     named = F.coalesce(F.col("tells") & (F.col("probability") >= model.least) & (F.col("of_family") >= LEAST_SHARED), F.lit(False))
-    notices = compared.where(named | ((F.col("family") == UNKNOWN) & (F.col("of_any") >= LEAST_SHARED))).select(
+    unnamed = (F.col("family") == UNKNOWN) & (F.col("of_any") >= LEAST_SHARED) & F.col("text").rlike(HAS_TERM)
+    notices = compared.where(named | unnamed).select(
         "doc_id", "paragraph", "family",
         F.struct("probability", F.when(named, F.col("of_family")).otherwise(F.col("of_any")).alias("shared"), "text").alias("best"),
     )

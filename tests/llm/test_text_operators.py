@@ -215,6 +215,12 @@ def test_short_licence_notices(spark):
     assert {r.doc_id: r.family for r in found} == {t: f for t, f in texts.items() if f}
 
 
+def test_licences_named_without_a_licence_term(spark):
+    texts = {"Apache-2.0": "Apache", "MPL-2.0": "MPL", "word " * 50 + "BSD-3-Clause" + " word" * 50: "BSD", "The tribe of the Apache": None}
+    found = licences.scan(spark.createDataFrame([(t, t) for t in texts], "doc_id string, text string")).collect()
+    assert {(r.doc_id, r.family) for r in found} == {(t, family) for t, family in texts.items() if family}
+
+
 def test_licence_notices_within_long_lines(spark):
     rows = [
         (1, f"{PLAIN} and {PLAIN}. Released under the MIT License. {PLAIN.capitalize()} and {PLAIN}."),
