@@ -25,6 +25,10 @@ WORDS_PER_CALL = 20_000
 # White space and plain Latin letters; many of these can be encoded as one string.
 PLAIN_WORD = re.compile(r"[ \n]+[A-Za-zÀ-ÖØ-öø-ÿ]+")
 WORDS_PER_ROW = 200
+ROWS_PER_CALL = WORDS_PER_CALL // WORDS_PER_ROW
+
+# Turns a list of words into the ids of each, four little-endian bytes per id.
+EncodeWords = Callable[[list[str]], list[bytes]]
 
 OTHER, SPACE, LETTER, PUNCTUATION = range(4)
 
@@ -76,7 +80,7 @@ class WordCache:
     many have come together, those not used since the last time are forgotten.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], limit: int = KEPT_WORDS):
+    def __init__(self, encode_words: EncodeWords, limit: int = KEPT_WORDS):
         self.encode_words, self.limit, self.known, self.earlier = encode_words, limit, {}, {}
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
@@ -95,9 +99,14 @@ class WordCache:
         words, ends = split_words(texts)
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        missing = [word for word in distinct if word not in self.known]
-        new = [word for word in missing if word not in self.earlier]
-        self.known.update((word, self.earlier[word]) for word in missing if word in self.earlier)
+        new = []
+        for word in distinct:
+            if word not in self.known:
+                ids = self.earlier.get(word)
+                if ids is None:
+                    new.append(word)
+                else:
+                    self.known[word] = ids
         self.known.update(zip(new, self.encode_words(new)))
         ids = pa.array(map(self.known.__getitem__, distinct), pa.large_binary(), size=len(distinct)).take(coded.indices)
         for word in new:
@@ -122,6 +131,7 @@ def tokenizer_words(path: str, limit: int = KEPT_WORDS) -> WordCache:
     # Spark gives each task its core; by default a batch call starts a thread for every core of the machine.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
@@ -131,28 +141,58 @@ def tokenizer_words(path: str, limit: int = KEPT_WORDS) -> WordCache:
         return [array("I", found.ids).tobytes() for part in calls for found in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
 
     suffix = tokenizer.model.end_of_word_suffix
-    return WordCache(in_rows(tokenizer, suffix, encode) if suffix else encode, limit)
+    if suffix:
+        encode = in_rows(tokenizer, suffix, encode)
+    elif isinstance(tokenizer.pre_tokenizer, ByteLevel):
+        encode = in_byte_rows(tokenizer, encode)
+    return WordCache(encode, limit)
 
 
-def in_rows(tokenizer: Tokenizer, suffix: str, encode: Callable[[list[str]], list[bytes]]) -> Callable[[list[str]], list[bytes]]:
+def in_rows(tokenizer: Tokenizer, suffix: str, encode: EncodeWords) -> EncodeWords:
     """``encode`` for a tokenizer that marks the last token of each word, with many plain words in one string.
 
-    A string costs the tokenizer more than a word does.  Words of other characters go
-    to ``encode``, since the tokenizer may cut them further.
+    Words of other characters go to ``encode``, since the tokenizer may cut them further.
     """
     last = np.zeros(tokenizer.get_vocab_size(), bool)
     last[[number for token, number in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+    return _share_rows(tokenizer, PLAIN_WORD.fullmatch, lambda words, ids: last[ids], encode)
+
+
+def in_byte_rows(tokenizer: Tokenizer, encode: EncodeWords) -> EncodeWords:
+    """``encode`` for a tokenizer whose tokens spell out every byte of a text, with many words in one string.
+
+    A word ends with the token that completes its bytes.  Words that don't start with
+    white space, or are nothing else, go to ``encode``: tokens could join them to their neighbours.
+    """
+    sizes = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for token, number in tokenizer.get_vocab().items():
+        sizes[number] = len(token)
+
+    def is_last(words: list[str], ids: np.ndarray) -> np.ndarray:
+        return np.isin(np.cumsum(sizes[ids]), np.cumsum([len(word.encode()) for word in words]))
+
+    return _share_rows(tokenizer, lambda word: word[0] in " \n" and not word[-1].isspace(), is_last, encode)
+
+
+def _share_rows(
+    tokenizer: Tokenizer, fits: Callable[[str], object], is_last: Callable[[list[str], np.ndarray], np.ndarray], encode: EncodeWords
+) -> EncodeWords:
+    """``encode`` with the words that fit in strings of many, as a string costs the tokenizer more than a word does.
+
+    ``is_last`` tells which ids end a word.
+    """
 
     def encode_rows(words: list[str]) -> list[bytes]:
-        plain = [word for word in words if PLAIN_WORD.fullmatch(word)]
-        rows = ["".join(plain[at : at + WORDS_PER_ROW]) for at in range(0, len(plain), WORDS_PER_ROW)]
-        ids = np.array([i for row in tokenizer.encode_batch_fast(rows, add_special_tokens=False) for i in row.ids], np.uint32)
-        ends = (4 * np.flatnonzero(last[ids]) + 4).tolist()
-        if len(ends) != len(plain):
+        shared = [word for word in words if fits(word)]
+        rows = ["".join(shared[at : at + WORDS_PER_ROW]) for at in range(0, len(shared), WORDS_PER_ROW)]
+        calls = (rows[at : at + ROWS_PER_CALL] for at in range(0, len(rows), ROWS_PER_CALL))
+        ids = np.fromiter((i for part in calls for row in tokenizer.encode_batch_fast(part, add_special_tokens=False) for i in row.ids), np.uint32)
+        ends = (4 * np.flatnonzero(is_last(shared, ids)) + 4).tolist()
+        if len(ends) != len(shared):
             # This tokenizer doesn't end its words at white space.
             return encode(words)
         data = ids.tobytes()
-        found = {word: data[a:b] for word, a, b in zip(plain, [0, *ends], ends)}
+        found = {word: data[a:b] for word, a, b in zip(shared, [0, *ends], ends)}
         others = [word for word in words if word not in found]
         found.update(zip(others, encode(others)))
         return [found[word] for word in words]

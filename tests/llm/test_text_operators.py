@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ridestack.llm import byte_pairs, chat, exact, language, licences, links, main_text, neighbours, packing, simhash, token_files
-from ridestack.llm.words import WordCache, in_rows, tokenizer_words
+from ridestack.llm.words import WordCache, in_byte_rows, in_rows, tokenizer_words
 
 PLAIN = "the quick brown fox jumps over the lazy dog near the river bank"
 # Made-up texts: copies, a near copy, empty and null ones, odd white space, a very long word.
@@ -337,3 +337,17 @@ def test_plain_words_share_a_call_of_the_tokenizer(tokenizers):
         tokenizer.encode(text, add_special_tokens=False).ids for text in ("One élan\nwas 2nd, İt was", " One One", "")
     ]
     assert sorted(alone) == [" 2nd", " İt", ",", "One"]
+
+
+def test_words_of_a_byte_tokenizer_share_a_call(tokenizers):
+    tokenizer = Tokenizer.from_file(f"{tokenizers}/byte_bpe_50k.json")
+    alone = []
+
+    def encode(words):
+        alone.extend(words)
+        return [np.array(tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes() for word in words]
+
+    texts = ["One élan\nwas 2nd, я don't 😀\n\n  know...\n", " One One", "", " \x1cOne  "]
+    found = WordCache(in_byte_rows(tokenizer, encode)).encode(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert sorted(alone) == ["\n", "  ", "'t", ",", "...", "One"]
